@@ -133,7 +133,7 @@ def size_label(size_mb: ColumnOrName) -> Column:
     """``x.xx GB`` from 1024 MB up, else ``x.xx MB``, rounded half away from zero; an em dash for NULL."""
     s = col(size_mb)
     hundredths = (s * 100).cast("long")
-    gb = round_ratio(hundredths, 1024, 2, 18)
+    gb = round_ratio(hundredths, 102400, 2, 18)
     mb = s.cast("decimal(18,2)")
     return (
         F.when(s.isNull(), F.lit(EM_DASH))

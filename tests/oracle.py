@@ -26,7 +26,7 @@ def _norm(v):
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
     if isinstance(v, float):
-        return round(v, 6)
+        return float(f"{v:.9g}")
     if isinstance(v, Decimal):
         return v.normalize() if v != 0 else Decimal(0)
     if isinstance(v, (list, tuple)):
