@@ -142,17 +142,47 @@ def size_label(size_mb: ColumnOrName) -> Column:
     )
 
 
+def _byte_at(raw: Column, pos: Column) -> Column:
+    """Unsigned value of the byte at 1-based ``pos`` of a binary value."""
+    return F.conv(F.hex(F.call_function("substr", raw, pos, F.lit(1))), 16, 10).cast("int")
+
+
 def utf16_slice(text: ColumnOrName, start_units: Column, length_units: Column | None) -> Column:
-    """Substring by UTF-16 code units: ``length_units`` units from 1-based unit ``start_units``.
+    """Substring by UTF-16 code units: ``length_units`` units (to the end when None) from 1-based unit
+    ``start_units``, cut at the end of the text.
 
     Characters outside the basic plane count as two units, as in the offsets a database engine reports.
-    The text is encoded as UTF-16LE bytes, sliced by byte position (two bytes a unit) and decoded back;
-    an unpaired half surrogate at a cut edge is dropped.
+    The text is encoded as UTF-16LE bytes, sliced two bytes a unit and decoded back. A cut through a
+    surrogate pair would leave half a character; that half is dropped at either edge.
     """
     raw = F.encode(col(text), "UTF-16LE")
-    start_byte = (start_units - 1) * 2 + 1
-    if length_units is None:
-        piece = F.call_function("substr", raw, start_byte)
-    else:
-        piece = F.call_function("substr", raw, start_byte, F.greatest(length_units, F.lit(0)) * 2)
+    n = F.length(raw)
+    first = F.greatest((start_units - 1) * 2 + 1, F.lit(1))
+    stop = n + 1 if length_units is None else F.least(first + F.greatest(length_units, F.lit(0)) * 2, n + 1)
+    low_half_first = _byte_at(raw, first + 1).between(0xDC, 0xDF) & (first + 1 <= n)
+    first = F.when(low_half_first, first + 2).otherwise(first)
+    last_unit = stop - 2
+    high_half_last = (last_unit >= first) & _byte_at(raw, last_unit + 1).between(0xD8, 0xDB)
+    stop = F.when(high_half_last, stop - 2).otherwise(stop)
+    piece = F.call_function("substr", raw, first, F.greatest(stop - first, F.lit(0)))
     return F.decode(piece, "UTF-16LE")
+
+
+def statement_slice(sql_text: ColumnOrName = "sql_text", stmt_start: ColumnOrName = "stmt_start",
+                    stmt_end: ColumnOrName = "stmt_end") -> Column:
+    """The running statement cut from its batch by UTF-16 byte offsets.
+
+    The slice starts at unit ``start div 2 + 1`` and is ``(end - start) div 2 + 1`` units long, cut at the
+    end of the text; an end of -1 runs to the end; a NULL slice (NULL end) gives the whole batch.
+    """
+    start, end = col(stmt_start), col(stmt_end)
+    first = idiv(start, 2) + 1
+    piece = F.when(end == -1, utf16_slice(sql_text, first, None)).when(
+        end.isNotNull(), utf16_slice(sql_text, first, idiv(end - start, 2) + 1)
+    )
+    return F.coalesce(piece, col(sql_text))
+
+
+def match_name(c: ColumnOrName, names) -> Column:
+    """True where ``c`` is one of ``names``, ignoring case and trailing blanks."""
+    return name_key(c).isin([n.rstrip().lower() for n in names])
