@@ -33,7 +33,10 @@ def as_timestamp(value: str | datetime) -> datetime:
 
 
 def ts_lit(value: str | datetime) -> Column:
-    """A timestamp literal for a UTC instant."""
+    """A timestamp literal: text is read as UTC; a datetime keeps its own zone (naive means local, as
+    datetimes collected from Spark are)."""
+    if isinstance(value, datetime):
+        return F.lit(value).cast("timestamp")
     return F.lit(as_timestamp(value).astimezone(timezone.utc)).cast("timestamp")
 
 
