@@ -18,6 +18,7 @@ from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from fleetlens.functions.columns import as_timestamp, ts_lit
 
@@ -176,32 +177,35 @@ def archive_rows(spark: SparkSession, source: DataFrame, ts_col: str, as_of, run
     manifest = _read_manifest(spark, manifest_path)
     moved_path, live_path = f"{base}/moved", f"{base}/live"
     audit_path, run_path = f"{base}/audit", f"{base}/run"
+    moved_schema = StructType(source.schema.fields + [StructField("day", DateType())])
     if manifest.get("step") is None:
         moved, kept = split_for_archive(source, ts_col, as_of, months)
         moved.withColumn("day", F.to_date(ts_col)).write.mode("overwrite").partitionBy("day").parquet(moved_path)
         kept.write.mode("overwrite").parquet(live_path)
-        n_moved = spark.read.parquet(moved_path).count()
-        n_kept = spark.read.parquet(live_path).count()
+        n_moved = spark.read.schema(moved_schema).parquet(moved_path).count()
+        n_kept = spark.read.schema(source.schema).parquet(live_path).count()
         n_source = source.count()
         if n_moved + n_kept != n_source:
             raise RuntimeError(f"staged {n_moved} + {n_kept} rows, source has {n_source}")
         manifest = {"step": "staged", "moved": n_moved, "kept": n_kept, "cutoff": archive_cutoff(as_of, months).isoformat()}
         _write_manifest(spark, manifest_path, manifest)
     if manifest["step"] == "staged":
-        staged = spark.read.parquet(moved_path).withColumn("run_id", F.lit(run_id))
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day", "run_id")
-            .parquet(archive_path)
-        )
-        published = spark.read.parquet(archive_path).where(F.col("run_id") == run_id).count()
+        staged = spark.read.schema(moved_schema).parquet(moved_path).withColumn("run_id", F.lit(run_id))
+        published = 0
+        if manifest["moved"] > 0:
+            (
+                staged.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("day", "run_id")
+                .parquet(archive_path)
+            )
+            published = spark.read.parquet(archive_path).where(F.col("run_id") == run_id).count()
         if published != manifest["moved"]:
             raise RuntimeError(f"archive holds {published} rows of run {run_id}, staged {manifest['moved']}")
         manifest = {**manifest, "step": "published"}
         _write_manifest(spark, manifest_path, manifest)
     if manifest["step"] == "published":
-        staged = spark.read.parquet(moved_path)
+        staged = spark.read.schema(moved_schema).parquet(moved_path)
         audit = archive_audit(staged, ts_col, run_id)
         audit.write.mode("overwrite").parquet(audit_path)
         archive_run_row(spark.read.parquet(audit_path), source_name, archive_path, filter_text,
