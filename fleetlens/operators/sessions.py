@@ -417,3 +417,97 @@ def final_observations(history: DataFrame) -> DataFrame:
         round_ratio(F.col("l.reads") * 8, 1024, 2).alias("reads_mb"),
         round_ratio(F.col("l.writes") * 8, 1024, 2).alias("writes_mb"),
     )
+
+
+# Program name of the snapshot collector's own session, left out of the view.
+COLLECTOR_PROGRAM = "DBA Session Collector"
+
+
+def elapsed_text(as_of: Column) -> Column:
+    """``dd:hh:mm:ss:mmm`` of the request's elapsed time, else of the time since the last request started;
+    NULL when the session never ran a request (year 1900)."""
+
+    def fmt(total_ms: Column) -> Column:
+        secs = idiv(F.abs(total_ms), 1000)
+        days = F.substring(F.concat(F.lit("00"), idiv(secs, 86400).cast("string")), -2, 2)
+        rest = secs % 86400
+
+        def two(c):
+            return F.lpad(c.cast("string"), 2, "0")
+
+        text = F.concat_ws(":", days, two(idiv(rest, 3600)), two(idiv(rest, 60) % 60), two(rest % 60),
+                           F.lpad((F.abs(total_ms) % 1000).cast("string"), 3, "0"))
+        return F.when(total_ms.isNotNull(), text)
+
+    since_start = (F.unix_seconds(as_of) - F.unix_seconds(F.col("last_request_start"))) * 1000
+    return F.when(F.year("last_request_start") == 1900, F.lit(None).cast("string")).otherwise(
+        F.coalesce(fmt(F.col("elapsed_ms")), fmt(since_start))
+    )
+
+
+def session_view(snapshots: DataFrame, jobs: DataFrame, sleeping: int = 0, live_plans: bool = False,
+                 collector_program: str = COLLECTOR_PROGRAM) -> DataFrame:
+    """The full per-session snapshot: elapsed time, reconciled blocker, database, running statement,
+    current and top waits, tempdb use, transaction state, memory grant, plan parameters and job names.
+
+    ``sleeping`` 0 keeps sessions with a database, 1 also those with open transactions, anything else all.
+    The collector's own session and sessions without a host are left out. Per-row columns are expressions
+    over one scan; only the blocker reconciliation and the job names need joins.
+    """
+    sessions = distinct_sessions(snapshots)
+    pairs = blocking_pairs(sessions)
+    blockers = resolve_blockers(sessions, pairs).select("row_id", F.col("blocking_session_id").alias("resolved_blocker"))
+    edge_db = pairs.select(*CAPTURE, F.col("waiter_session_id").alias("session_id"), "blocker_database").dropDuplicates(
+        [*CAPTURE, "session_id"])
+    programs = attribute_to_jobs(sessions, jobs).select("row_id", F.col("program_name").alias("job_program"))
+    waits_info = current_waits(sessions).select("row_id", "wait_info")
+    top = top_session_waits(sessions).select("row_id", "top_waits")
+    params = plan_parameters(sessions, live=live_plans).select("row_id", "parameters")
+    s = (
+        sessions.join(blockers, "row_id", "left")
+        .join(edge_db, [*CAPTURE, "session_id"], "left")
+        .join(programs, "row_id", "left")
+        .join(waits_info, "row_id", "left")
+        .join(top, "row_id", "left")
+        .join(params, "row_id", "left")
+    )
+    database = F.coalesce(F.col("database_name"), F.col("blocker_database"))
+    s = s.where(F.col("host_name").isNotNull() & (F.coalesce(F.col("program_name"), F.lit("")) != collector_program))
+    if sleeping == 0:
+        s = s.where(database.isNotNull())
+    elif sleeping == 1:
+        s = s.where(database.isNotNull() | (F.coalesce(F.col("open_tran"), F.lit(0)) >= 1))
+    grant = (
+        F.when(F.col("requested_kb").isNull(), F.lit(None).cast("string"))
+        .when(F.col("granted_kb").isNull(), F.lit("N/A"))
+        .when(F.col("granted_kb") < F.col("requested_kb"), F.lit("Query Granted Less Than Query Requested"))
+        .otherwise(F.lit("Memory Request Granted"))
+    )
+    return s.select(
+        "row_id",
+        *CAPTURE,
+        elapsed_text(F.col("captured_at")).alias("elapsed_time"),
+        "session_id",
+        F.col("resolved_blocker").alias("blocking_session_id"),
+        F.coalesce(database, F.lit("N/A")).alias("database_name"),
+        F.when(F.col("sql_text").isNotNull(), statement_slice()).alias("query_text"),
+        "wait_info",
+        "top_waits",
+        "status",
+        "open_tran",
+        isolation_label(F.col("isolation_level")).alias("isolation"),
+        F.coalesce(F.col("job_program"), F.col("program_name")).alias("program_name"),
+        "login_name",
+        "host_name",
+        "command",
+        "cpu_ms",
+        "logical_reads",
+        "reads",
+        "writes",
+        tempdb_mb().alias("tempdb_mb"),
+        "requested_kb",
+        "granted_kb",
+        "used_kb",
+        grant.alias("grant_state"),
+        "parameters",
+    )

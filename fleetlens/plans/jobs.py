@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import jobs as J
 from fleetlens.plans import DEFAULT_AS_OF
+from fleetlens.sources.sinks import append_new
 from fleetlens.sources.tables import read_table
 
 BLACKOUT_AS_OF = "2026-12-31 05:45:00"
@@ -18,6 +19,11 @@ def job_outcome_archive(spark: SparkSession, base_dir: str, names=None) -> DataF
     return J.latest_outcomes(read_table(spark, base_dir, "job_history"), read_table(spark, base_dir, "agent_jobs"), names)
 
 
+def append_job_outcomes(spark: SparkSession, base_dir: str, archive_path: str, names=None) -> None:
+    """Append each job's latest outcome to the job run archive; runs already archived are skipped."""
+    append_new(job_outcome_archive(spark, base_dir, names), archive_path, ["server", "job_id", "instance_id"])
+
+
 def job_failure_summary(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return J.job_failure_summary(read_table(spark, base_dir, "job_history"), read_table(spark, base_dir, "agent_jobs"), as_of)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import logs as L
 from fleetlens.plans import DEFAULT_AS_OF
+from fleetlens.sources.sinks import append_by_day, append_new
 from fleetlens.sources.tables import read_table
 
 
@@ -42,6 +43,15 @@ def log_line_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     return quarantined.select("entry_id", "server", "source", "reason")
 
 
+def write_validated_lines(spark: SparkSession, base_dir: str, clean_path: str, quarantine_path: str) -> None:
+    """Write accepted lines, each entry id once, to a clean table partitioned by source and day, and
+    quarantined lines with their reason to a quarantine table."""
+    lines = read_table(spark, base_dir, "log_lines").dropDuplicates(["entry_id"])
+    accepted, quarantined = L.split_validated(lines)
+    append_by_day(accepted, clean_path, ["entry_id"], "logged_at", extra_partitions=["source"])
+    append_new(quarantined, quarantine_path, ["entry_id"])
+
+
 # Error log lines of the last hour.
 RECENT_ERROR_LINES_SQL = """
 SELECT DISTINCT entry_id, server, logged_at, process_info, text FROM log_lines

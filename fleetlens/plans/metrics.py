@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import metrics as M
 from fleetlens.plans import DEFAULT_AS_OF
+from fleetlens.sources.sinks import append_by_day
 from fleetlens.sources.tables import read_table
 
 
@@ -15,6 +16,11 @@ def page_life_collection(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.page_life_samples(read_table(spark, base_dir, "perf_counters"))
 
 
+def append_page_life_history(spark: SparkSession, base_dir: str, history_path: str) -> None:
+    """Append page-life samples to a history partitioned by day of ``logged_at``; samples already there are skipped."""
+    append_by_day(page_life_collection(spark, base_dir), history_path, ["server", "logged_at"], "logged_at")
+
+
 def cpu_summary(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     cpu = M.cpu_samples(read_table(spark, base_dir, "perf_counters"))
     return M.cpu_summary(cpu, read_table(spark, base_dir, "servers"), as_of)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import retention as R
+from fleetlens.sources.sinks import rewrite
 from fleetlens.sources.tables import TELEMETRY_TABLES, read_table
 
 ARCHIVE_AS_OF = "2027-03-15 00:00:00"
@@ -37,6 +38,13 @@ def expire_snapshot_history(spark: SparkSession, base_dir: str, as_of=EXPIRY_AS_
     return kept.select("row_id", "server", "captured_at")
 
 
+def rewrite_snapshot_history(spark: SparkSession, history: DataFrame, out_path: str, as_of=EXPIRY_AS_OF,
+                             days: int = 3, server: str | None = None) -> None:
+    """Write the snapshot history without its expired rows as a new day-partitioned dataset."""
+    kept = R.expire_history(history, as_of, days, server)
+    rewrite(kept.withColumn("day", F.to_date("captured_at")), out_path, ["day"])
+
+
 def temporal_columns(spark: SparkSession, base_dir: str, rollup: bool = False) -> DataFrame:
     tables = {name: spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet") for name in TELEMETRY_TABLES}
     return R.temporal_columns(R.catalog_of(spark, tables), rollup=rollup)

@@ -6,7 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions.columns import ts_lit
+from fleetlens.operators import retention as R
 from fleetlens.operators import sessions as S
+from fleetlens.sources.sinks import append_by_day, write_version
 from fleetlens.sources.tables import read_table
 
 
@@ -81,6 +84,33 @@ def approx_distinct_statements(spark: SparkSession, base_dir: str, rsd: float =
     )
 
 
+def session_snapshot_view(spark: SparkSession, base_dir: str, sleeping: int = 0) -> DataFrame:
+    """The full formatted per-session snapshot of every capture."""
+    return S.session_view(_snapshots(spark, base_dir), read_table(spark, base_dir, "agent_jobs"), sleeping=sleeping)
+
+
+def session_history_logging(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The snapshot rows a logging run appends: the full view stamped with each capture time."""
+    view = S.session_view(_snapshots(spark, base_dir), read_table(spark, base_dir, "agent_jobs"), sleeping=2)
+    return view.withColumn("check_date", F.col("captured_at"))
+
+
+def log_session_history(spark: SparkSession, snapshot: DataFrame, history_path: str, captured_at=None,
+                        as_of=None, keep_days: int = 3, server: str | None = None) -> None:
+    """Append a snapshot to the history under an overridable capture time, then write the expired-free
+    history as a new version.
+
+    Columns added to the snapshot later are new nullable columns: older rows read them as NULL
+    (schemas are merged on read). Expiry keeps ``keep_days`` days before ``as_of`` for one server or all.
+    """
+    stamped = snapshot if captured_at is None else snapshot.withColumn("check_date", ts_lit(captured_at))
+    append_by_day(stamped, f"{history_path}/rows", ["server", "row_id", "check_date"], "check_date")
+    if as_of is not None:
+        history = spark.read.option("mergeSchema", "true").parquet(f"{history_path}/rows")
+        kept = R.expire_history(history.withColumn("captured_at", F.col("check_date")), as_of, keep_days, server)
+        write_version(kept.drop("captured_at").withColumnRenamed("check_date", "check_date"), f"{history_path}/expired")
+
+
 _DISTINCT = """
 d AS (
     SELECT * FROM session_snapshots

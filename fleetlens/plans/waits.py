@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlens.functions.columns import as_timestamp
 from fleetlens.operators import waits as W
 from fleetlens.plans import DEFAULT_AS_OF
+from fleetlens.sources.sinks import append_by_day
 from fleetlens.sources.tables import read_table
 
 
@@ -24,6 +25,12 @@ def wait_stat_collection(spark: SparkSession, base_dir: str, ignore=W.IDLE_WAIT_
     return W.top_waits(deltas, ignore=ignore, cutoff=cutoff)
 
 
+def append_wait_history(spark: SparkSession, base_dir: str, history_path: str, since=None) -> None:
+    """Append the kept waits to a wait history partitioned by capture day; captures already there are skipped."""
+    rows = wait_stat_collection(spark, base_dir, since=since)
+    append_by_day(rows, history_path, ["server", "captured_at", "wait_type"], "captured_at", "capture_day")
+
+
 def hourly_wait_profile(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
                         lookback: timedelta | None = timedelta(hours=24)) -> DataFrame:
     """Hourly wait-class shares of the lookback before ``as_of``; only that window's captures are ranked."""
