@@ -188,14 +188,9 @@ def _band(action: Column | None, watch: Column | None) -> Column:
     return expr.otherwise(F.lit(GRADE_OK))
 
 
-def grade_waits(profile: DataFrame) -> DataFrame:
-    """Grade each server-hour's wait classes as ACTION, WATCH or OK, and the worst of them overall.
-
-    Thresholds (ranges inclusive): cpu ACTION > 40, WATCH 20-40; data IO ACTION > 40, WATCH 25-40;
-    log IO ACTION >= 20; memory WATCH > 0; lock ACTION >= 10; network ACTION > 15, WATCH 5-15.
-    """
+def _class_grades() -> dict[str, Column]:
     c = F.col
-    grades = {
+    return {
         "cpu_grade": _band(c("cpu") > 40, c("cpu").between(20, 40)),
         "data_io_grade": _band(c("data_io") > 40, c("data_io").between(25, 40)),
         "log_io_grade": _band(c("log_io") >= 20, None),
@@ -203,10 +198,24 @@ def grade_waits(profile: DataFrame) -> DataFrame:
         "lock_grade": _band(c("lock") >= 10, None),
         "network_grade": _band(c("network") > 15, c("network").between(5, 15)),
     }
+
+
+def grade_waits(profile: DataFrame) -> DataFrame:
+    """Grade each server-hour's wait classes as ACTION, WATCH or OK, and the worst of them overall.
+
+    Thresholds (ranges inclusive): cpu ACTION > 40, WATCH 20-40; data IO ACTION > 40, WATCH 25-40;
+    log IO ACTION >= 20; memory WATCH > 0; lock ACTION >= 10; network ACTION > 15, WATCH 5-15.
+    """
+    grades = _class_grades()
     graded = profile.select("server", "hour", *[e.alias(n) for n, e in grades.items()])
     return graded.withColumn("overall", worst_grade(*grades))
 
 
+def with_overall_grade(profile: DataFrame) -> DataFrame:
+    """The profile with each row's overall grade (the worst of its six class grades) added in one pass."""
+    return profile.withColumn("overall", worst_grade(*_class_grades().values()))
+
+
 def wait_pressure(grades: DataFrame) -> DataFrame:
     """Per server, the number of graded hours by overall grade and the latest hour that needs action."""
     o = F.col("overall")

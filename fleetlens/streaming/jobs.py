@@ -110,8 +110,7 @@ def _emit_closed_hours(spark: SparkSession, folders: StreamFolders, watermark, e
     emitted = read_store(spark, folders.emitted)
     if emitted is not None:
         profile = profile.join(emitted.select("server", "hour"), ["server", "hour"], "left_anti")
-    graded = W.grade_waits(profile).select("server", "hour", "overall")
-    write_epoch(profile.join(graded, ["server", "hour"]), folders.emitted, epoch)
+    write_epoch(W.with_overall_grade(profile), folders.emitted, epoch)
 
 
 def stream_wait_profile(spark: SparkSession, source_dir: str, root: str, files_per_trigger: int | None = None,
