@@ -93,11 +93,13 @@ def wait_counter_deltas(waits: DataFrame, since=None) -> DataFrame:
     )
     if since is not None:
         start = ts_lit(since)
+        # One max_by per primitive counter keeps the buffer fixed-width, so this is a partial hash
+        # aggregate; copies of the last capture are identical, so ties cannot mix captures.
         seeds = (
             w.where(F.col("captured_at") < start)
             .groupBy("server", "wait_type")
-            .agg(F.max_by(F.struct("captured_at", *COUNTERS), "captured_at").alias("s"))
-            .select("server", "wait_type", "s.*", F.lit(True).alias("_seed"))
+            .agg(F.max("captured_at").alias("captured_at"), *[F.max_by(c, "captured_at").alias(c) for c in COUNTERS])
+            .withColumn("_seed", F.lit(True))
         )
         w = w.where(F.col("captured_at") >= start).withColumn("_seed", F.lit(False)).unionByName(seeds)
     else:

@@ -46,8 +46,9 @@ def wait_grades(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
 
 
 def fleet_wait_pressure(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
-                        lookback: timedelta | None = None) -> DataFrame:
-    """Which servers had hours of wait pressure: graded hours by overall grade, over every hour up to ``as_of``."""
+                        lookback: timedelta | None = timedelta(hours=24)) -> DataFrame:
+    """Which servers had hours of wait pressure: graded hours by overall grade over the lookback of the
+    grades (``lookback=None`` widens it to every hour up to ``as_of``)."""
     return W.wait_pressure(wait_grades(spark, base_dir, as_of=as_of, lookback=lookback))
 
 
@@ -152,9 +153,9 @@ FROM g
 # Grades of the 24-hour profile.
 WAIT_GRADES_SQL = _grades_sql(HOURLY_WAIT_PROFILE_SQL)
 
-# Graded hours per server over every hour up to the report moment.
+# Graded hours per server over the 24 hours of the grades.
 FLEET_WAIT_PRESSURE_SQL = (
-    "WITH gr AS (" + _grades_sql(_profile_sql("")) + """)
+    "WITH gr AS (" + WAIT_GRADES_SQL + """)
 SELECT server,
     count(*) FILTER (WHERE overall = 'ACTION') AS action_hours,
     count(*) FILTER (WHERE overall = 'WATCH') AS watch_hours,
