@@ -58,9 +58,11 @@ def archive_audit(moved: DataFrame, ts_col: str, run_id: str) -> DataFrame:
     per_day = per_day.select(
         F.lit(run_id).alias("run_id"), "day", "moved_rows", F.lit(ARCHIVED).alias("comment")
     )
-    spark = moved.sparkSession
-    zero = spark.createDataFrame(
-        [(run_id, None, 0, NOTHING_ARCHIVED)], "run_id string, day date, moved_rows bigint, comment string"
+    zero = moved.sparkSession.range(1).select(
+        F.lit(run_id).alias("run_id"),
+        F.lit(None).cast("date").alias("day"),
+        F.lit(0).cast("long").alias("moved_rows"),
+        F.lit(NOTHING_ARCHIVED).alias("comment"),
     )
     any_day = per_day.select("run_id").limit(1)
     return per_day.unionByName(zero.join(any_day, "run_id", "left_anti"))
