@@ -74,7 +74,7 @@ WITH f AS (
     SELECT * FROM f WHERE run_at BETWEEN TIMESTAMPTZ '2026-12-30 00:00:00+00' AND TIMESTAMPTZ '2026-12-31 00:00:00+00'
 )
 SELECT server, max(rtrim(name)) AS job_name, count(*) AS failures, min(run_at) AS first_failure_at,
-    max(run_at) AS last_failure_at, arg_max(step_name, (run_at, instance_id)) AS last_failed_step,
+    max(run_at) AS last_failure_at, arg_max_null(step_name, (run_at, instance_id)) AS last_failed_step,
     max(owner) AS owner, max(category) AS category,
     CASE WHEN bool_or(is_enabled) THEN 'Enabled' ELSE 'Disabled' END AS job_status
 FROM r GROUP BY server, lower(rtrim(name))

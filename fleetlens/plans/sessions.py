@@ -67,9 +67,18 @@ def plan_parameters(spark: SparkSession, base_dir: str, live: bool = False) -> D
     return S.plan_parameters(_snapshots(spark, base_dir), live=live)
 
 
-def filtered_sessions(spark: SparkSession, base_dir: str, elapsed_s=60, logical_reads=1_000_000, **minimums) -> DataFrame:
+def filtered_sessions(spark: SparkSession, base_dir: str, elapsed_s=60, logical_reads=1_000_000,
+                      sort: str = "elapsed_ms", descending: bool = True, **minimums) -> DataFrame:
+    """Captured sessions meeting any set minimum, ordered by ``sort`` (elapsed time, longest first, by default)."""
     out = S.filter_sessions(_snapshots(spark, base_dir), elapsed_s=elapsed_s, logical_reads=logical_reads, **minimums)
-    return out.orderBy(F.desc("elapsed_ms"), "row_id")
+    if sort != "elapsed_ms":
+        keyed = _snapshots(spark, base_dir).select("row_id", F.col(sort).alias("_sort"))
+        out = out.join(keyed, "row_id")
+        key = F.col("_sort")
+    else:
+        key = F.col("elapsed_ms")
+    ordered = out.orderBy(key.desc_nulls_last() if descending else key.asc_nulls_last(), "row_id")
+    return ordered.drop("_sort") if sort != "elapsed_ms" else ordered
 
 
 def snapshot_final_observations(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -48,7 +48,7 @@ _LABEL = """CASE WHEN size_mb IS NULL THEN '—'
 # Top ten databases on the latest date, with a left join per report date.
 DATABASE_SIZE_TREND_SQL = "WITH" + _DATES + """,
 daily AS (
-    SELECT server, database_name, d, arg_max(size_mb, captured_at) AS size_mb
+    SELECT server, database_name, d, arg_max_null(size_mb, captured_at) AS size_mb
     FROM h WHERE schema_name IS NULL AND table_name IS NULL
       AND lower(database_name) NOT IN ('master', 'dbadb', 'model', 'msdb', 'tempdb', 'reportservertempdb')
     GROUP BY ALL
@@ -69,7 +69,7 @@ def _table_trend_sql(k_filter: str, exclusion: str, with_rows: bool) -> str:
     return "WITH" + _DATES + """,
 daily AS (
     SELECT server, database_name, schema_name, table_name, d,
-        arg_max(size_mb, captured_at) AS size_mb, arg_max(row_count, captured_at) AS row_count
+        arg_max_null(size_mb, captured_at) AS size_mb, arg_max_null(row_count, captured_at) AS row_count
     FROM h WHERE table_name IS NOT NULL """ + exclusion + """
     GROUP BY ALL
 ), top AS (
@@ -101,7 +101,7 @@ TABLE_SIZE_INVENTORY_SQL = _table_trend_sql("", "", True)
 # Least-squares line through each database's daily sizes, in closed form.
 DATABASE_GROWTH_FORECAST_SQL = """
 WITH daily AS (
-    SELECT server, database_name, CAST(timezone('UTC', captured_at) AS DATE) AS d, arg_max(size_mb, captured_at) AS y
+    SELECT server, database_name, CAST(timezone('UTC', captured_at) AS DATE) AS d, arg_max_null(size_mb, captured_at) AS y
     FROM size_history
     WHERE schema_name IS NULL AND table_name IS NULL AND size_mb IS NOT NULL
       AND captured_at <= TIMESTAMPTZ '2026-12-31 00:00:00+00'

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import after_first_colon, idiv, norm
 from fleetlens.operators import capacity as C
+from fleetlens.operators import jobs as J
 from fleetlens.operators import logs as L
 from fleetlens.operators import metrics as M
 from fleetlens.operators import waits as W
@@ -268,9 +269,10 @@ def stream_alerts(spark: SparkSession, source_dir: str, root: str, files_per_tri
 
 
 def stream_log_digests(spark: SparkSession, source_dir: str, root: str, servers: DataFrame,
+                       job_history: DataFrame | None = None, jobs: DataFrame | None = None,
                        files_per_trigger: int | None = None, delay: timedelta = timedelta(hours=2)) -> DataFrame:
-    """Per server and closed hour: the error log lines as an XML digest and the SQL-related OS events as
-    a text digest. An hour closes once the newest log line is ``delay`` past its end;
+    """Per server and closed hour: the error log lines as an XML digest, the SQL-related OS events and
+    (when the job tables are given, joined as static tables) the job step runs as text digests. An hour closes once the newest log line is ``delay`` past its end;
     the remaining hours close when the input ends."""
     folders = StreamFolders(root)
     server_names = servers.select("server")
@@ -292,6 +294,16 @@ def stream_log_digests(spark: SparkSession, source_dir: str, root: str, servers:
         ).withColumnRenamed("digest", "os_events_text")
         out = hours.withColumn("_k", key).join(xml.withColumnRenamed("server", "_k"), "_k").join(
             ev.withColumnRenamed("server", "_k"), "_k")
+        if job_history is not None and jobs is not None:
+            steps = J.job_step_log(job_history, jobs, "9999-12-31 00:00:00", timedelta(days=3650000))
+            steps = steps.withColumn("hour", F.date_trunc("hour", "run_at")).join(hours, ["server", "hour"], "left_semi")
+            st = L.text_digest(
+                steps.withColumn("server", F.concat_ws("|", "server", F.date_format("hour", "yyyy-MM-dd HH:mm"))), grid,
+                F.concat_ws(" | ", F.date_format("run_at", "yyyy-MM-dd HH:mm:ss"), "job_name",
+                            F.coalesce(F.col("step_name"), F.lit("")), F.coalesce(F.col("status"), F.lit("")), "message"),
+                [-F.unix_micros("run_at"), -F.col("instance_id")], "No job steps ran in this hour.",
+            ).withColumnRenamed("digest", "job_steps_text")
+            out = out.join(st.withColumnRenamed("server", "_k"), "_k")
         return out.drop("_k")
 
     def close(watermark, epoch: int) -> None:
