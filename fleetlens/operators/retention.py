@@ -58,14 +58,14 @@ def archive_audit(moved: DataFrame, ts_col: str, run_id: str) -> DataFrame:
     per_day = per_day.select(
         F.lit(run_id).alias("run_id"), "day", "moved_rows", F.lit(ARCHIVED).alias("comment")
     )
-    zero = moved.sparkSession.range(1).select(
+    # A global aggregate always yields one row; it becomes the zero row only when no day was moved.
+    zero = per_day.agg(F.count(F.lit(1)).alias("_days")).where(F.col("_days") == 0).select(
         F.lit(run_id).alias("run_id"),
         F.lit(None).cast("date").alias("day"),
         F.lit(0).cast("long").alias("moved_rows"),
         F.lit(NOTHING_ARCHIVED).alias("comment"),
     )
-    any_day = per_day.select("run_id").limit(1)
-    return per_day.unionByName(zero.join(any_day, "run_id", "left_anti"))
+    return per_day.unionByName(zero)
 
 
 def archive_run_row(audit: DataFrame, source: str, destination: str, filter_text: str | None, finished_at) -> DataFrame:
