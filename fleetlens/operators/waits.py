@@ -78,36 +78,26 @@ COUNTERS = ("wait_ms", "signal_ms", "task_count")
 COLLECTION_COLUMNS = ("server", "captured_at", "wait_type", "wait_s", "signal_s", "wait_count", "pct", "avg_wait_s")
 
 
-def wait_counter_deltas(waits: DataFrame, since=None) -> DataFrame:
-    """Interval values of cumulative wait counters, per server, wait type and capture.
+def series_rows(waits: DataFrame) -> DataFrame:
+    """Counter rows keyed by server and wait type, trailing blanks removed from the type."""
+    return waits.select("server", "captured_at", F.rtrim("wait_type").alias("wait_type"), *COUNTERS)
 
-    ``wait_type`` loses trailing blanks. Copies of a capture count once. A capture's interval is its
-    counters minus the previous capture's (by ``captured_at``); a first capture, or one where any counter
-    dropped (the instance restarted), counts as itself and is marked ``restarted``.
 
-    With ``since``, only captures at or after it are returned; each series' earlier rows are first reduced
-    to their last capture, which seeds the first delta.
-    """
-    w = waits.select(
-        "server", "captured_at", F.rtrim("wait_type").alias("wait_type"), *COUNTERS
+def last_captures(rows: DataFrame) -> DataFrame:
+    """Each series' last capture among ``rows``: one partial hash aggregate (one ``max_by`` per primitive
+    counter keeps the buffer fixed-width; copies of a capture are identical, so ties cannot mix captures)."""
+    return rows.groupBy("server", "wait_type").agg(
+        F.max("captured_at").alias("captured_at"), *[F.max_by(c, "captured_at").alias(c) for c in COUNTERS]
     )
-    if since is not None:
-        start = ts_lit(since)
-        # One max_by per primitive counter keeps the buffer fixed-width, so this is a partial hash
-        # aggregate; copies of the last capture are identical, so ties cannot mix captures.
-        seeds = (
-            w.where(F.col("captured_at") < start)
-            .groupBy("server", "wait_type")
-            .agg(F.max("captured_at").alias("captured_at"), *[F.max_by(c, "captured_at").alias(c) for c in COUNTERS])
-            .withColumn("_seed", F.lit(True))
-        )
-        w = w.where(F.col("captured_at") >= start).withColumn("_seed", F.lit(False)).unionByName(seeds)
-    else:
-        w = w.withColumn("_seed", F.lit(False))
 
+
+def deltas_from(rows: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
+    """Interval values of ``rows``; ``seeds`` (earlier last captures) only provide the first previous values."""
+    w = rows.withColumn("_seed", F.lit(False))
+    if seeds is not None:
+        w = w.unionByName(seeds.select("server", "wait_type", "captured_at", *COUNTERS).withColumn("_seed", F.lit(True)))
     series = Window.partitionBy("server", "wait_type").orderBy("captured_at")
-    prev = F.lag(F.struct("captured_at", *COUNTERS)).over(series)
-    w = w.withColumn("_prev", prev)
+    w = w.withColumn("_prev", F.lag(F.struct("captured_at", *COUNTERS)).over(series))
     restarted = reduce(
         lambda a, b: a | b, [F.col(c) < F.col(f"_prev.{c}") for c in COUNTERS], F.col("_prev").isNull()
     )
@@ -127,6 +117,24 @@ def wait_counter_deltas(waits: DataFrame, since=None) -> DataFrame:
     )
 
 
+def wait_counter_deltas(waits: DataFrame, since=None) -> DataFrame:
+    """Interval values of cumulative wait counters, per server, wait type and capture.
+
+    ``wait_type`` loses trailing blanks. Copies of a capture count once. A capture's interval is its
+    counters minus the previous capture's (by ``captured_at``); a first capture, or one where any counter
+    dropped (the instance restarted), counts as itself and is marked ``restarted``.
+
+    With ``since``, only captures at or after it are returned; each series' earlier rows are first reduced
+    to their last capture, which seeds the first delta, so only the window's rows are shuffled.
+    """
+    rows = series_rows(waits)
+    if since is None:
+        return deltas_from(rows)
+    start = ts_lit(since)
+    seeds = last_captures(rows.where(F.col("captured_at") < start))
+    return deltas_from(rows.where(F.col("captured_at") >= start), seeds)
+
+
 def top_waits(deltas: DataFrame, ignore=IDLE_WAIT_TYPES, cutoff: float = 99.9) -> DataFrame:
     """Per capture, the non-idle wait types that make up ``cutoff`` percent of interval wait time.
 

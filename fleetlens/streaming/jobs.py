@@ -55,21 +55,40 @@ class StreamFolders:
 
 
 def _wait_collection_batch(spark: SparkSession, folders: StreamFolders, ignore, cutoff):
+    """Micro-batch step: store the raw rows by capture day, then recompute the touched servers' captures
+    from the batch's earliest capture on.
+
+    The previous capture of each series normally lies within a day of that point, so seeds are read from
+    that day's partitions only; series still without a seed (new series, long gaps) are looked up in the
+    older partitions, restricted to those series, so the answer stays exact.
+    """
+
     def process(batch: DataFrame, epoch: int) -> None:
-        batch = batch.select("server", "captured_at", "wait_type", "wait_ms", "signal_ms", "task_count").persist()
-        try:
-            first = batch.agg(F.min("captured_at").alias("m")).first()
-            if first is None or first["m"] is None:
-                return
-            write_epoch(batch, folders.raw, epoch)
-            raw = read_store(spark, folders.raw).drop("epoch")
-            touched = batch.select("server").distinct()
-            raw = raw.join(touched, "server", "left_semi")
-            deltas = W.wait_counter_deltas(raw, since=first["m"])
-            kept = W.top_waits(deltas, ignore=ignore, cutoff=cutoff)
-            upsert_groups(kept, deltas.select(*CAPTURE), folders.out, epoch, CAPTURE)
-        finally:
-            batch.unpersist()
+        rows = batch.select("server", "captured_at", "wait_type", "wait_ms", "signal_ms", "task_count")
+        first = rows.agg(F.min("captured_at").alias("m")).first()
+        if first is None or first["m"] is None:
+            return
+        start = first["m"]
+        write_epoch(rows.withColumn("capture_day", F.to_date("captured_at")), folders.raw, epoch, ("capture_day",))
+        stored = read_store(spark, folders.raw).drop("epoch")
+        touched = rows.select("server").distinct()
+        day = F.to_date(F.lit(start))
+        recent = W.series_rows(stored.where(F.col("capture_day") >= day).join(touched, "server", "left_semi"))
+        current = recent.where(F.col("captured_at") >= F.lit(start))
+        near = W.series_rows(
+            stored.where((F.col("capture_day") >= F.date_sub(day, 1)) & (F.col("capture_day") <= day))
+            .join(touched, "server", "left_semi")
+        ).where(F.col("captured_at") < F.lit(start))
+        seeds = W.last_captures(near)
+        series = current.select("server", "wait_type").distinct()
+        unseeded = series.join(seeds.select("server", "wait_type"), ["server", "wait_type"], "left_anti")
+        if not unseeded.isEmpty():
+            older = W.series_rows(stored.where(F.col("capture_day") < F.date_sub(day, 1))).join(
+                unseeded, ["server", "wait_type"], "left_semi")
+            seeds = seeds.unionByName(W.last_captures(older))
+        deltas = W.deltas_from(current, seeds)
+        kept = W.top_waits(deltas, ignore=ignore, cutoff=cutoff)
+        upsert_groups(kept, deltas.select(*CAPTURE), folders.out, epoch, CAPTURE)
 
     return process
 

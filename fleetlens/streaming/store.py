@@ -34,11 +34,11 @@ def write_epoch(df: DataFrame, path: str, epoch: int, partition_by: tuple[str, .
     )
 
 
-def read_store(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+def read_store(spark: SparkSession, path: str) -> DataFrame | None:
+    """The store at ``path`` (every epoch), or None before its first batch."""
     if not path_exists(spark, path):
         return None
-    reader = spark.read
-    return reader.parquet(path)
+    return spark.read.parquet(path)
 
 
 def upsert_groups(rows: DataFrame, groups: DataFrame, path: str, epoch: int, group_keys: tuple[str, ...]) -> None:

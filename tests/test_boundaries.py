@@ -1,4 +1,7 @@
-"""Hand-made rows on both sides of each threshold, with NULLs, ties, repeats and empty inputs."""
+"""Hand-made rows on both sides of each threshold, with NULLs, ties, repeats and empty inputs.
+
+Every row here is made up for the tests, including the deliberately malformed lines, plans and durations.
+"""
 
 from decimal import Decimal
 
@@ -99,6 +102,7 @@ def test_ple_floor_and_node_rows(spark):
 
 
 def test_volume_line_example_and_junk(spark):
+    # Made-up collector lines: one valid, the rest deliberately malformed.
     lines = [{"entry_id": i, "server": "s", "source": "volumes", "text": t}
              for i, t in enumerate(["C:\\|102400%10240*", "", "NULL", None, "\\\\?\\Volume{x}\\|10%1*", "D:\\|abc%1*"])]
     got = C.volume_usage(make(spark, "log_lines", lines)).collect()

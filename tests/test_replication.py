@@ -1,4 +1,5 @@
-"""Replication operators and the managed backup task listing on hand-made catalog exports."""
+"""Replication operators and the managed backup task listing on hand-made catalog exports (made up for
+the tests)."""
 
 from datetime import datetime, timezone
 
