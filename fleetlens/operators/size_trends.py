@@ -37,14 +37,21 @@ def report_dates(sizes: DataFrame, as_of=None, n: int = 5) -> DataFrame:
     )
 
 
-def daily_sizes(rows: DataFrame, key: tuple[str, ...], extra: tuple[str, ...] = ()) -> DataFrame:
-    """Each object's size per UTC date: that of the day's latest sample (plus ``extra`` columns of it)."""
-    latest = F.max_by(F.struct("size_mb", *extra), "captured_at")
-    return (
-        rows.groupBy("server", *key, F.to_date("captured_at").alias("report_date"))
-        .agg(latest.alias("_l"))
-        .select("server", *key, "report_date", "_l.*")
-    )
+def daily_sizes(rows: DataFrame, key: tuple[str, ...], extra: tuple[str, ...] = (),
+                dates: DataFrame | None = None) -> DataFrame:
+    """Each object's size per UTC date: that of the day's latest sample (plus ``extra`` columns of it).
+
+    With ``dates`` (server, report_date), only those dates are aggregated. Sizes are carried as integer
+    hundredths, so the aggregate keeps fixed-width buffers and runs as a partial hash aggregate.
+    """
+    dated = rows.withColumn("report_date", F.to_date("captured_at"))
+    if dates is not None:
+        dated = dated.join(dates.select("server", "report_date"), ["server", "report_date"], "left_semi")
+    hundredths = (F.col("size_mb") * 100).cast("long")
+    aggs = [F.max_by(hundredths, "captured_at").alias("_h")] + [F.max_by(c, "captured_at").alias(c) for c in extra]
+    out = dated.groupBy("server", *key, "report_date").agg(*aggs)
+    size = (F.col("_h").cast("decimal(38,0)") / 100).cast("decimal(38,2)")
+    return out.select("server", *key, "report_date", size.alias("size_mb"), *extra)
 
 
 def _excluded(db: str, names) -> F.Column:
@@ -71,7 +78,7 @@ def database_size_trend(sizes: DataFrame, as_of=None, n: int = 5, k: int = 10,
     """Per server, the ``k`` largest databases on the latest report date, with size and label per report date."""
     s = _until(sizes, as_of)
     dates = report_dates(s, None, n)
-    daily = daily_sizes(database_totals(s).where(~_excluded("database_name", exclude)), ("database_name",))
+    daily = daily_sizes(database_totals(s).where(~_excluded("database_name", exclude)), ("database_name",), dates=dates)
     out = _trend(daily, dates, ("database_name",), k)
     return out.select("server", "rank", "database_name", "slot", "report_date", "size_mb", "size_label")
 
@@ -86,7 +93,7 @@ def table_size_trend(sizes: DataFrame, as_of=None, n: int = 5, k: int | None = 1
     tables = s.where(F.col("table_name").isNotNull())
     if exclude:
         tables = tables.where(~_excluded("database_name", exclude))
-    daily = daily_sizes(tables, TABLE_KEY)
+    daily = daily_sizes(tables, TABLE_KEY, dates=dates)
     out = _trend(daily, dates, TABLE_KEY, k)
     return out.select("server", "rank", *TABLE_KEY, "slot", "report_date", "size_mb", "size_label")
 
@@ -96,7 +103,7 @@ def table_size_inventory(sizes: DataFrame, as_of=None, n: int = 5) -> DataFrame:
     s = _until(sizes, as_of)
     dates = report_dates(s, None, n)
     tables = s.where(F.col("table_name").isNotNull())
-    daily = daily_sizes(tables, TABLE_KEY, extra=("row_count",))
+    daily = daily_sizes(tables, TABLE_KEY, extra=("row_count",), dates=dates)
     latest_day = dates.where(F.col("slot") == 1).select("server", "report_date")
     counts = daily.join(latest_day, ["server", "report_date"], "left_semi").select(
         "server", *TABLE_KEY, "row_count"
