@@ -88,7 +88,7 @@ def _wait_collection_batch(spark: SparkSession, folders: StreamFolders, ignore,
             seeds = seeds.unionByName(W.last_captures(older))
         deltas = W.deltas_from(current, seeds)
         kept = W.top_waits(deltas, ignore=ignore, cutoff=cutoff)
-        upsert_groups(kept, deltas.select(*CAPTURE), folders.out, epoch, CAPTURE)
+        upsert_groups(kept, current.select(*CAPTURE), folders.out, epoch, CAPTURE)
 
     return process
 
