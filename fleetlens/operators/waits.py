@@ -1,11 +1,12 @@
 """Wait statistics: interval deltas of cumulative counters, the waits that make up 99.9% of wait time,
 hourly wait-class profiles, their grades, and a fleet roll-up of wait pressure.
 
-Shuffle plan. Deltas need each (server, wait type) series in capture order: one exchange hashed on
-(server, wait type), which spreads even the busiest server over its ~100 wait types. Ranking within a
-capture needs a second exchange hashed on (server, captured_at); captures are small groups. A time-bounded
-run first collapses every series' rows before the window to its last capture with a partial aggregate,
-so only the window's rows and one seed row per series are shuffled.
+Shuffle plan. Deltas need each (server, wait type) series in capture order. The series is cut into
+capture days: one exchange hashed on (server, wait type, day), seeded per day by the previous day's last
+capture from a small per-series-day aggregate, so no task holds more than one day of one series even on
+the busiest server. Ranking within a capture needs a second exchange hashed on (server, captured_at);
+captures are small groups. A time-bounded run first collapses every series' rows before the window to its
+last capture with a partial aggregate, so only the window's rows and one seed row per series are shuffled.
 """
 
 from __future__ import annotations
@@ -83,20 +84,42 @@ def series_rows(waits: DataFrame) -> DataFrame:
     return waits.select("server", "captured_at", F.rtrim("wait_type").alias("wait_type"), *COUNTERS)
 
 
-def last_captures(rows: DataFrame) -> DataFrame:
-    """Each series' last capture among ``rows``: one partial hash aggregate (one ``max_by`` per primitive
+def last_captures_by(rows: DataFrame, keys) -> DataFrame:
+    """The last capture per ``keys`` among ``rows``: one partial hash aggregate (one ``max_by`` per primitive
     counter keeps the buffer fixed-width; copies of a capture are identical, so ties cannot mix captures)."""
-    return rows.groupBy("server", "wait_type").agg(
+    return rows.groupBy(*keys).agg(
         F.max("captured_at").alias("captured_at"), *[F.max_by(c, "captured_at").alias(c) for c in COUNTERS]
     )
 
 
+def last_captures(rows: DataFrame) -> DataFrame:
+    """Each series' last capture among ``rows``."""
+    return last_captures_by(rows, ("server", "wait_type"))
+
+
 def deltas_from(rows: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
-    """Interval values of ``rows``; ``seeds`` (earlier last captures) only provide the first previous values."""
-    w = rows.withColumn("_seed", F.lit(False))
+    """Interval values of ``rows``; ``seeds`` (earlier last captures) only provide the first previous values.
+
+    Each series is processed in chunks of one capture day, so no window partition holds more than a day
+    of one series however long the history or busy the server. A chunk's first previous values come from
+    the last capture of the series' preceding chunk, found in a small per-series-day aggregate (one row per
+    series and day) with a ``lag`` over it; the first chunk takes them from ``seeds``.
+    """
+    series_key = ("server", "wait_type")
+    r = rows.withColumn("_chunk", F.to_date("captured_at"))
+    last = last_captures_by(r, (*series_key, "_chunk"))
+    before = F.lag(F.struct("captured_at", *COUNTERS)).over(Window.partitionBy(*series_key).orderBy("_chunk"))
+    chunk_seeds = last.select(*series_key, "_chunk", before.alias("_p")).where(F.col("_p").isNotNull()).select(
+        *series_key, "_chunk", "_p.*")
+    parts = [r.withColumn("_seed", F.lit(False)), chunk_seeds.withColumn("_seed", F.lit(True))]
     if seeds is not None:
-        w = w.unionByName(seeds.select("server", "wait_type", "captured_at", *COUNTERS).withColumn("_seed", F.lit(True)))
-    series = Window.partitionBy("server", "wait_type").orderBy("captured_at")
+        first_chunk = last.groupBy(*series_key).agg(F.min("_chunk").alias("_chunk"))
+        first_seeds = seeds.select(*series_key, "captured_at", *COUNTERS).join(first_chunk, list(series_key))
+        parts.append(first_seeds.withColumn("_seed", F.lit(True)))
+    w = parts[0]
+    for part in parts[1:]:
+        w = w.unionByName(part)
+    series = Window.partitionBy(*series_key, "_chunk").orderBy("captured_at")
     w = w.withColumn("_prev", F.lag(F.struct("captured_at", *COUNTERS)).over(series))
     restarted = reduce(
         lambda a, b: a | b, [F.col(c) < F.col(f"_prev.{c}") for c in COUNTERS], F.col("_prev").isNull()

@@ -321,3 +321,15 @@ def test_expire_history_one_server(spark):
             dict(snap(3, 62, 0, at="2026-12-01 00:00:00"), server="t")]
     kept = R.expire_history(make(spark, "session_snapshots", rows), AS_OF, 3, server="s")
     assert sorted(r.row_id for r in kept.collect()) == [2, 3]
+
+
+def test_deltas_across_day_seams(spark):
+    rows = waits_rows([("A", 100)], at="2026-12-29 23:59:00") + waits_rows([("A", 100)], at="2026-12-29 23:59:00")
+    rows += waits_rows([("A", 160)], at="2026-12-30 00:01:00") + waits_rows([("A", 10)], at="2026-12-30 23:59:59")
+    rows += waits_rows([("A", 30)], at="2027-01-04 00:00:00") + waits_rows([("A", 70)], at="2027-01-04 06:00:00")
+    w = make(spark, "wait_stats", rows)
+    got = [(r.wait_ms, r.restarted) for r in W.wait_counter_deltas(w).orderBy("captured_at").collect()]
+    assert got == [(100, True), (60, False), (10, True), (20, False), (40, False)]
+    seeded = [(r.wait_ms, r.restarted) for r in
+              W.wait_counter_deltas(w, since="2026-12-30 12:00:00").orderBy("captured_at").collect()]
+    assert seeded == [(10, True), (20, False), (40, False)]
