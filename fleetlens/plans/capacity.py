@@ -12,17 +12,17 @@ from fleetlens.sources.tables import read_table
 
 def disk_space_alert(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, free_below: float = 10) -> DataFrame:
     """Volumes holding database files with under ``free_below`` percent free, in each server's latest capture."""
-    files = C.latest_capture(read_table(spark, base_dir, "db_files"), as_of)
+    files = C.latest_capture(read_table(spark, base_dir, "db_files", until=as_of), as_of)
     return C.low_space_volumes(C.volume_space(files), free_below)
 
 
 def database_file_usage(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return C.file_usage(C.latest_capture(read_table(spark, base_dir, "db_files"), as_of))
+    return C.file_usage(C.latest_capture(read_table(spark, base_dir, "db_files", until=as_of), as_of))
 
 
 def reclaimable_space(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, free_pct: int = 20,
                       step_mb: int = 10) -> DataFrame:
-    files = C.latest_capture(read_table(spark, base_dir, "db_files"), as_of)
+    files = C.latest_capture(read_table(spark, base_dir, "db_files", until=as_of), as_of)
     return C.reclaimable_space(files, free_pct=free_pct, step_mb=step_mb)
 
 

@@ -6,6 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlens.functions.columns import as_timestamp
 from fleetlens.operators import jobs as J
 from fleetlens.plans import DEFAULT_AS_OF
 from fleetlens.sources.sinks import append_new
@@ -41,7 +42,8 @@ def blackout_window_check(spark: SparkSession, base_dir: str, as_of=BLACKOUT_AS_
 
 
 def maintenance_coverage(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return J.maintenance_coverage(read_table(spark, base_dir, "command_log"), read_table(spark, base_dir, "servers"), as_of)
+    commands = read_table(spark, base_dir, "command_log", since=as_timestamp(as_of) - timedelta(hours=24), until=as_of)
+    return J.maintenance_coverage(commands, read_table(spark, base_dir, "servers"), as_of)
 
 
 _RUN_AT = """timezone('UTC', try_strptime(CAST(run_date AS VARCHAR), '%Y%m%d')

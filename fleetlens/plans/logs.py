@@ -7,28 +7,35 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions.columns import as_timestamp
 from fleetlens.operators import logs as L
 from fleetlens.plans import DEFAULT_AS_OF
 from fleetlens.sources.sinks import append_by_day, append_new
 from fleetlens.sources.tables import read_table
 
 
-def lines_of(spark: SparkSession, base_dir: str, source: str) -> DataFrame:
-    """Collector lines of one source, each entry id once (repeats are copies)."""
-    return read_table(spark, base_dir, "log_lines").where(F.col("source") == source).dropDuplicates(["entry_id"])
+def lines_of(spark: SparkSession, base_dir: str, source: str, since=None, until=None) -> DataFrame:
+    """Collector lines of one source, each entry id once (repeats are copies), optionally logged within
+    ``[since, until]``."""
+    lines = read_table(spark, base_dir, "log_lines", since=since, until=until)
+    return lines.where(F.col("source") == source).dropDuplicates(["entry_id"])
 
 
 def recent_error_lines(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, lookback=timedelta(hours=1)) -> DataFrame:
-    return L.recent_errors(lines_of(spark, base_dir, "errorlog"), as_of, lookback)
+    return L.recent_errors(_errors(spark, base_dir, as_of, lookback), as_of, lookback)
+
+
+def _errors(spark: SparkSession, base_dir: str, as_of, lookback) -> DataFrame:
+    return lines_of(spark, base_dir, "errorlog", since=as_timestamp(as_of) - lookback, until=as_of)
 
 
 def error_log_digest(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, lookback=timedelta(hours=1)) -> DataFrame:
-    lines = L.recent_errors(lines_of(spark, base_dir, "errorlog"), as_of, lookback)
+    lines = L.recent_errors(_errors(spark, base_dir, as_of, lookback), as_of, lookback)
     return L.json_digest(lines, read_table(spark, base_dir, "servers"))
 
 
 def error_message_summary(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    out = L.error_summary(lines_of(spark, base_dir, "errorlog"), as_of)
+    out = L.error_summary(_errors(spark, base_dir, as_of, timedelta(hours=24)), as_of)
     return out.orderBy(F.desc("occurrences"), "server", "message")
 
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions.columns import as_timestamp
 from fleetlens.operators import metrics as M
 from fleetlens.plans import DEFAULT_AS_OF
 from fleetlens.sources.sinks import append_by_day
@@ -21,13 +24,17 @@ def append_page_life_history(spark: SparkSession, base_dir: str, history_path: s
     append_by_day(page_life_collection(spark, base_dir), history_path, ["server", "logged_at"], "logged_at")
 
 
+def _day_before(as_of):
+    return as_timestamp(as_of) - timedelta(hours=24)
+
+
 def cpu_summary(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    cpu = M.cpu_samples(read_table(spark, base_dir, "perf_counters"))
+    cpu = M.cpu_samples(read_table(spark, base_dir, "perf_counters", since=_day_before(as_of), until=as_of))
     return M.cpu_summary(cpu, read_table(spark, base_dir, "servers"), as_of)
 
 
 def ple_summary(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, floor: int = 300) -> DataFrame:
-    ple = M.page_life_samples(read_table(spark, base_dir, "perf_counters"))
+    ple = M.page_life_samples(read_table(spark, base_dir, "perf_counters", since=_day_before(as_of), until=as_of))
     return M.ple_summary(ple, read_table(spark, base_dir, "servers"), as_of, floor=floor)
 
 

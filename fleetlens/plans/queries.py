@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlens.functions.columns import as_timestamp
 from fleetlens.operators import queries as Q
 from fleetlens.plans import DEFAULT_AS_OF
 from fleetlens.sources.tables import read_table
 
 
+def _recent_log(spark: SparkSession, base_dir: str, as_of) -> DataFrame:
+    return read_table(spark, base_dir, "query_log", since=as_timestamp(as_of) - timedelta(hours=24), until=as_of)
+
+
 def long_query_histogram(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return Q.long_query_histogram(read_table(spark, base_dir, "query_log"), read_table(spark, base_dir, "servers"), as_of)
+    return Q.long_query_histogram(_recent_log(spark, base_dir, as_of), read_table(spark, base_dir, "servers"), as_of)
 
 
 def head_blocker_status(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return Q.head_blocker_status(read_table(spark, base_dir, "query_log"), as_of)
+    return Q.head_blocker_status(_recent_log(spark, base_dir, as_of), as_of)
 
 
 def approx_query_duration_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:

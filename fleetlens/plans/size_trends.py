@@ -10,23 +10,23 @@ from fleetlens.sources.tables import read_table
 
 
 def size_report_dates(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, n: int = 5) -> DataFrame:
-    return T.report_dates(read_table(spark, base_dir, "size_history"), as_of, n)
+    return T.report_dates(read_table(spark, base_dir, "size_history", until=as_of), as_of, n)
 
 
 def database_size_trend(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, n: int = 5, k: int = 10) -> DataFrame:
-    return T.database_size_trend(read_table(spark, base_dir, "size_history"), as_of, n, k)
+    return T.database_size_trend(read_table(spark, base_dir, "size_history", until=as_of), as_of, n, k)
 
 
 def table_size_trend(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, n: int = 5, k: int = 10) -> DataFrame:
-    return T.table_size_trend(read_table(spark, base_dir, "size_history"), as_of, n, k)
+    return T.table_size_trend(read_table(spark, base_dir, "size_history", until=as_of), as_of, n, k)
 
 
 def table_size_inventory(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, n: int = 5) -> DataFrame:
-    return T.table_size_inventory(read_table(spark, base_dir, "size_history"), as_of, n)
+    return T.table_size_inventory(read_table(spark, base_dir, "size_history", until=as_of), as_of, n)
 
 
 def database_growth_forecast(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, horizon_days: int = 30) -> DataFrame:
-    return T.growth_forecast(read_table(spark, base_dir, "size_history"), as_of, horizon_days)
+    return T.growth_forecast(read_table(spark, base_dir, "size_history", until=as_of), as_of, horizon_days)
 
 
 _DATES = """

@@ -8,9 +8,12 @@ and lets streaming sources start without inference.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetlens.functions.columns import ts_lit
 from fleetlens.session import pin_utc
+from fleetlens.sources.layout import DAY, TIME_COLUMNS
 
 SCHEMA_DDL: dict[str, str] = {
     "servers": (
@@ -87,10 +90,27 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one telemetry table of ``base_dir`` with its declared schema."""
+def read_table(spark: SparkSession, base_dir: str, name: str, since=None, until=None) -> DataFrame:
+    """Read one telemetry table of ``base_dir`` with its declared schema.
+
+    ``since`` and ``until`` bound the table's time column (inclusive). The filter reaches the Parquet scan;
+    when the table is stored by day (see :mod:`fleetlens.sources.layout`) only the days in range are read.
+    """
     pin_utc(spark)
-    return spark.read.schema(SCHEMA_DDL[name]).parquet(table_path(base_dir, name))
+    df = spark.read.schema(SCHEMA_DDL[name]).parquet(table_path(base_dir, name))
+    if since is None and until is None:
+        return df
+    ts = F.col(TIME_COLUMNS[name])
+    if since is not None:
+        df = df.where(ts >= ts_lit(since))
+    if until is not None:
+        df = df.where(ts <= ts_lit(until))
+    if DAY in df.columns:
+        if since is not None:
+            df = df.where(F.col(DAY) >= F.to_date(ts_lit(since)))
+        if until is not None:
+            df = df.where(F.col(DAY) <= F.to_date(ts_lit(until)))
+    return df
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
