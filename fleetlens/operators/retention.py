@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from fleetlens.functions.columns import as_timestamp, ts_lit
+from fleetlens.session import path_exists
 
 ARCHIVED = "Successfully - Archived"
 NOTHING_ARCHIVED = "No Records Found or Already Archived"
@@ -141,14 +142,8 @@ class ArchiveResult:
     run_path: str
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _read_manifest(spark: SparkSession, path: str) -> dict:
-    if not _fs_exists(spark, path):
+    if not path_exists(spark, path):
         return {}
     row = spark.read.text(path).collect()
     return json.loads("".join(r.value for r in row)) if row else {}

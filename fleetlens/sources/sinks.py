@@ -10,11 +10,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-
-def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+from fleetlens.session import path_exists
 
 
 def append_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str] | None = None,
@@ -26,7 +22,7 @@ def append_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str
     """
     spark = df.sparkSession
     new = df.dropDuplicates(keys)
-    if exists(spark, path):
+    if path_exists(spark, path):
         reader = spark.read.option("mergeSchema", "true") if merge_schema else spark.read
         present = reader.parquet(path).select(*keys)
         new = new.join(present, keys, "left_anti")

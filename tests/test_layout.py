@@ -6,21 +6,14 @@ from collections import Counter
 import pytest
 
 from fleetlens.plans import backups, capacity, jobs, logs, metrics, queries, size_trends, waits
-from fleetlens.sources.layout import TIME_COLUMNS, write_by_day
-from fleetlens.sources.tables import TELEMETRY_TABLES, read_table
+from fleetlens.plans.layout import partition_tables_by_day
 from tests.oracle import rows_of_spark
 
 
 @pytest.fixture(scope="module")
 def by_day(spark, sf001):
-    out = tempfile.mkdtemp(prefix="by-day-")
-    for name in TELEMETRY_TABLES:
-        table = read_table(spark, sf001, name)
-        path = f"{out}/{name}.parquet"
-        if name in TIME_COLUMNS:
-            write_by_day(table, path, TIME_COLUMNS[name], writers_per_day=3)
-        else:
-            table.write.parquet(path)
+    out = tempfile.mkdtemp(prefix="by-day-") + "/tables"
+    partition_tables_by_day(spark, sf001, out, writers_per_day=3)
     return out
 
 
