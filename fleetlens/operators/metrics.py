@@ -19,22 +19,31 @@ from fleetlens.functions.columns import after_first_colon, as_timestamp, day_bou
 PLE_COUNTER = "Page life expectancy"
 
 
-def page_life_samples(counters: DataFrame) -> DataFrame:
-    """The instance-wide page life expectancy counter, one row per server and capture.
-
-    Taken: object ``Buffer Manager`` (after the instance prefix), counter ``Page life expectancy`` and an
-    empty instance name; names are trimmed and compared ignoring case, so memory-node rows are not taken.
-    """
-    picked = counters.where(
-        (F.lower(after_first_colon("object_name")) == "buffer manager")
-        & (norm("counter_name") == PLE_COUNTER.lower())
-        & (F.trim("instance_name") == "")
+def is_counter(object_name: str, counter_name: str, instance_name: str = "") -> F.Column:
+    """True for rows of the named counter: the object is compared after its instance prefix
+    (``SQLServer:`` / ``MSSQL$NAME:``); all names are trimmed and compared ignoring case."""
+    return (
+        (F.lower(after_first_colon("object_name")) == object_name.lower())
+        & (norm("counter_name") == counter_name.lower())
+        & (F.lower(F.trim("instance_name")) == instance_name.lower())
     )
+
+
+def sample_counter(counters: DataFrame, object_name: str, counter_name: str, instance_name: str = "",
+                   label: str | None = None) -> DataFrame:
+    """One named counter per server and capture, stamped with its capture time; repeated rows count once."""
+    picked = counters.where(is_counter(object_name, counter_name, instance_name))
     return picked.groupBy("server", F.col("captured_at").alias("logged_at")).agg(
-        F.lit(PLE_COUNTER).alias("counter_name"), F.max("value").alias("ple")
+        F.lit(label or counter_name).alias("counter_name"), F.max("value").alias("value")
     )
 
 
+def page_life_samples(counters: DataFrame) -> DataFrame:
+    """The instance-wide page life expectancy counter (``Buffer Manager``, empty instance name), one row
+    per server and capture; memory-node rows (``Buffer Node``) are not taken."""
+    return sample_counter(counters, "Buffer Manager", PLE_COUNTER).withColumnRenamed("value", "ple")
+
+
 def cpu_samples(counters: DataFrame) -> DataFrame:
     """Total CPU per server and capture: engine plus other-process utilisation of ``Scheduler Monitor``.
 

@@ -362,11 +362,15 @@ def _zero(c: Column) -> Column:
 
 
 def filter_sessions(snapshots: DataFrame, elapsed_s=None, cpu_s=None, logical_reads=None, reads=None,
-                    writes=None, tempdb_mb_min=None, requested_kb=None, blocking_s=None) -> DataFrame:
+                    writes=None, tempdb_mb_min=None, requested_kb=None, blocking_s=None,
+                    read_only_dbs: DataFrame | None = None) -> DataFrame:
     """Captured sessions meeting any set minimum (``>=``, NULL counts as 0). The blocking minimum passes every
     row of a capture whose blocked rows wait at least ``blocking_s`` whole seconds in total. With no
-    minimum set, every row passes.
+    minimum set, every row passes. Sessions in ``read_only_dbs`` (server, database_name: databases whose
+    local replica is a read-intent secondary) are left out first.
     """
+    if read_only_dbs is not None:
+        snapshots = snapshots.join(read_only_dbs.select("server", "database_name"), ["server", "database_name"], "left_anti")
     z = _zero
     tests = []
     if elapsed_s is not None:

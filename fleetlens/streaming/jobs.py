@@ -16,7 +16,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import after_first_colon, idiv, norm
+from fleetlens.functions.columns import idiv
 from fleetlens.operators import capacity as C
 from fleetlens.operators import jobs as J
 from fleetlens.operators import logs as L
@@ -162,11 +162,7 @@ def stream_counter_samples(spark: SparkSession, source_dir: str, root: str, file
     (server, capture) once even when rows arrive twice or late (copies are remembered for ``delay``)."""
     folders = StreamFolders(root)
     counters = stream_table(spark, source_dir, "perf_counters", files_per_trigger)
-    picked = counters.where(
-        (F.lower(after_first_colon("object_name")) == "buffer manager")
-        & (norm("counter_name") == M.PLE_COUNTER.lower())
-        & (F.trim("instance_name") == "")
-    )
+    picked = counters.where(M.is_counter("Buffer Manager", M.PLE_COUNTER))
     samples = (
         picked.withWatermark("captured_at", f"{int(delay.total_seconds())} seconds")
         .dropDuplicatesWithinWatermark(["server", "captured_at"])

@@ -333,3 +333,13 @@ def test_deltas_across_day_seams(spark):
     seeded = [(r.wait_ms, r.restarted) for r in
               W.wait_counter_deltas(w, since="2026-12-30 12:00:00").orderBy("captured_at").collect()]
     assert seeded == [(10, True), (20, False), (40, False)]
+
+
+def test_general_counter_sampler_and_read_only_exclusion(spark):
+    rows = [counter("s1", "2026-12-30 01:00:00", "MSSQL$A:General Statistics ", "User Connections", 42),
+            counter("s1", "2026-12-30 01:00:00", "MSSQL$A:General Statistics", "User Connections", 42)]
+    got = M.sample_counter(make(spark, "perf_counters", rows), "general statistics", "user connections").collect()
+    assert [(g.counter_name, g.value) for g in got] == [("user connections", 42)]
+    snaps = make(spark, "session_snapshots", [snap(1, 60, 0, database_name="ro"), snap(2, 61, 0, database_name="rw")])
+    ro = spark.createDataFrame([("s", "ro")], "server string, database_name string")
+    assert [r.row_id for r in S.filter_sessions(snaps, read_only_dbs=ro).collect()] == [2]
