@@ -9,10 +9,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def utc_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "fleetlens") -> SparkSession:
-    """A session with the settings the jobs assume: UTC clock, adaptive execution, no web UI."""
+def utc_session(master: str | None = "local[*]", shuffle_partitions: int = 8, app: str = "fleetlens") -> SparkSession:
+    """A session with the settings the jobs assume: UTC clock, adaptive execution, no web UI.
+
+    With ``master=None`` the master comes from the launcher (``spark-submit --master ...``).
+    """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     return (
-        SparkSession.builder.master(master)
+        builder
         .appName(app)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
