@@ -206,9 +206,9 @@ def _wait_groups(waits: Column) -> Column:
     return F.sort_array(F.transform(types, group))
 
 
-def current_waits(snapshots: DataFrame) -> DataFrame:
-    """Per captured session, ``TYPE (max ms) `` entries of its task waits ordered by summed time, falling
-    back to the last wait type and wait time; NULL for sleeping sessions."""
+def wait_info() -> Column:
+    """``TYPE (max ms) `` entries of the task waits ordered by summed time, else the trimmed last wait type
+    and wait time; NULL for sleeping sessions."""
     groups = _wait_groups(F.col("task_waits"))
     listed = F.array_join(
         F.transform(
@@ -217,24 +217,34 @@ def current_waits(snapshots: DataFrame) -> DataFrame:
         "",
     )
     fallback = F.concat(F.trim("last_wait_type"), F.lit(" ("), F.col("wait_ms").cast("string"), F.lit(")"))
-    info = (
+    return (
         F.when(F.col("status") == "sleeping", F.lit(None).cast("string"))
         .when(F.size(F.coalesce(F.col("task_waits"), F.array())) > 0, listed)
         .otherwise(fallback)
     )
-    return snapshots.select("row_id", *CAPTURE, "session_id", info.alias("wait_info"))
 
 
-def top_session_waits(snapshots: DataFrame, k: int = 5, above_ms: int = 5) -> DataFrame:
-    """Per captured session, the top ``k`` wait types by summed time above ``above_ms``, with their maximum."""
+def current_waits(snapshots: DataFrame) -> DataFrame:
+    """Per captured session, its current waits summarised by :func:`wait_info`."""
+    return snapshots.select("row_id", *CAPTURE, "session_id", wait_info().alias("wait_info"))
+
+
+def top_waits(k: int = 5, above_ms: int = 5) -> Column:
+    """The top ``k`` task wait types by summed time above ``above_ms``, as ``type (max ms)`` joined by
+    commas; NULL when no type qualifies."""
     groups = F.filter(_wait_groups(F.col("task_waits")), lambda g: g["sum_ms"] > above_ms)
-    top = F.slice(groups, 1, k)
     text = F.array_join(
-        F.transform(top, lambda g: F.concat(g["wait_type"], F.lit(" ("), g["max_ms"].cast("string"), F.lit(" ms)"))),
+        F.transform(F.slice(groups, 1, k),
+                    lambda g: F.concat(g["wait_type"], F.lit(" ("), g["max_ms"].cast("string"), F.lit(" ms)"))),
         ", ",
     )
-    out = snapshots.select("row_id", *CAPTURE, "session_id", F.size(groups).alias("_n"), text.alias("top_waits"))
-    return out.where(F.col("_n") > 0).drop("_n")
+    return F.when(F.size(groups) > 0, text)
+
+
+def top_session_waits(snapshots: DataFrame, k: int = 5, above_ms: int = 5) -> DataFrame:
+    """Per captured session with a qualifying wait type, :func:`top_waits`."""
+    out = snapshots.select("row_id", *CAPTURE, "session_id", top_waits(k, above_ms).alias("top_waits"))
+    return out.where(F.col("top_waits").isNotNull())
 
 
 def tempdb_mb() -> Column:
@@ -326,21 +336,16 @@ PLAN_SCHEMA = (
 )
 
 
-def plan_parameters(snapshots: DataFrame, live: bool = False) -> DataFrame:
-    """Per captured plan, the distinct ``name {type}: compiled`` parameters (plus ``(Actual: runtime)`` for
+def plan_parameter_list(live: bool = False) -> Column:
+    """The distinct ``name {type}: compiled`` parameters of ``query_plan`` (plus ``(Actual: runtime)`` for
     live plans), sorted and comma-separated; NULL without parameters. Namespaces are ignored."""
-    s = snapshots.where(F.col("query_plan").isNotNull())
     plan = F.from_xml(F.col("query_plan"), PLAN_SCHEMA, {"ignoreNamespace": "true", "mode": "PERMISSIVE"})
 
     def flat(arr, field):
         return F.flatten(F.transform(F.coalesce(arr, F.array()), lambda x: F.coalesce(x[field], F.array())))
 
-    batches = plan["BatchSequence"]["Batch"]
-    statements = flat(batches, "Statements")
-    simple = flat(statements, "StmtSimple")
-    plans = flat(simple, "QueryPlan")
-    lists = flat(plans, "ParameterList")
-    refs = flat(lists, "ColumnReference")
+    refs = flat(flat(flat(flat(flat(plan["BatchSequence"]["Batch"], "Statements"), "StmtSimple"), "QueryPlan"),
+                     "ParameterList"), "ColumnReference")
 
     def complete(r):
         ok = r["_Column"].isNotNull() & r["_ParameterDataType"].isNotNull() & r["_ParameterCompiledValue"].isNotNull()
@@ -353,8 +358,13 @@ def plan_parameters(snapshots: DataFrame, live: bool = False) -> DataFrame:
         return text
 
     entries = F.array_sort(F.array_distinct(F.transform(F.filter(refs, complete), entry)))
-    params = F.when(F.size(entries) > 0, F.array_join(entries, ", "))
-    return s.select("row_id", *CAPTURE, "session_id", params.alias("parameters"))
+    return F.when(F.col("query_plan").isNotNull() & (F.size(entries) > 0), F.array_join(entries, ", "))
+
+
+def plan_parameters(snapshots: DataFrame, live: bool = False) -> DataFrame:
+    """Per captured plan, :func:`plan_parameter_list`."""
+    s = snapshots.where(F.col("query_plan").isNotNull())
+    return s.select("row_id", *CAPTURE, "session_id", plan_parameter_list(live).alias("parameters"))
 
 
 def _zero(c: Column) -> Column:
@@ -455,8 +465,9 @@ def session_view(snapshots: DataFrame, jobs: DataFrame, sleeping: int = 0, live_
     current and top waits, tempdb use, transaction state, memory grant, plan parameters and job names.
 
     ``sleeping`` 0 keeps sessions with a database, 1 also those with open transactions, anything else all.
-    The collector's own session and sessions without a host are left out. Per-row columns are expressions
-    over one scan; only the blocker reconciliation and the job names need joins.
+    The collector's own session and sessions without a host are left out. Waits, top waits and plan
+    parameters are expressions over the same rows; only the blocker reconciliation, the edge's database
+    and the job names need joins.
     """
     sessions = distinct_sessions(snapshots)
     pairs = blocking_pairs(sessions)
@@ -464,16 +475,10 @@ def session_view(snapshots: DataFrame, jobs: DataFrame, sleeping: int = 0, live_
     edge_db = pairs.select(*CAPTURE, F.col("waiter_session_id").alias("session_id"), "blocker_database").dropDuplicates(
         [*CAPTURE, "session_id"])
     programs = attribute_to_jobs(sessions, jobs).select("row_id", F.col("program_name").alias("job_program"))
-    waits_info = current_waits(sessions).select("row_id", "wait_info")
-    top = top_session_waits(sessions).select("row_id", "top_waits")
-    params = plan_parameters(sessions, live=live_plans).select("row_id", "parameters")
     s = (
         sessions.join(blockers, "row_id", "left")
         .join(edge_db, [*CAPTURE, "session_id"], "left")
         .join(programs, "row_id", "left")
-        .join(waits_info, "row_id", "left")
-        .join(top, "row_id", "left")
-        .join(params, "row_id", "left")
     )
     database = F.coalesce(F.col("database_name"), F.col("blocker_database"))
     s = s.where(F.col("host_name").isNotNull() & (F.coalesce(F.col("program_name"), F.lit("")) != collector_program))
@@ -495,8 +500,8 @@ def session_view(snapshots: DataFrame, jobs: DataFrame, sleeping: int = 0, live_
         F.col("resolved_blocker").alias("blocking_session_id"),
         F.coalesce(database, F.lit("N/A")).alias("database_name"),
         F.when(F.col("sql_text").isNotNull(), statement_slice()).alias("query_text"),
-        "wait_info",
-        "top_waits",
+        wait_info().alias("wait_info"),
+        top_waits().alias("top_waits"),
         "status",
         "open_tran",
         isolation_label(F.col("isolation_level")).alias("isolation"),
@@ -513,5 +518,5 @@ def session_view(snapshots: DataFrame, jobs: DataFrame, sleeping: int = 0, live_
         "granted_kb",
         "used_kb",
         grant.alias("grant_state"),
-        "parameters",
+        plan_parameter_list(live_plans).alias("parameters"),
     )
