@@ -23,7 +23,9 @@ from fleetlens.operators import logs as L
 from fleetlens.operators import metrics as M
 from fleetlens.operators import waits as W
 from fleetlens.sources.tables import stream_table
-from fleetlens.streaming.store import current_rows, read_store, run_until_done, upsert_groups, write_epoch
+from fleetlens.streaming.store import (
+    advance_newest, current_rows, read_store, run_until_done, upsert_groups, write_epoch,
+)
 
 CAPTURE = ("server", "captured_at")
 
@@ -50,6 +52,10 @@ class StreamFolders:
     def emitted(self) -> str:
         return f"{self.root}/emitted"
 
+    @property
+    def progress(self) -> str:
+        return f"{self.root}/progress"
+
 
 # ---------------------------------------------------------------- wait collection
 
@@ -88,18 +94,23 @@ def _wait_collection_batch(spark: SparkSession, folders: StreamFolders, ignore,
             seeds = seeds.unionByName(W.last_captures(older))
         deltas = W.deltas_from(current, seeds)
         kept = W.top_waits(deltas, ignore=ignore, cutoff=cutoff)
-        upsert_groups(kept, current.select(*CAPTURE), folders.out, epoch, CAPTURE)
+        day = F.to_date("captured_at").alias("capture_day")
+        upsert_groups(kept.select("*", day), current.select(*CAPTURE, day), folders.out, epoch, CAPTURE,
+                      ("capture_day",))
 
     return process
 
 
-def wait_history(spark: SparkSession, folders: StreamFolders) -> DataFrame:
-    """The current wait history written by :func:`stream_wait_collection`."""
+def wait_history(spark: SparkSession, folders: StreamFolders, since=None) -> DataFrame:
+    """The current wait history written by :func:`stream_wait_collection` (captures from ``since`` on;
+    only those capture days are read)."""
     store = read_store(spark, folders.out)
     if store is None:
         return spark.createDataFrame([], "server string, captured_at timestamp, wait_type string, wait_s decimal(16,2), "
                                          "signal_s decimal(16,2), wait_count bigint, pct decimal(5,2), avg_wait_s decimal(16,4)")
-    return current_rows(store, CAPTURE)
+    if since is not None:
+        store = store.where((F.col("capture_day") >= F.to_date(F.lit(since))) & (F.col("captured_at") >= F.lit(since)))
+    return current_rows(store, CAPTURE).drop("capture_day")
 
 
 def stream_wait_collection(spark: SparkSession, source_dir: str, root: str, files_per_trigger: int | None = None,
@@ -122,34 +133,46 @@ def stream_wait_collection(spark: SparkSession, source_dir: str, root: str, file
 # ---------------------------------------------------------------- closed-hour wait profiles
 
 
-def _emit_closed_hours(spark: SparkSession, folders: StreamFolders, watermark, epoch: int) -> None:
-    history = wait_history(spark, folders)
-    profile = W.hourly_wait_profile(history, as_of=None)
+def _closing(hour: F.Column, watermark, previous) -> F.Column:
+    """Hours that close between the previous watermark and this one: their end is in (previous, watermark].
+    The intervals of successive batches are disjoint, so every hour is emitted exactly once."""
+    end = hour + F.expr("INTERVAL 1 HOUR")
+    cond = F.lit(True)
     if watermark is not None:
-        profile = profile.where((F.col("hour") + F.expr("INTERVAL 1 HOUR")) <= F.lit(watermark))
-    emitted = read_store(spark, folders.emitted)
-    if emitted is not None:
-        profile = profile.join(emitted.select("server", "hour"), ["server", "hour"], "left_anti")
+        cond = cond & (end <= F.lit(watermark))
+    if previous is not None:
+        cond = cond & (end > F.lit(previous))
+    return cond
+
+
+def _emit_closed_hours(spark: SparkSession, folders: StreamFolders, watermark, previous, epoch: int) -> None:
+    """Append the profile of every hour that closed since the previous watermark (all remaining hours when
+    ``watermark`` is None). Such an hour starts after ``previous - 1 hour``, so only captures from there on
+    are read, and its data is complete."""
+    since = None if previous is None else previous - timedelta(hours=1)
+    profile = W.hourly_wait_profile(wait_history(spark, folders, since), as_of=None)
+    profile = profile.where(_closing(F.col("hour"), watermark, previous))
     write_epoch(W.with_overall_grade(profile), folders.emitted, epoch)
 
 
 def stream_wait_profile(spark: SparkSession, source_dir: str, root: str, files_per_trigger: int | None = None,
                         delay: timedelta = timedelta(hours=72)) -> DataFrame:
     """Each server's hourly wait profile and overall grade, appended once per hour after the watermark
-    (newest capture minus ``delay``) passes the hour's end. When the input ends, the remaining hours close."""
+    (newest capture minus ``delay``) passes the hour's end. When the input ends, the remaining hours close.
+    Each batch reads the history only from the previous watermark's hour on."""
     folders = StreamFolders(root)
     collect = _wait_collection_batch(spark, folders, W.IDLE_WAIT_TYPES, 99.9)
 
     def process(batch: DataFrame, epoch: int) -> None:
         collect(batch, epoch)
-        raw = read_store(spark, folders.raw)
-        newest = None if raw is None else raw.agg(F.max("captured_at")).first()[0]
+        before, newest = advance_newest(spark, folders.progress, epoch, batch.agg(F.max("captured_at")).first()[0])
         if newest is not None:
-            _emit_closed_hours(spark, folders, newest - delay, epoch)
+            _emit_closed_hours(spark, folders, newest - delay, None if before is None else before - delay, epoch)
 
     stream = stream_table(spark, source_dir, "wait_stats", files_per_trigger)
     run_until_done(stream, folders.checkpoint, process)
-    _emit_closed_hours(spark, folders, None, 1 << 40)
+    last, _ = advance_newest(spark, folders.progress, 1 << 40, None)
+    _emit_closed_hours(spark, folders, None, None if last is None else last - delay, 1 << 40)
     return read_store(spark, folders.emitted).drop("epoch")
 
 
@@ -285,10 +308,11 @@ def stream_alerts(spark: SparkSession, source_dir: str, root: str, files_per_tri
 
 def stream_log_digests(spark: SparkSession, source_dir: str, root: str, servers: DataFrame,
                        job_history: DataFrame | None = None, jobs: DataFrame | None = None,
-                       files_per_trigger: int | None = None, delay: timedelta = timedelta(hours=2)) -> DataFrame:
+                       files_per_trigger: int | None = None, delay: timedelta = timedelta(hours=72)) -> DataFrame:
     """Per server and closed hour: the error log lines as an XML digest, the SQL-related OS events and
-    (when the job tables are given, joined as static tables) the job step runs as text digests. An hour closes once the newest log line is ``delay`` past its end;
-    the remaining hours close when the input ends."""
+    (when the job tables are given, joined as static tables) the job step runs as text digests. An hour closes once the newest log line is ``delay`` past its end (72 hours by default, above the lateness of collector lines);
+    the remaining hours close when the input ends. Each batch reads the stored lines only from the
+    previous watermark's hour on."""
     folders = StreamFolders(root)
     server_names = servers.select("server")
 
@@ -321,28 +345,28 @@ def stream_log_digests(spark: SparkSession, source_dir: str, root: str, servers:
             out = out.join(st.withColumnRenamed("server", "_k"), "_k")
         return out.drop("_k")
 
-    def close(watermark, epoch: int) -> None:
+    def close(watermark, previous, epoch: int) -> None:
         raw = read_store(spark, folders.raw)
         if raw is None:
             return
-        raw = raw.drop("epoch")
+        since = None if previous is None else previous - timedelta(hours=1)
+        if since is not None:
+            raw = raw.where((F.col("log_day") >= F.to_date(F.lit(since))) & (F.col("logged_at") >= F.lit(since)))
+        raw = raw.drop("epoch", "log_day")
         hours = raw.where(F.col("logged_at").isNotNull()).select("server", F.date_trunc("hour", "logged_at").alias("hour")).distinct()
         hours = hours.join(server_names, "server", "left_semi")
-        if watermark is not None:
-            hours = hours.where((F.col("hour") + F.expr("INTERVAL 1 HOUR")) <= F.lit(watermark))
-        done = read_store(spark, folders.emitted)
-        if done is not None:
-            hours = hours.join(done.select("server", "hour"), ["server", "hour"], "left_anti")
+        hours = hours.where(_closing(F.col("hour"), watermark, previous))
         write_epoch(digests_for(raw, hours), folders.emitted, epoch)
 
     def process(batch: DataFrame, epoch: int) -> None:
-        write_epoch(batch, folders.raw, epoch)
-        newest = read_store(spark, folders.raw).agg(F.max("logged_at")).first()[0]
+        write_epoch(batch.withColumn("log_day", F.to_date("logged_at")), folders.raw, epoch, ("log_day",))
+        before, newest = advance_newest(spark, folders.progress, epoch, batch.agg(F.max("logged_at")).first()[0])
         if newest is not None:
-            close(newest - delay, epoch)
+            close(newest - delay, None if before is None else before - delay, epoch)
 
     run_until_done(stream_table(spark, source_dir, "log_lines", files_per_trigger), folders.checkpoint, process)
-    close(None, 1 << 40)
+    last, _ = advance_newest(spark, folders.progress, 1 << 40, None)
+    close(None, None if last is None else last - delay, 1 << 40)
     done = read_store(spark, folders.emitted)
     return done.drop("epoch") if done is not None else spark.createDataFrame(
         [], "server string, hour timestamp, error_log_xml string, os_events_text string")

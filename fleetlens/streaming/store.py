@@ -37,14 +37,19 @@ def read_store(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path)
 
 
-def upsert_groups(rows: DataFrame, groups: DataFrame, path: str, epoch: int, group_keys: tuple[str, ...]) -> None:
-    """Replace the listed groups with ``rows`` as of batch ``epoch`` (one marker row per group)."""
+def upsert_groups(rows: DataFrame, groups: DataFrame, path: str, epoch: int, group_keys: tuple[str, ...],
+                  partition_by: tuple[str, ...] = ()) -> None:
+    """Replace the listed groups with ``rows`` as of batch ``epoch`` (one marker row per group).
+
+    ``partition_by`` columns must be functions of the group keys (for example the day of a capture), so
+    every version of a group lands in the same partition and readers can prune by it.
+    """
     markers = groups.select(*group_keys).distinct()
     for c, dtype in rows.dtypes:
         if c not in group_keys:
             markers = markers.withColumn(c, F.lit(None).cast(dtype))
     payload = rows.withColumn(MARKER, F.lit(False)).unionByName(markers.withColumn(MARKER, F.lit(True)))
-    write_epoch(payload, path, epoch)
+    write_epoch(payload, path, epoch, partition_by)
 
 
 def current_rows(store: DataFrame, group_keys: tuple[str, ...]) -> DataFrame:
@@ -55,6 +60,24 @@ def current_rows(store: DataFrame, group_keys: tuple[str, ...]) -> DataFrame:
     ).drop("_latest", MARKER, "epoch")
 
 
+def advance_newest(spark: SparkSession, path: str, epoch: int, batch_newest):
+    """Record the newest event time seen by batch ``epoch``; return (newest before this batch, newest now).
+
+    The progress store holds one row per batch, so this never rescans the data; a replayed batch rewrites
+    its own row.
+    """
+    if batch_newest is not None:
+        row = spark.range(1).select(F.lit(batch_newest).cast("timestamp").alias("newest"))
+        write_epoch(row, path, epoch)
+    store = read_store(spark, path)
+    if store is None:
+        return None, None
+    got = store.agg(
+        F.max(F.when(F.col("epoch") < epoch, F.col("newest"))).alias("before"), F.max("newest").alias("now")
+    ).first()
+    return got["before"], got["now"]
+
+
 def run_until_done(stream: DataFrame, checkpoint: str, batch_fn: Callable[[DataFrame, int], None] | None = None,
                    sink_path: str | None = None, partition_by: tuple[str, ...] = (), trigger_once: bool = True,
                    query_name: str | None = None) -> None:

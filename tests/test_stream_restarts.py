@@ -78,3 +78,12 @@ def test_alerts_restart(spark, sf001):
     low = C.low_space_volumes(C.volume_space(files))
     probes = M.probe_status(read_table(spark, sf001, "log_lines").where(F.col("source") == "probe")).where("alert")
     assert first.count() == again.count() == low.count() + probes.count()
+
+
+def test_log_digests_one_batch_equals_many(spark, sf001):
+    servers = read_table(spark, sf001, "servers")
+    one = S.stream_log_digests(spark, sf001, tempfile.mkdtemp(prefix="digests-one-"), servers)
+    many = S.stream_log_digests(spark, _split(sf001, ["log_lines"], 4), tempfile.mkdtemp(prefix="digests-many-"),
+                                servers, files_per_trigger=1)
+    cols = ["server", "hour", "error_log_xml", "os_events_text"]
+    assert Counter(rows_of_spark(one, cols)) == Counter(rows_of_spark(many, cols))
