@@ -226,8 +226,9 @@ def stream_metric_summary(spark: SparkSession, source_dir: str, root: str, files
                           floor: int = 300) -> DataFrame:
     """CPU and page-life summaries per server over trailing 24-hour windows sliding every ``slide``.
 
-    Each micro-batch stores the counter rows it brings and recomputes every window that could contain one
-    of them (start within 24 hours before its captures) from the stored rows of its servers.
+    Each micro-batch stores the counter rows it brings (by capture day) and recomputes every window that
+    could contain one of them (start within 24 hours before its captures) from the stored rows of its
+    servers, reading only the days those windows cover.
     """
     folders = StreamFolders(root)
     span = timedelta(hours=24)
@@ -239,9 +240,11 @@ def stream_metric_summary(spark: SparkSession, source_dir: str, root: str, files
             bounds = batch.agg(F.min("captured_at").alias("lo"), F.max("captured_at").alias("hi")).first()
             if bounds is None or bounds["lo"] is None:
                 return
-            write_epoch(batch, folders.raw, epoch)
-            raw = read_store(spark, folders.raw).drop("epoch").join(batch.select("server").distinct(), "server", "left_semi")
+            write_epoch(batch.withColumn("capture_day", F.to_date("captured_at")), folders.raw, epoch, ("capture_day",))
             lo, hi = bounds["lo"] - span, bounds["hi"] + span
+            raw = read_store(spark, folders.raw).where(
+                (F.col("capture_day") >= F.to_date(F.lit(lo))) & (F.col("capture_day") <= F.to_date(F.lit(hi)))
+            ).drop("epoch", "capture_day").join(batch.select("server").distinct(), "server", "left_semi")
             nearby = raw.where((F.col("captured_at") > F.lit(lo)) & (F.col("captured_at") < F.lit(hi)))
             summary = _window_summary(M.cpu_samples(nearby), M.page_life_samples(nearby), window, step, floor)
             summary = summary.where((F.col("window_end") > F.lit(bounds["lo"])) & (F.col("window_start") <= F.lit(bounds["hi"])))
@@ -267,12 +270,16 @@ ALERT_SCHEMA = "server string, alert_at timestamp, kind string, subject string,
 def stream_alerts(spark: SparkSession, source_dir: str, root: str, files_per_trigger: int | None = None,
                   free_below: float = 10) -> DataFrame:
     """An alert row for every low-space volume capture and every failing probe, as they arrive; repeats at
-    different times all stay. Each micro-batch re-evaluates the captures and probes it touched."""
+    different times all stay. Each micro-batch re-evaluates the captures and probes it touched, reading
+    only the stored days of those captures and probes (a probe's lines share its probe time)."""
     vol_folders, probe_folders = StreamFolders(f"{root}/volumes"), StreamFolders(f"{root}/probes")
 
     def volumes(batch: DataFrame, epoch: int) -> None:
-        write_epoch(batch, vol_folders.raw, epoch)
-        raw = read_store(spark, vol_folders.raw).drop("epoch").join(batch.select(*CAPTURE).distinct(), list(CAPTURE), "left_semi")
+        dated = batch.withColumn("capture_day", F.to_date("captured_at"))
+        write_epoch(dated, vol_folders.raw, epoch, ("capture_day",))
+        days = dated.select("capture_day").distinct()
+        raw = read_store(spark, vol_folders.raw).join(days, "capture_day", "left_semi").drop("epoch", "capture_day")
+        raw = raw.join(batch.select(*CAPTURE).distinct(), list(CAPTURE), "left_semi")
         low = C.low_space_volumes(C.volume_space(raw), free_below).select(
             "server", F.col("captured_at").alias("alert_at"), F.lit("LOW SPACE").alias("kind"),
             F.col("mount_point").alias("subject"), "free_pct",
@@ -281,8 +288,11 @@ def stream_alerts(spark: SparkSession, source_dir: str, root: str, files_per_tri
         upsert_groups(low, groups, vol_folders.out, epoch, ("server", "alert_at"))
 
     def probes(batch: DataFrame, epoch: int) -> None:
-        write_epoch(batch, probe_folders.raw, epoch)
-        stored = read_store(spark, probe_folders.raw).drop("epoch")
+        probe_day = F.to_date(F.try_to_timestamp(F.substring("text", 1, 19), F.lit("yyyy-MM-dd HH:mm:ss")))
+        dated = batch.withColumn("probe_day", probe_day)
+        write_epoch(dated, probe_folders.raw, epoch, ("probe_day",))
+        days = dated.select("probe_day").where(F.col("probe_day").isNotNull()).distinct()
+        stored = read_store(spark, probe_folders.raw).join(days, "probe_day", "left_semi").drop("epoch", "probe_day")
         graded = M.probe_status(stored)
         touched = M.probe_status(batch).select("server", "probed_at").distinct()
         graded = graded.join(touched, ["server", "probed_at"], "left_semi")
