@@ -9,12 +9,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def utc_session(master: str | None = "local[*]", shuffle_partitions: int = 8, app: str = "fleetlens") -> SparkSession:
+def utc_session(master: str | None = "local[*]", shuffle_partitions: int = 8, app: str = "fleetlens",
+                driver_memory: str | None = None) -> SparkSession:
     """A session with the settings the jobs assume: UTC clock, adaptive execution, no web UI.
 
-    With ``master=None`` the master comes from the launcher (``spark-submit --master ...``).
+    With ``master=None`` the master comes from the launcher (``spark-submit --master ...``). In local mode
+    the driver is the only JVM, so ``driver_memory`` sizes everything (it applies when the session starts
+    the JVM).
     """
     builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     return (
         builder
         .appName(app)
