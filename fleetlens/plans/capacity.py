@@ -17,16 +17,21 @@ def disk_space_alert(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, fr
 
 
 def database_file_usage(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Size, free space, percent full, volume space, growth setting and maximum size of every tempdb and online
+    user database file."""
     return C.file_usage(C.latest_capture(read_table(spark, base_dir, "db_files", until=as_of), as_of))
 
 
 def reclaimable_space(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, free_pct: int = 20,
                       step_mb: int = 10) -> DataFrame:
+    """What a shrink in 10 MB steps could reclaim from each file while leaving 20% headroom over used space."""
     files = C.latest_capture(read_table(spark, base_dir, "db_files", until=as_of), as_of)
     return C.reclaimable_space(files, free_pct=free_pct, step_mb=step_mb)
 
 
 def volume_usage(spark: SparkSession, base_dir: str, full_above: float = 90) -> DataFrame:
+    """Disk collector lines parsed into whole-GB capacity, used and free space and percent full, flagging
+    volumes over 90%."""
     lines = read_table(spark, base_dir, "log_lines").where(F.col("source") == "volumes").dropDuplicates(["entry_id"])
     return C.volume_usage(lines, full_above)
 

@@ -10,6 +10,8 @@ from fleetlens.sources.tables import read_table
 
 
 def fleet_health_grades(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """One line per server grading waits, backups, disk space, job failures and blocking, with the worst of
+    them."""
     return fleet_health(
         read_table(spark, base_dir, "servers"),
         waits.wait_grades(spark, base_dir, as_of),

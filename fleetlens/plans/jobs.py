@@ -26,10 +26,14 @@ def append_job_outcomes(spark: SparkSession, base_dir: str, archive_path: str, n
 
 
 def job_failure_summary(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Recent step failures per server and job name, with first and last failure, last failed step, owner,
+    category and enabled state."""
     return J.job_failure_summary(read_table(spark, base_dir, "job_history"), read_table(spark, base_dir, "agent_jobs"), as_of)
 
 
 def job_step_log(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, lookback=timedelta(hours=1)) -> DataFrame:
+    """Job step runs of the last hour with job and step names, message and status, newest first (the job
+    digest's rows)."""
     log = J.job_step_log(read_table(spark, base_dir, "job_history"), read_table(spark, base_dir, "agent_jobs"),
                          as_of, lookback)
     return log.orderBy(log.run_at.desc(), log.instance_id.desc())
@@ -37,11 +41,14 @@ def job_step_log(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, lookba
 
 def blackout_window_check(spark: SparkSession, base_dir: str, as_of=BLACKOUT_AS_OF,
                           job_name: str = J.ARCHIVE_JOB_NAME) -> DataFrame:
+    """Running archival jobs to stop when the moment falls inside the daily blackout window."""
     return J.blackout_violations(read_table(spark, base_dir, "job_history"), read_table(spark, base_dir, "agent_jobs"),
                                  as_of, job_name)
 
 
 def maintenance_coverage(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per server, whether index maintenance and statistics updates ran in the last 24 hours, with first start
+    and last end."""
     commands = read_table(spark, base_dir, "command_log", since=as_timestamp(as_of) - timedelta(hours=24), until=as_of)
     return J.maintenance_coverage(commands, read_table(spark, base_dir, "servers"), as_of)
 

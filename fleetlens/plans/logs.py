@@ -22,6 +22,7 @@ def lines_of(spark: SparkSession, base_dir: str, source: str, since=None, until=
 
 
 def recent_error_lines(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, lookback=timedelta(hours=1)) -> DataFrame:
+    """Every error log line of the last hour, exactly as stored."""
     return L.recent_errors(_errors(spark, base_dir, as_of, lookback), as_of, lookback)
 
 
@@ -30,16 +31,20 @@ def _errors(spark: SparkSession, base_dir: str, as_of, lookback) -> DataFrame:
 
 
 def error_log_digest(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, lookback=timedelta(hours=1)) -> DataFrame:
+    """One JSON document per server of the last hour's error log lines, or a fixed sentence when there are
+    none."""
     lines = L.recent_errors(_errors(spark, base_dir, as_of, lookback), as_of, lookback)
     return L.json_digest(lines, read_table(spark, base_dir, "servers"))
 
 
 def error_message_summary(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Occurrences, first and last time of each error log message of the last 24 hours, most frequent first."""
     out = L.error_summary(_errors(spark, base_dir, as_of, timedelta(hours=24)), as_of)
     return out.orderBy(F.desc("occurrences"), "server", "message")
 
 
 def sql_os_events(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, lookback=timedelta(hours=1)) -> DataFrame:
+    """SQL-related operating-system events of the last hour, parsed from CSV event lines."""
     return L.os_events(lines_of(spark, base_dir, "eventlog"), as_of, lookback)
 
 

@@ -20,7 +20,8 @@ def page_life_collection(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def append_page_life_history(spark: SparkSession, base_dir: str, history_path: str) -> None:
-    """Append page-life samples to a history partitioned by day of ``logged_at``; samples already there are skipped."""
+    """Append page-life samples to a history partitioned by day of ``logged_at``; samples already there are
+    skipped."""
     append_by_day(page_life_collection(spark, base_dir), history_path, ["server", "logged_at"], "logged_at")
 
 
@@ -29,20 +30,27 @@ def _day_before(as_of):
 
 
 def cpu_summary(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per server: minimum, maximum and integer average of total CPU over the last 24 hours, and how often the
+    maximum was hit."""
     cpu = M.cpu_samples(read_table(spark, base_dir, "perf_counters", since=_day_before(as_of), until=as_of))
     return M.cpu_summary(cpu, read_table(spark, base_dir, "servers"), as_of)
 
 
 def ple_summary(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, floor: int = 300) -> DataFrame:
+    """Per server: minimum, maximum and integer average page life expectancy over the last 24 hours, and
+    samples below the floor."""
     ple = M.page_life_samples(read_table(spark, base_dir, "perf_counters", since=_day_before(as_of), until=as_of))
     return M.ple_summary(ple, read_table(spark, base_dir, "servers"), as_of, floor=floor)
 
 
 def service_uptime(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Status, start time and uptime in day boundaries of each server's engine and agent, flagging services not
+    running."""
     return M.service_uptime(read_table(spark, base_dir, "servers"), as_of)
 
 
 def probe_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The reachability probe log lines."""
     return read_table(spark, base_dir, "log_lines").where(F.col("source") == "probe")
 
 

@@ -17,14 +17,19 @@ def _recent_log(spark: SparkSession, base_dir: str, as_of) -> DataFrame:
 
 
 def long_query_histogram(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per server, distinct long queries of the last 24 hours by duration bucket (under 5, 5-10, 10-25, over 25
+    minutes)."""
     return Q.long_query_histogram(_recent_log(spark, base_dir, as_of), read_table(spark, base_dir, "servers"), as_of)
 
 
 def head_blocker_status(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Recent head blocker sessions graded by blocking time and blocked queries, after dropping maintenance
+    activity."""
     return Q.head_blocker_status(_recent_log(spark, base_dir, as_of), as_of)
 
 
 def approx_query_duration_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Per server, the exact count and approximate median, 95th and 99th percentile of long-query durations."""
     return Q.duration_quantiles(read_table(spark, base_dir, "query_log"), accuracy)
 
 

@@ -22,6 +22,7 @@ def row_archival(spark: SparkSession, base_dir: str, as_of=ARCHIVE_AS_OF, months
 
 def archive_audit(spark: SparkSession, base_dir: str, as_of=ARCHIVE_AS_OF, months: int = 3,
                   run_id: str = DEFAULT_RUN_ID) -> DataFrame:
+    """Audit rows of the log line archival run: moved rows per day, or one zero row when nothing moved."""
     return R.archive_audit(row_archival(spark, base_dir, as_of, months), "logged_at", run_id)
 
 
@@ -34,6 +35,7 @@ def archive_run_summary(spark: SparkSession, base_dir: str, as_of=ARCHIVE_AS_OF,
 
 def expire_snapshot_history(spark: SparkSession, base_dir: str, as_of=EXPIRY_AS_OF, days: int = 3,
                             server: str | None = None) -> DataFrame:
+    """The snapshot history rows kept after expiring rows older than the retention period."""
     kept = R.expire_history(read_table(spark, base_dir, "session_snapshots"), as_of, days, server)
     return kept.select("row_id", "server", "captured_at")
 
@@ -46,6 +48,7 @@ def rewrite_snapshot_history(spark: SparkSession, history: DataFrame, out_path:
 
 
 def temporal_columns(spark: SparkSession, base_dir: str, rollup: bool = False) -> DataFrame:
+    """The date and time columns of the telemetry tables, the candidates for an archival timestamp."""
     tables = {name: spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet") for name in TELEMETRY_TABLES}
     return R.temporal_columns(R.catalog_of(spark, tables), rollup=rollup)
 

@@ -18,58 +18,74 @@ def _snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def blocking_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-hop blocking edges of every capture with the blocker's context and the waiter's wait, CPU and IO."""
     return S.blocking_pairs(S.distinct_sessions(_snapshots(spark, base_dir)))
 
 
 def blocking_chain_roots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every blocked session, the head of its blocking chain, the depth, and whether the chain ends, loops
+    or leaves the capture."""
     return S.blocking_chain_roots(S.distinct_sessions(_snapshots(spark, base_dir)))
 
 
 def blocking_tree_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per capture and head blocker: sessions blocked directly or through chains, the deepest chain and their
+    total wait."""
     sessions = S.distinct_sessions(_snapshots(spark, base_dir))
     return S.blocking_tree_impact(S.blocking_chain_roots(sessions), sessions)
 
 
 def resolve_blockers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One reconciled blocking session id per captured session."""
     sessions = S.distinct_sessions(_snapshots(spark, base_dir))
     return S.resolve_blockers(sessions, S.blocking_pairs(sessions))
 
 
 def active_statement_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The running statement of each captured request, cut from its batch by UTF-16 offsets."""
     return S.active_statements(_snapshots(spark, base_dir))
 
 
 def session_current_waits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each captured session's current waits as 'TYPE (max ms)' entries, or its last wait."""
     return S.current_waits(_snapshots(spark, base_dir))
 
 
 def top_session_waits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each captured session's top five wait types above 5 ms with their maximum."""
     return S.top_session_waits(_snapshots(spark, base_dir))
 
 
 def tempdb_allocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Net tempdb allocation in MB of each captured request."""
     return S.tempdb_allocations(_snapshots(spark, base_dir))
 
 
 def transaction_isolation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Open transactions and the isolation level label of each captured session."""
     return S.transaction_state(_snapshots(spark, base_dir))
 
 
 def memory_grant_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requested, granted, used and ideal memory of each request with a grant request, and whether it was
+    granted in full."""
     return S.memory_grants(_snapshots(spark, base_dir))
 
 
 def job_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Program names of agent job-step sessions with the job's name in place of its hex id."""
     return S.attribute_to_jobs(_snapshots(spark, base_dir), read_table(spark, base_dir, "agent_jobs"))
 
 
 def plan_parameters(spark: SparkSession, base_dir: str, live: bool = False) -> DataFrame:
+    """The distinct compiled (and for live plans, runtime) parameters of each captured plan."""
     return S.plan_parameters(_snapshots(spark, base_dir), live=live)
 
 
 def filtered_sessions(spark: SparkSession, base_dir: str, elapsed_s=60, logical_reads=1_000_000,
                       sort: str = "elapsed_ms", descending: bool = True, **minimums) -> DataFrame:
-    """Captured sessions meeting any set minimum, ordered by ``sort`` (elapsed time, longest first, by default)."""
+    """Captured sessions meeting any set minimum, ordered by ``sort`` (elapsed time, longest first, by
+    default)."""
     out = S.filter_sessions(_snapshots(spark, base_dir), elapsed_s=elapsed_s, logical_reads=logical_reads, **minimums)
     if sort != "elapsed_ms":
         keyed = _snapshots(spark, base_dir).select("row_id", F.col(sort).alias("_sort"))
@@ -82,6 +98,7 @@ def filtered_sessions(spark: SparkSession, base_dir: str, elapsed_s=60, logical_
 
 
 def snapshot_final_observations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The last observation of each running statement in the snapshot history, with counters in MB."""
     return S.final_observations(_snapshots(spark, base_dir))
 
 

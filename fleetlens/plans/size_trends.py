@@ -10,22 +10,28 @@ from fleetlens.sources.tables import read_table
 
 
 def size_report_dates(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, n: int = 5) -> DataFrame:
+    """Per server, the latest five dates with database sizes: the columns of the size trend."""
     return T.report_dates(read_table(spark, base_dir, "size_history", until=as_of), as_of, n)
 
 
 def database_size_trend(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, n: int = 5, k: int = 10) -> DataFrame:
+    """Per server, the ten largest databases on the latest report date with size and label on each report date."""
     return T.database_size_trend(read_table(spark, base_dir, "size_history", until=as_of), as_of, n, k)
 
 
 def table_size_trend(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, n: int = 5, k: int = 10) -> DataFrame:
+    """Per server, the ten largest tables on the latest report date with size and label on each report date."""
     return T.table_size_trend(read_table(spark, base_dir, "size_history", until=as_of), as_of, n, k)
 
 
 def table_size_inventory(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, n: int = 5) -> DataFrame:
+    """Every table on the latest report date with its latest row count and size on each report date."""
     return T.table_size_inventory(read_table(spark, base_dir, "size_history", until=as_of), as_of, n)
 
 
 def database_growth_forecast(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, horizon_days: int = 30) -> DataFrame:
+    """Per database, a least-squares line through its daily sizes: daily growth and the size forecast 30 days
+    ahead."""
     return T.growth_forecast(read_table(spark, base_dir, "size_history", until=as_of), as_of, horizon_days)
 
 
