@@ -5,8 +5,9 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import as_timestamp
+from fleetlens.functions.columns import as_timestamp, ts_lit
 from fleetlens.operators import waits as W
 from fleetlens.plans import DEFAULT_AS_OF
 from fleetlens.sources.sinks import append_by_day
@@ -18,10 +19,32 @@ def wait_counter_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
     return W.wait_counter_deltas(read_table(spark, base_dir, "wait_stats"))
 
 
+def windowed_deltas(spark: SparkSession, base_dir: str, since, until=None) -> DataFrame:
+    """Interval values of the captures in ``[since, until]``.
+
+    Each series' previous capture normally lies within a day before ``since``, so seeds come from that day
+    only (one day of partitions on the day layout); series still without a seed look further back, limited
+    to those series, so the answer is exact without aggregating the whole history.
+    """
+    start = as_timestamp(since)
+    window = W.series_rows(read_table(spark, base_dir, "wait_stats", since=start, until=until))
+    near = W.series_rows(read_table(spark, base_dir, "wait_stats", since=start - timedelta(days=1), until=start))
+    seeds = W.last_captures(near.where(F.col("captured_at") < ts_lit(start)))
+    unseeded = window.select("server", "wait_type").distinct().join(seeds, ["server", "wait_type"], "left_anti")
+    if not unseeded.isEmpty():
+        older = W.series_rows(read_table(spark, base_dir, "wait_stats", until=start - timedelta(days=1)))
+        older = older.where(F.col("captured_at") < ts_lit(start - timedelta(days=1)))
+        seeds = seeds.unionByName(W.last_captures(older.join(unseeded, ["server", "wait_type"], "left_semi")))
+    return W.deltas_from(window, seeds)
+
+
 def wait_stat_collection(spark: SparkSession, base_dir: str, ignore=W.IDLE_WAIT_TYPES, cutoff: float = 99.9,
-                         since=None) -> DataFrame:
-    """The kept waits of every capture (at or after ``since`` when given)."""
-    deltas = W.wait_counter_deltas(read_table(spark, base_dir, "wait_stats"), since=since)
+                         since=None, until=None) -> DataFrame:
+    """The kept waits of every capture (those in ``[since, until]`` when given)."""
+    if since is None:
+        deltas = W.wait_counter_deltas(read_table(spark, base_dir, "wait_stats", until=until))
+    else:
+        deltas = windowed_deltas(spark, base_dir, since, until)
     return W.top_waits(deltas, ignore=ignore, cutoff=cutoff)
 
 
@@ -35,7 +58,7 @@ def hourly_wait_profile(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
                         lookback: timedelta | None = timedelta(hours=24)) -> DataFrame:
     """Hourly wait-class shares of the lookback before ``as_of``; only that window's captures are ranked."""
     since = None if lookback is None else as_timestamp(as_of) - lookback
-    history = wait_stat_collection(spark, base_dir, since=since)
+    history = wait_stat_collection(spark, base_dir, since=since, until=as_of)
     return W.hourly_wait_profile(history, as_of=as_of, lookback=lookback)
 
 
