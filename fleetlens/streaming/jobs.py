@@ -264,6 +264,12 @@ def stream_metric_summary(spark: SparkSession, source_dir: str, root: str, files
 # ---------------------------------------------------------------- alerts
 
 
+def _days_of(batch: DataFrame, day_col: str) -> list:
+    """The distinct days a micro-batch touches: a handful, bounded by the batch's time span, collected so
+    that reading the day-partitioned store prunes to them statically."""
+    return [r[0] for r in batch.select(day_col).where(F.col(day_col).isNotNull()).distinct().collect()]
+
+
 ALERT_SCHEMA = "server string, alert_at timestamp, kind string, subject string, free_pct decimal(5,2)"
 
 
@@ -277,8 +283,8 @@ def stream_alerts(spark: SparkSession, source_dir: str, root: str, files_per_tri
     def volumes(batch: DataFrame, epoch: int) -> None:
         dated = batch.withColumn("capture_day", F.to_date("captured_at"))
         write_epoch(dated, vol_folders.raw, epoch, ("capture_day",))
-        days = dated.select("capture_day").distinct()
-        raw = read_store(spark, vol_folders.raw).join(days, "capture_day", "left_semi").drop("epoch", "capture_day")
+        days = _days_of(dated, "capture_day")
+        raw = read_store(spark, vol_folders.raw).where(F.col("capture_day").isin(days)).drop("epoch", "capture_day")
         raw = raw.join(batch.select(*CAPTURE).distinct(), list(CAPTURE), "left_semi")
         low = C.low_space_volumes(C.volume_space(raw), free_below).select(
             "server", F.col("captured_at").alias("alert_at"), F.lit("LOW SPACE").alias("kind"),
@@ -291,8 +297,8 @@ def stream_alerts(spark: SparkSession, source_dir: str, root: str, files_per_tri
         probe_day = F.to_date(F.try_to_timestamp(F.substring("text", 1, 19), F.lit("yyyy-MM-dd HH:mm:ss")))
         dated = batch.withColumn("probe_day", probe_day)
         write_epoch(dated, probe_folders.raw, epoch, ("probe_day",))
-        days = dated.select("probe_day").where(F.col("probe_day").isNotNull()).distinct()
-        stored = read_store(spark, probe_folders.raw).join(days, "probe_day", "left_semi").drop("epoch", "probe_day")
+        days = _days_of(dated, "probe_day")
+        stored = read_store(spark, probe_folders.raw).where(F.col("probe_day").isin(days)).drop("epoch", "probe_day")
         graded = M.probe_status(stored)
         touched = M.probe_status(batch).select("server", "probed_at").distinct()
         graded = graded.join(touched, ["server", "probed_at"], "left_semi")
