@@ -34,3 +34,21 @@ def test_recent_jobs_prune_day_partitions(spark, by_day):
     plan = metrics.cpu_summary(spark, by_day)._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.split("\n") if "FileScan parquet" in line and "perf_counters" in line]
     assert scans and all("PartitionFilters: [isnotnull(day" in line for line in scans)
+
+
+def test_windowed_deltas_look_back_past_the_prior_day(spark):
+    from tests.helpers import make, ts
+
+    # Made-up captures: series A last seen three days before the window, series B new in the window.
+    rows = [
+        {"server": "s", "captured_at": ts(at), "wait_type": t, "wait_ms": v, "signal_ms": 0, "task_count": n,
+         "ingested_at": ts(at)}
+        for at, t, v, n in [("2026-12-27 10:00:00", "A", 100, 1), ("2026-12-30 10:00:00", "A", 130, 2),
+                            ("2026-12-30 11:00:00", "B", 50, 1), ("2026-12-29 23:00:00", "C", 10, 1),
+                            ("2026-12-30 09:00:00", "C", 25, 3)]
+    ]
+    base = tempfile.mkdtemp(prefix="windowed-")
+    make(spark, "wait_stats", rows).write.parquet(f"{base}/wait_stats.parquet")
+    got = {(r.wait_type, r.wait_ms, r.task_count, r.restarted)
+           for r in waits.windowed_deltas(spark, base, "2026-12-30 00:00:00").collect()}
+    assert got == {("A", 30, 1, False), ("B", 50, 1, True), ("C", 15, 2, False)}
