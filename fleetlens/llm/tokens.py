@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 from tokenizers import Tokenizer
 
 #: Words that a worker remembers. The memory is emptied when full, so it stays bounded on any corpus.
-REMEMBERED = 700_000
+REMEMBERED = 1_500_000
+#: A full stop or comma between a letter and a space is a token of its own; apart from it, the word is one that
+#: is often known already.
+WORD_END = re.compile(r"(?<=[^\W_])([.,]) ")
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
@@ -16,6 +20,13 @@ def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _words(text: str) -> list[str]:
+    text = WORD_END.sub(r" \1 ", text)
+    if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # white space to Python, but not to the tokenizer
+        return [w for w in re.split(r"[ \t\n\r]+", text) if w]
+    return text.split()
+
+
 class WordEncoder:
     """Encodes texts as the tokenizer does, but each distinct word once.
 
@@ -52,7 +63,7 @@ class WordEncoder:
         for some in _portions(texts):
             if len(self._known) > REMEMBERED:
                 self._known.clear()
-            split = [(t or "").split() for t in some]
+            split = [_words(t or "") for t in some]
             if new := sorted(set().union(*split).difference(self._known)):
                 self._learn(new)
             known = self._known.__getitem__
