@@ -157,14 +157,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int = 3000) -
 def learn_lexicon(sample: DataFrame, max_terms: int = 2000) -> dict[str, float]:
     """Words and stems found nearly only in toxic texts, each with a weight between 0 and 1.
 
-    A term must follow several different words, so the rare words of one much copied text don't count.
+    A term must stand between several different words, so the rare words of one much copied text don't count.
     """
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}\p{N}]+)"), F.lit(1))
     stems = lambda w: F.transform(F.sequence(F.lit(SHORTEST_STEM), F.lit(LONGEST_STEM)),
                                   lambda n: F.when(F.length(w) > n, F.concat(F.substr(w, F.lit(1), n), F.lit("*"))))
     rows = sample.select("toxic", words.alias("words")).select("toxic", "words", F.posexplode("words").alias("i", "word"))
-    rows = rows.select("toxic", F.xxhash64(F.get("words", F.col("i") - 1)).alias("before"), "word").distinct()
-    terms = rows.select("toxic", "before", "word", F.explode(F.concat(F.array("word"), stems(F.col("word")))).alias("term"))
+    beside = F.xxhash64(F.get("words", F.col("i") - 1), F.get("words", F.col("i") + 1))
+    rows = rows.select("toxic", beside.alias("beside"), "word").distinct()
+    terms = rows.select("toxic", "word", F.explode(F.concat(F.array("word"), stems(F.col("word")))).alias("term"))
     terms = terms.where(F.length("term") >= 4)
     counts = terms.groupBy("term").agg(
         F.sum("toxic").alias("bad"), F.count_if(F.col("toxic") == 0).alias("good"),
@@ -179,8 +180,9 @@ def learn_lexicon(sample: DataFrame, max_terms: int = 2000) -> dict[str, float]:
         if term.endswith("*"):
             shorter = found.get(word[:-1] + "*")
             longer = [x for t, x in found.items() if len(t) == len(term) + 1 and t.startswith(word) and t.endswith("*")]
-            # One form only is a word. A stem is the longest start that still has nearly all of the forms.
-            if r.forms < 4 or any(x.bad >= 0.9 * r.bad for x in longer) or shorter and r.bad < 0.9 * shorter.bad:
+            whole = max((x.bad for t, x in found.items() if t.startswith(word) and not t.endswith("*")), default=0)
+            # Mostly one form is a word. A stem is the longest start that still has nearly all of the forms.
+            if r.forms < 4 or whole >= 0.8 * r.bad or any(x.bad >= 0.9 * r.bad for x in longer) or shorter and r.bad < 0.9 * shorter.bad:
                 continue
         out[term] = r.bad / (r.bad + r.good + 1)
     covered = lambda t: not t.endswith("*") and any(t[:n] + "*" in out for n in range(SHORTEST_STEM, LONGEST_STEM + 1))
