@@ -213,6 +213,8 @@ SURROUNDINGS = (
     ("form", "form search newsletter subscribe subscription signup login contact"),
     ("div", "share sharing social follow tags meta byline author-box author-bio"),
 )
+#: New layouts to train on, at least.
+LAYOUTS = 1200
 ARTICLES = (("article", ""), ("main", "content main"), ("div", "article-body post-content entry-content story text body"),
             ("div", "content article"), ("section", "post entry story"), ("div", ""))
 
@@ -277,7 +279,7 @@ def learn(pages: DataFrame, html_column: str = "html", sample: int = 400, seed:
         if any(labels):
             known.append((found, labels))
         if texts := [b.text for b in found]:
-            known += [_laid_out(texts, rng) for _ in range(3)]
+            known += [_laid_out(texts, rng) for _ in range(max(3, LAYOUTS // len(rows)))]
     return train(known, seed=seed)
 
 
