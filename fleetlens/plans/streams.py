@@ -41,5 +41,5 @@ def stream_alerts(spark: SparkSession, base_dir: str, files_per_trigger: int | N
 def stream_log_digests(spark: SparkSession, base_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Hourly error log, OS event and job step digests of closed hours; the digests after the stream ends."""
     return S.stream_log_digests(spark, base_dir, run_dir(spark, "stream-log-digests"),
-                                read_table(spark, base_dir, "servers"), read_table(spark, base_dir, "job_history"),
-                                read_table(spark, base_dir, "agent_jobs"), files_per_trigger)
+                                read_table(spark, base_dir, "servers"), read_table(spark, base_dir, "agent_jobs"),
+                                files_per_trigger)

@@ -145,20 +145,19 @@ def _closing(hour: F.Column, watermark, previous) -> F.Column:
     return cond
 
 
-def _emit_closed_hours(spark: SparkSession, folders: StreamFolders, watermark, previous, epoch: int) -> None:
-    """Append the profile of every hour that closed since the previous watermark (all remaining hours when
-    ``watermark`` is None). Such an hour starts after ``previous - 1 hour``, so only captures from there on
-    are read, and its data is complete."""
+def _profile_of_hours(spark: SparkSession, folders: StreamFolders, watermark, previous) -> DataFrame:
+    """The profile of every hour that closed since the previous watermark (all later hours when ``watermark``
+    is None). Such an hour starts after ``previous - 1 hour``, so only captures from there on are read."""
     since = None if previous is None else previous - timedelta(hours=1)
     profile = W.hourly_wait_profile(wait_history(spark, folders, since), as_of=None)
-    profile = profile.where(_closing(F.col("hour"), watermark, previous))
-    write_epoch(W.with_overall_grade(profile), folders.emitted, epoch)
+    return W.with_overall_grade(profile.where(_closing(F.col("hour"), watermark, previous)))
 
 
 def stream_wait_profile(spark: SparkSession, source_dir: str, root: str, files_per_trigger: int | None = None,
                         delay: timedelta = timedelta(hours=72)) -> DataFrame:
-    """Each server's hourly wait profile and overall grade, appended once per hour after the watermark
-    (newest capture minus ``delay``) passes the hour's end. When the input ends, the remaining hours close.
+    """Each server's hourly wait profile and overall grade. An hour is written once, when the newest capture is
+    ``delay`` past its end, and is final from then on. Hours still open are computed from the stored captures when
+    the result is read; they are never written, so input that arrives after a restart still counts.
     Each batch reads the history only from the previous watermark's hour on."""
     folders = StreamFolders(root)
     collect = _wait_collection_batch(spark, folders, W.IDLE_WAIT_TYPES, 99.9)
@@ -167,13 +166,15 @@ def stream_wait_profile(spark: SparkSession, source_dir: str, root: str, files_p
         collect(batch, epoch)
         before, newest = advance_newest(spark, folders.progress, epoch, batch.agg(F.max("captured_at")).first()[0])
         if newest is not None:
-            _emit_closed_hours(spark, folders, newest - delay, None if before is None else before - delay, epoch)
+            closed = _profile_of_hours(spark, folders, newest - delay, None if before is None else before - delay)
+            write_epoch(closed, folders.emitted, epoch)
 
     stream = stream_table(spark, source_dir, "wait_stats", files_per_trigger)
     run_until_done(stream, folders.checkpoint, process)
     last, _ = advance_newest(spark, folders.progress, 1 << 40, None)
-    _emit_closed_hours(spark, folders, None, None if last is None else last - delay, 1 << 40)
-    return read_store(spark, folders.emitted).drop("epoch")
+    still_open = _profile_of_hours(spark, folders, None, None if last is None else last - delay)
+    done = read_store(spark, folders.emitted)
+    return still_open if done is None else done.drop("epoch").unionByName(still_open)
 
 
 # ---------------------------------------------------------------- page-life sampler
@@ -323,66 +324,80 @@ def stream_alerts(spark: SparkSession, source_dir: str, root: str, files_per_tri
 
 
 def stream_log_digests(spark: SparkSession, source_dir: str, root: str, servers: DataFrame,
-                       job_history: DataFrame | None = None, jobs: DataFrame | None = None,
-                       files_per_trigger: int | None = None, delay: timedelta = timedelta(hours=72)) -> DataFrame:
-    """Per server and closed hour: the error log lines as an XML digest, the SQL-related OS events and
-    (when the job tables are given, joined as static tables) the job step runs as text digests. An hour closes once the newest log line is ``delay`` past its end (72 hours by default, above the lateness of collector lines);
-    the remaining hours close when the input ends. Each batch reads the stored lines only from the
-    previous watermark's hour on."""
-    folders = StreamFolders(root)
+                       jobs: DataFrame | None = None, files_per_trigger: int | None = None,
+                       delay: timedelta = timedelta(hours=72)) -> DataFrame:
+    """Per server and hour: the error log lines as an XML digest, the SQL-related OS events and, when the job
+    definitions ``jobs`` are given, the job steps of the arriving ``job_history`` rows as text digests.
+
+    An hour has a row when it has a line, an event or a step. It is written once, when the newest log line is
+    ``delay`` past its end (72 hours by default, above the lateness of the collectors). Hours still open are
+    computed from the stored rows when the result is read. Each batch reads only the days that can hold rows of
+    the hours it closes, and the few lines without a collection time."""
+    folders, job_folders = StreamFolders(root), StreamFolders(f"{root}/job_history")
     server_names = servers.select("server")
 
-    def digests_for(lines: DataFrame, hours: DataFrame) -> DataFrame:
+    def digests(watermark, previous) -> DataFrame | None:
+        since = None if previous is None else previous - timedelta(hours=1)
+
+        def recent(path: str, day: str) -> DataFrame | None:
+            rows = read_store(spark, path)
+            if rows is not None and since is not None:
+                rows = rows.where(F.col(day).isNull() | (F.col(day) >= F.to_date(F.lit(since))))
+            return None if rows is None else rows.drop("epoch", day)
+
+        def closing(rows: DataFrame, ts: str) -> DataFrame:
+            rows = rows.withColumn("hour", F.date_trunc("hour", ts)).where(_closing(F.col("hour"), watermark, previous))
+            return rows.join(server_names, "server", "left_semi").withColumn(
+                "of", F.col("server")).withColumn("server", F.concat_ws("|", "server", F.date_format("hour", "yyyy-MM-dd HH:mm")))
+
+        lines = recent(folders.raw, "log_day")
+        if lines is None:
+            return None
         lines = lines.dropDuplicates(["entry_id"])
-        errors = lines.where((F.col("source") == "errorlog") & F.col("logged_at").isNotNull())
-        errors = errors.withColumn("hour", F.date_trunc("hour", "logged_at")).join(hours, ["server", "hour"], "left_semi")
+        errors = closing(lines.where((F.col("source") == "errorlog") & F.col("logged_at").isNotNull()), "logged_at")
         events = L.parse_event_lines(lines.where(F.col("source") == "eventlog"))
-        events = events.where(F.col("fields_ok") & F.col("event_time").isNotNull() & F.col("provider").ilike("%SQL%"))
-        events = events.withColumn("hour", F.date_trunc("hour", "event_time")).join(hours, ["server", "hour"], "left_semi")
-        key = F.concat_ws("|", "server", F.date_format("hour", "yyyy-MM-dd HH:mm"))
-        grid = hours.withColumn("server", key)
-        xml = L.xml_digest(errors.withColumn("server", key), grid).withColumnRenamed("digest", "error_log_xml")
-        ev = L.text_digest(
-            events.withColumn("server", key), grid,
-            F.concat_ws(" | ", F.date_format("event_time", "yyyy-MM-dd HH:mm:ss"), "provider", "message"),
-            [F.col("event_time"), F.col("entry_id")], "No SQL events in this hour.",
-        ).withColumnRenamed("digest", "os_events_text")
-        out = hours.withColumn("_k", key).join(xml.withColumnRenamed("server", "_k"), "_k").join(
-            ev.withColumnRenamed("server", "_k"), "_k")
-        if job_history is not None and jobs is not None:
-            steps = J.job_step_log(job_history, jobs, "9999-12-31 00:00:00", timedelta(days=3650000))
-            steps = steps.withColumn("hour", F.date_trunc("hour", "run_at")).join(hours, ["server", "hour"], "left_semi")
-            st = L.text_digest(
-                steps.withColumn("server", F.concat_ws("|", "server", F.date_format("hour", "yyyy-MM-dd HH:mm"))), grid,
+        events = closing(events.where(
+            F.col("fields_ok") & F.col("event_time").isNotNull() & F.col("provider").ilike("%SQL%")), "event_time")
+        found = [errors, events]
+        history = recent(job_folders.raw, "run_day") if jobs is not None else None
+        if history is not None:
+            steps = J.job_step_log(history, jobs, "9999-12-31 00:00:00", timedelta(days=3650000))
+            steps = closing(steps, "run_at")
+            found.append(steps)
+        hours = found[0].select("server", "of", "hour")
+        for rows in found[1:]:
+            hours = hours.unionByName(rows.select("server", "of", "hour"))
+        hours = hours.distinct()
+        out = hours.join(L.xml_digest(errors, hours).withColumnRenamed("digest", "error_log_xml"), "server").join(
+            L.text_digest(
+                events, hours, F.concat_ws(" | ", F.date_format("event_time", "yyyy-MM-dd HH:mm:ss"), "provider", "message"),
+                [F.col("event_time"), F.col("entry_id")], "No SQL events in this hour.",
+            ).withColumnRenamed("digest", "os_events_text"), "server")
+        if history is not None:
+            out = out.join(L.text_digest(
+                steps, hours,
                 F.concat_ws(" | ", F.date_format("run_at", "yyyy-MM-dd HH:mm:ss"), "job_name",
                             F.coalesce(F.col("step_name"), F.lit("")), F.coalesce(F.col("status"), F.lit("")), "message"),
                 [-F.unix_micros("run_at"), -F.col("instance_id")], "No job steps ran in this hour.",
-            ).withColumnRenamed("digest", "job_steps_text")
-            out = out.join(st.withColumnRenamed("server", "_k"), "_k")
-        return out.drop("_k")
+            ).withColumnRenamed("digest", "job_steps_text"), "server")
+        return out.drop("server").withColumnRenamed("of", "server")
 
-    def close(watermark, previous, epoch: int) -> None:
-        raw = read_store(spark, folders.raw)
-        if raw is None:
-            return
-        since = None if previous is None else previous - timedelta(hours=1)
-        if since is not None:
-            raw = raw.where((F.col("log_day") >= F.to_date(F.lit(since))) & (F.col("logged_at") >= F.lit(since)))
-        raw = raw.drop("epoch", "log_day")
-        hours = raw.where(F.col("logged_at").isNotNull()).select("server", F.date_trunc("hour", "logged_at").alias("hour")).distinct()
-        hours = hours.join(server_names, "server", "left_semi")
-        hours = hours.where(_closing(F.col("hour"), watermark, previous))
-        write_epoch(digests_for(raw, hours), folders.emitted, epoch)
+    def store_runs(batch: DataFrame, epoch: int) -> None:
+        day = F.to_date(F.col("run_date").cast("string"), "yyyyMMdd")
+        # A run of any length starts on its date; packed times may reach into the next day.
+        write_epoch(batch.withColumn("run_day", day), job_folders.raw, epoch, ("run_day",))
 
     def process(batch: DataFrame, epoch: int) -> None:
         write_epoch(batch.withColumn("log_day", F.to_date("logged_at")), folders.raw, epoch, ("log_day",))
         before, newest = advance_newest(spark, folders.progress, epoch, batch.agg(F.max("logged_at")).first()[0])
         if newest is not None:
-            close(newest - delay, None if before is None else before - delay, epoch)
+            write_epoch(digests(newest - delay, None if before is None else before - delay), folders.emitted, epoch)
 
+    if jobs is not None:
+        run_until_done(stream_table(spark, source_dir, "job_history", files_per_trigger), job_folders.checkpoint, store_runs)
     run_until_done(stream_table(spark, source_dir, "log_lines", files_per_trigger), folders.checkpoint, process)
     last, _ = advance_newest(spark, folders.progress, 1 << 40, None)
-    close(None, None if last is None else last - delay, 1 << 40)
-    done = read_store(spark, folders.emitted)
-    return done.drop("epoch") if done is not None else spark.createDataFrame(
-        [], "server string, hour timestamp, error_log_xml string, os_events_text string")
+    still_open, done = digests(None, None if last is None else last - delay), read_store(spark, folders.emitted)
+    if still_open is None:
+        return spark.createDataFrame([], "server string, hour timestamp, error_log_xml string, os_events_text string")
+    return still_open if done is None else done.drop("epoch").unionByName(still_open, allowMissingColumns=True)

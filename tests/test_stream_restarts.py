@@ -2,13 +2,17 @@
 batch answer: no row lost, none repeated."""
 
 import math
+import os
+import shutil
 import tempfile
 import time
 from collections import Counter
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from fleetlens.operators.jobs import job_step_log
 from fleetlens.operators import capacity as C
 from fleetlens.operators import metrics as M
 from fleetlens.plans import metrics, waits
@@ -81,9 +85,32 @@ def test_alerts_restart(spark, sf001):
 
 
 def test_log_digests_one_batch_equals_many(spark, sf001):
-    servers = read_table(spark, sf001, "servers")
-    one = S.stream_log_digests(spark, sf001, tempfile.mkdtemp(prefix="digests-one-"), servers)
-    many = S.stream_log_digests(spark, _split(sf001, ["log_lines"], 4), tempfile.mkdtemp(prefix="digests-many-"),
-                                servers, files_per_trigger=1)
-    cols = ["server", "hour", "error_log_xml", "os_events_text"]
-    assert Counter(rows_of_spark(one, cols)) == Counter(rows_of_spark(many, cols))
+    servers, jobs = read_table(spark, sf001, "servers"), read_table(spark, sf001, "agent_jobs")
+    one = S.stream_log_digests(spark, sf001, tempfile.mkdtemp(prefix="digests-one-"), servers, jobs)
+    many = S.stream_log_digests(spark, _split(sf001, ["log_lines", "job_history"], 4), tempfile.mkdtemp(prefix="digests-many-"),
+                                servers, jobs, files_per_trigger=1)
+    cols = ["server", "hour", "error_log_xml", "os_events_text", "job_steps_text"]
+    rows = rows_of_spark(one, cols)
+    assert Counter(rows) == Counter(rows_of_spark(many, cols))
+    # Every job step is in the digest of its hour, also where the log has no line.
+    steps = job_step_log(read_table(spark, sf001, "job_history"), jobs, "9999-12-31 00:00:00", timedelta(days=3650000))
+    steps = steps.join(servers.select("server"), "server", "left_semi")
+    at = one.select(F.concat_ws("|", "server", F.date_format("hour", "yyyy-MM-dd HH")).alias("k"), "job_steps_text")
+    text = {r.k: r.job_steps_text for r in at.collect()}
+    for r in steps.select("server", "job_name", F.date_format("run_at", "yyyy-MM-dd HH:mm:ss").alias("t")).collect():
+        assert f"{r.t} | {r.job_name} | " in text[f"{r.server}|{r.t[:13]}"]
+
+
+def test_closed_hours_stay_when_input_follows_a_complete_run(spark, sf001):
+    source, part = _split(sf001, ["wait_stats"], 3), tempfile.mkdtemp(prefix="grows-")
+    files = sorted(os.listdir(source))
+    root, cols = tempfile.mkdtemp(prefix="grows-out-"), None
+    for f in files:
+        shutil.copy(f"{source}/{f}", f"{part}/{f}")
+        written = S.StreamFolders(root).emitted
+        before = Counter(rows_of_spark(spark.read.parquet(written).drop("epoch"), cols)) if cols else Counter()
+        out = S.stream_wait_profile(spark, part, root, files_per_trigger=1)
+        cols = out.columns
+        assert not before - Counter(rows_of_spark(spark.read.parquet(written), cols))
+    expected = waits.W.with_overall_grade(waits.hourly_wait_profile(spark, sf001, lookback=None))
+    assert Counter(rows_of_spark(out, expected.columns)) == Counter(rows_of_spark(expected))
