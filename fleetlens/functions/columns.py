@@ -25,19 +25,14 @@ def col(c: ColumnOrName) -> Column:
 
 
 def as_timestamp(value: str | datetime) -> datetime:
-    """Parse a time parameter into an aware UTC datetime (naive input is read as UTC)."""
-    if isinstance(value, datetime):
-        return value if value.tzinfo else value.replace(tzinfo=timezone.utc)
-    parsed = datetime.fromisoformat(str(value))
-    return parsed if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc)
+    """A time parameter as a datetime in UTC: other zones are converted, a time without a zone is read as UTC."""
+    parsed = value if isinstance(value, datetime) else datetime.fromisoformat(str(value))
+    return parsed.astimezone(timezone.utc) if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc)
 
 
 def ts_lit(value: str | datetime) -> Column:
-    """A timestamp literal: text is read as UTC; a datetime keeps its own zone (naive means local, as
-    datetimes collected from Spark are)."""
-    if isinstance(value, datetime):
-        return F.lit(value).cast("timestamp")
-    return F.lit(as_timestamp(value).astimezone(timezone.utc)).cast("timestamp")
+    """A timestamp literal of a time parameter, read as :func:`as_timestamp` does."""
+    return F.lit(as_timestamp(value)).cast("timestamp")
 
 
 def idiv(a: ColumnOrName, b: ColumnOrName | int) -> Column:
@@ -65,12 +60,16 @@ def round_ratio(num: ColumnOrName, den: ColumnOrName | int, scale: int, precisio
     """``num / den`` rounded half away from zero to ``scale`` places, as ``decimal(precision, scale)``.
 
     Exact for integral inputs: the quotient is formed with integer division, so no intermediate
-    rounding (a decimal quotient first rounds to six places) can move a value across a boundary.
-    ``den`` must be positive; a NULL input gives NULL.
+    rounding (a decimal quotient first rounds to six places) can move a value across a boundary. Only values
+    too large for 64-bit steps take the slower way over decimals.
+    ``den`` must be positive and the result below 10 ** (18 - scale); a NULL input gives NULL.
     """
-    n = col(num).cast("long") * F.lit(10**scale)
+    n = col(num).cast("long")
     d = (F.lit(den) if isinstance(den, int) else col(den)).cast("long")
-    q = idiv(F.abs(n) * 2 + d, d * 2)
+    factor, small = 2 * 10**scale, 2**61 // 10**scale
+    wide = lambda c: c.cast("decimal(19,0)")
+    q = F.when((F.abs(n) < small) & (d < 2**60), idiv(F.abs(n) * factor + d, d * 2)).otherwise(
+        idiv(F.abs(wide(n)) * factor + wide(d), wide(d) * 2))
     signed = F.when(n < 0, -q).otherwise(q)
     return (signed.cast("decimal(38,0)") / F.lit(10**scale)).cast(f"decimal({precision},{scale})")
 
@@ -103,11 +102,14 @@ def packed_datetime(date_int: ColumnOrName, time_int: ColumnOrName) -> Column:
 
 
 def parse_hms(c: ColumnOrName) -> Column:
-    """Seconds of an ``H+:MM:SS`` duration (minutes and seconds below 60); NULL for anything else."""
+    """Seconds of an ``H+:MM:SS`` duration (minutes and seconds below 60); NULL for anything else.
+
+    Any number of hour digits is read; more hours than 10 ** 15 count as that many, which fits the seconds."""
     c = col(c)
-    pattern = r"^([0-9]{1,15}):([0-5][0-9]):([0-5][0-9])$"
+    pattern = r"^0*([0-9]+):([0-5][0-9]):([0-5][0-9])$"
+    digits = F.regexp_extract(c, pattern, 1)
     secs = (
-        F.regexp_extract(c, pattern, 1).cast("long") * 3600
+        F.when(F.length(digits) <= 15, digits).otherwise(F.lit(str(10**15))).cast("long") * 3600
         + F.regexp_extract(c, pattern, 2).cast("long") * 60
         + F.regexp_extract(c, pattern, 3).cast("long")
     )

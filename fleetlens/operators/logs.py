@@ -50,12 +50,15 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
         F.col("text"), EVENT_CSV_SCHEMA, {"quote": '"', "escape": '"', "nullValue": _MISSING, "mode": "PERMISSIVE"}
     )
     parsed = lines.withColumn("_r", rec)
+    # Commas outside quotes part the fields; the parser itself does not tell an empty field from a missing one.
+    complete = F.regexp_count(F.regexp_replace("text", '"[^"]*"', ""), F.lit(",")) >= 2
+    field = lambda name: F.when(complete, F.coalesce(F.col(f"_r.{name}"), F.lit(""))).otherwise(F.col(f"_r.{name}"))
     return parsed.select(
         "*",
         F.try_to_timestamp(F.col("_r.event_time_text"), F.lit(EVENT_TIME_FORMAT)).alias("event_time"),
-        F.col("_r.provider").alias("provider"),
-        F.col("_r.message").alias("message"),
-        (F.col("_r.message").isNotNull() & F.col("_r.provider").isNotNull()).alias("fields_ok"),
+        field("provider").alias("provider"),
+        field("message").alias("message"),
+        F.coalesce(complete, F.lit(False)).alias("fields_ok"),
     ).drop("_r")
 
 

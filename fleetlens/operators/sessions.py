@@ -79,7 +79,7 @@ def blocking_pairs(sessions: DataFrame) -> DataFrame:
     )
 
 
-def blocking_chain_roots(sessions: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def blocking_chain_roots(sessions: DataFrame) -> DataFrame:
     """For every blocked session, the head of its blocking chain, the depth, and whether the chain ends at
     a session that is not blocked (HEAD), loops back (CYCLE) or leaves the capture (ABSENT).
 
@@ -111,7 +111,6 @@ def blocking_chain_roots(sessions: DataFrame, max_rounds: int | None = None) ->
         .when(~F.col("nblocked"), F.lit("HEAD"))
     )
     finished = []
-    rounds = 0
     while True:
         step = active.join(nodes, [*CAPTURE, "nxt"], "left").withColumn("status", status).checkpoint()
         finished.append(
@@ -123,9 +122,8 @@ def blocking_chain_roots(sessions: DataFrame, max_rounds: int | None = None) ->
                 "status",
             )
         )
-        rounds += 1
         pending = step.where(F.col("status").isNull())
-        if pending.isEmpty() or (max_rounds is not None and rounds >= max_rounds):
+        if pending.isEmpty():
             break
         active = pending.select(
             *CAPTURE,
@@ -317,8 +315,12 @@ def job_id_storage_hex(job_id: Column) -> Column:
 def attribute_to_jobs(snapshots: DataFrame, jobs: DataFrame) -> DataFrame:
     """Replace the hex job id in agent job-step program names with the quoted job name."""
     j = jobs.select("server", job_id_storage_hex(F.col("job_id")).alias("_hex"), F.col("name").alias("_job_name"))
-    s = snapshots.withColumn("_hex", F.upper(F.substr(F.col("program_name"), F.lit(32), F.lit(32))))
-    joined = s.join(j, ["server", "_hex"], "left")
+    s = snapshots.select("row_id", *CAPTURE, "session_id", "program_name").withColumn(
+        "_hex", F.upper(F.substr(F.col("program_name"), F.lit(32), F.lit(32))))
+    # Only agent programs carry an id. The others would all meet under one key.
+    agent = F.coalesce(F.col("_hex").rlike("^[0-9A-F]{32}$"), F.lit(False))
+    joined = s.where(agent).join(j, ["server", "_hex"], "left").unionByName(
+        s.where(~agent).withColumn("_job_name", F.lit(None).cast("string")))
     renamed = F.overlay(
         F.col("program_name"), F.concat(F.lit('"'), F.col("_job_name"), F.lit('"')), F.lit(30), F.lit(34)
     )
@@ -443,7 +445,8 @@ def elapsed_text(as_of: Column) -> Column:
 
     def fmt(total_ms: Column) -> Column:
         secs = idiv(F.abs(total_ms), 1000)
-        days = F.substring(F.concat(F.lit("00"), idiv(secs, 86400).cast("string")), -2, 2)
+        days = F.when(secs < 10 * 86400, F.lpad(idiv(secs, 86400).cast("string"), 2, "0")).otherwise(
+            idiv(secs, 86400).cast("string"))
         rest = secs % 86400
 
         def two(c):
@@ -464,7 +467,7 @@ def session_view(snapshots: DataFrame, jobs: DataFrame, sleeping: int = 0, live_
     """The full per-session snapshot: elapsed time, reconciled blocker, database, running statement,
     current and top waits, tempdb use, transaction state, memory grant, plan parameters and job names.
 
-    ``sleeping`` 0 keeps sessions with a database, 1 also those with open transactions, anything else all.
+    ``sleeping`` 0 keeps sessions with a running request or an edge to a blocker, 1 also those with open transactions, anything else all.
     The collector's own session and sessions without a host are left out. Waits, top waits and plan
     parameters are expressions over the same rows; only the blocker reconciliation, the edge's database
     and the job names need joins.
@@ -480,7 +483,8 @@ def session_view(snapshots: DataFrame, jobs: DataFrame, sleeping: int = 0, live_
         .join(edge_db, [*CAPTURE, "session_id"], "left")
         .join(programs, "row_id", "left")
     )
-    database = F.coalesce(F.col("database_name"), F.col("blocker_database"))
+    # A session without a request is in no database but the one that its blocker's edge names.
+    database = F.coalesce(F.when(F.col("request_id").isNotNull(), F.col("database_name")), F.col("blocker_database"))
     s = s.where(F.col("host_name").isNotNull() & (F.coalesce(F.col("program_name"), F.lit("")) != collector_program))
     if sleeping == 0:
         s = s.where(database.isNotNull())

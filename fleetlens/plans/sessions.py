@@ -6,8 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import ts_lit
-from fleetlens.operators import retention as R
+from fleetlens.functions.columns import as_timestamp, ts_lit
 from fleetlens.operators import sessions as S
 from fleetlens.sources.sinks import append_by_day, write_version
 from fleetlens.sources.tables import read_table
@@ -132,9 +131,16 @@ def log_session_history(spark: SparkSession, snapshot: DataFrame, history_path:
     stamped = snapshot if captured_at is None else snapshot.withColumn("check_date", ts_lit(captured_at))
     append_by_day(stamped, f"{history_path}/rows", ["server", "row_id", "check_date"], "check_date")
     if as_of is not None:
+        # Every expiry is recorded, so rows that an earlier one removed for another server stay away.
+        new = spark.createDataFrame([(server, as_timestamp(as_of).isoformat(), keep_days)], "server string, as_of string, keep_days int")
+        new.coalesce(1).write.mode("append").parquet(f"{history_path}/expiries")
         history = spark.read.option("mergeSchema", "true").parquet(f"{history_path}/rows")
-        kept = R.expire_history(history.withColumn("captured_at", F.col("check_date")), as_of, keep_days, server)
-        write_version(kept.drop("captured_at").withColumnRenamed("check_date", "check_date"), f"{history_path}/expired")
+        cutoff = F.max(F.date_sub(F.to_date(F.to_timestamp("as_of")), F.col("keep_days")).cast("timestamp"))
+        past = spark.read.parquet(f"{history_path}/expiries").groupBy("server").agg(cutoff.alias("_cutoff"))
+        everywhere = past.where("server is null").select(F.col("_cutoff").alias("_all")).agg(F.max("_all").alias("_all"))
+        kept = history.join(past.where("server is not null"), "server", "left").join(F.broadcast(everywhere))
+        old = F.coalesce(F.col("check_date") < F.greatest("_cutoff", "_all"), F.lit(False))
+        write_version(kept.where(~old).select(*history.columns), f"{history_path}/expired")
 
 
 _DISTINCT = """

@@ -44,12 +44,14 @@ def pin_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    On a cluster this must be set to a shared filesystem. Only when it is unset, as in local runs,
-    a fresh local folder is made and registered as the checkpoint folder.
+    On a cluster it must be set to a shared filesystem; an unset one is an error there. In local mode a
+    fresh local folder is made and registered as the checkpoint folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() if sc.getCheckpointDir() else spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="fleetlens-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir()

@@ -25,7 +25,8 @@ def append_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str
     if path_exists(spark, path):
         reader = spark.read.option("mergeSchema", "true") if merge_schema else spark.read
         present = reader.parquet(path).select(*keys)
-        new = new.join(present, keys, "left_anti")
+        same = [new[k].eqNullSafe(present[k]) for k in keys]  # a NULL key is a key like any other
+        new = new.join(present, same, "left_anti")
     writer = new.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
