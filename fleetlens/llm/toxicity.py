@@ -22,7 +22,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.frames import free_name, with_fields
@@ -149,8 +149,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int = 3000) -
     """At most ``per_class`` labelled texts of each class, chosen by a hash of their ids."""
     ids = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(
         F.max("toxic").alias("toxic"))
-    chosen = ids.withColumn("n", F.row_number().over(
-        Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id"))).where(F.col("n") <= per_class)
+    first = lambda label: ids.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
+    chosen = first(0).unionByName(first(1))
     return docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "toxic")), "doc_id")
 
 
