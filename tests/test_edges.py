@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions import columns as C
 from fleetlens.operators import logs, sessions
+from fleetlens.plans.backups import backup_task_status
 from fleetlens.plans.sessions import log_session_history
 from fleetlens.sources.sinks import append_by_day, current_version
 from fleetlens.sources.tables import read_table
@@ -65,3 +66,14 @@ def test_sleeping_modes_differ(spark, sf001):
     running, open_too, every = (
         {r.row_id for r in sessions.session_view(snapshots, jobs, sleeping=k).select("row_id").collect()} for k in (0, 1, 2))
     assert running < open_too < every
+
+
+def test_newest_status_of_each_backup_task(spark, sf001):
+    got = backup_task_status(spark, sf001).collect()
+    updates = spark.read.parquet(f"{sf001}/backup_tasks.parquet").collect()
+    newest = {}
+    for r in updates:
+        k = (r.server, r.task_id)
+        newest[k] = max(newest.get(k, r.last_updated), r.last_updated)
+    assert {(r.server, r.task_id): r.last_updated for r in got} == newest and len(got) == len(newest)
+    assert all(None not in (r.task_type, r.database_name, r.lifecycle) for r in got)
