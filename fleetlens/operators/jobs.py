@@ -26,6 +26,9 @@ RUN_STATUS = {0: "Failed", 1: "Succeeded", 2: "Retry", 3: "Canceled", 4: "In Pro
 # Step status labels of the hourly job digest.
 STEP_STATUS = {0: "FAILED", 1: "SUCCEEDED", 2: "RETRY", 3: "CANCELLED", 4: "IN PROGRESS"}
 
+# The digest of a server without step runs.
+NO_STEPS = "No SQL Agent job events in the last 1 hour."
+
 # Maintenance kinds whose daily run is reported.
 MAINTENANCE_ITEMS = ("ALTER_INDEX", "UPDATE_STATISTICS")
 
@@ -139,6 +142,20 @@ def job_step_log(history: DataFrame, jobs: DataFrame, as_of, lookback: timedelta
     )
 
 
+def step_digest(steps: DataFrame, servers: DataFrame) -> DataFrame:
+    """One JSON document per server: ``{"AgentJobLogs": [...]}`` with the step runs, newest first, or a fixed
+    sentence when the server has none. NULL values omit their key."""
+    entry = F.struct(
+        F.col("job_name").alias("JobName"), F.col("step_name").alias("StepName"),
+        F.date_format("run_at", "yyyy-MM-dd'T'HH:mm:ss").alias("RunDateTime"), F.col("status").alias("RunStatus"),
+        F.col("message").alias("Message"))
+    per_server = steps.groupBy("server").agg(
+        F.sort_array(F.collect_list(F.struct("run_at", "instance_id", entry.alias("entry"))), asc=False).alias("runs"))
+    digests = per_server.select("server", F.to_json(F.struct(F.col("runs.entry").alias("AgentJobLogs"))).alias("digest"))
+    return servers.select("server").join(digests, "server", "left").select(
+        "server", F.coalesce("digest", F.lit(NO_STEPS)).alias("digest"))
+
+
 def blackout_violations(history: DataFrame, jobs: DataFrame, as_of, job_name: str = ARCHIVE_JOB_NAME,
                         window: tuple[time, time] = BLACKOUT_WINDOW) -> DataFrame:
     """Running jobs of that name to stop when the time of day of ``as_of`` is inside the blackout window.

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import after_first_colon, as_timestamp, day_boundaries, idiv, norm, ts_lit
@@ -159,3 +159,31 @@ def probe_status(lines: DataFrame) -> DataFrame:
     return probes.select(
         "server", "probed_at", ping_ok.alias("ping_ok"), port_ok.alias("port_ok"), status.alias("status")
     ).withColumn("alert", F.col("status") != "UP")
+
+
+def outages(probes: DataFrame) -> DataFrame:
+    """Unbroken runs of failing probes per server: first and last failing probe, the next good one (NULL while
+    the server is still down), how many failed and what was down.
+
+    Runs are formed within each day first, so a server with very many probes is spread over its days; only the
+    runs, not the probes, are then joined across days.
+    """
+    day = Window.partitionBy("server", "day").orderBy("probed_at")
+    changed = lambda w: F.coalesce(F.col("alert") != F.lag("alert").over(w), F.lit(True)).cast("long")
+    marked = probes.withColumn("day", F.to_date("probed_at")).withColumn("changed", changed(day))
+    runs = marked.withColumn("run", F.sum("changed").over(day)).groupBy("server", "day", "run", "alert").agg(
+        F.min("probed_at").alias("first"), F.max("probed_at").alias("last"), F.count(F.lit(1)).alias("n"),
+        F.bool_or(F.col("status") == "SERVER DOWN").alias("server_down"))
+    by_time = Window.partitionBy("server").orderBy("first")
+    whole = runs.withColumn("changed", changed(by_time)).withColumn("run", F.sum("changed").over(by_time)).groupBy(
+        "server", "run", "alert").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n"),
+        F.bool_or("server_down").alias("server_down"))
+    return whole.withColumn("recovered_at", F.lead("first").over(by_time)).where("alert").select(
+        "server",
+        F.col("first").alias("started_at"),
+        F.col("last").alias("last_failed_at"),
+        "recovered_at",
+        F.col("n").alias("failed_probes"),
+        F.when(F.col("server_down"), F.lit("SERVER DOWN")).otherwise(F.lit("SQL SERVER DOWN")).alias("kind"),
+    )

@@ -8,6 +8,8 @@ spread over captures. Per-row work is built from higher-order array functions an
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -435,6 +437,29 @@ def final_observations(history: DataFrame) -> DataFrame:
     )
 
 
+def statement_pattern(statement: Column) -> Column:
+    """The statement without what differs between runs: text and number literals become ``?``, each run of
+    white space one blank, and ASCII letters lower case."""
+    s = F.regexp_replace(statement, r"'(?:[^']++|'')*+(?:'|\z)", "?")
+    s = F.regexp_replace(s, r"(?<![A-Za-z0-9_@#$])[0-9]+", "?")
+    s = F.btrim(F.regexp_replace(s, r"[ \t\r\n]+", " "), F.lit(" ;"))
+    return F.translate(s, ascii_uppercase, ascii_lowercase)
+
+
+def statement_load(history: DataFrame) -> DataFrame:
+    """Runs, servers, time, CPU, reads and writes of each statement pattern over the fleet. A run counts once,
+    by its last observation."""
+    last = final_observations(history).select("row_id")
+    runs = history.where(F.col("sql_text").isNotNull() & F.col("stmt_start").isNotNull()).select(
+        "row_id", "server", "elapsed_ms", "cpu_ms", "logical_reads", "writes",
+        statement_pattern(statement_slice()).alias("pattern"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).alias(c)
+    return runs.join(last, "row_id", "left_semi").groupBy("pattern").agg(
+        F.count(F.lit(1)).alias("runs"), F.count_distinct("server").alias("servers"), total("elapsed_ms"),
+        F.coalesce(F.max("elapsed_ms"), F.lit(0)).alias("max_elapsed_ms"), total("cpu_ms"), total("logical_reads"),
+        total("writes"))
+
+
 # Program name of the snapshot collector's own session, left out of the view.
 COLLECTOR_PROGRAM = "DBA Session Collector"
 

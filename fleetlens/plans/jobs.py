@@ -39,6 +39,13 @@ def job_step_log(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, lookba
     return log.orderBy(log.run_at.desc(), log.instance_id.desc())
 
 
+def job_step_digest(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, lookback=timedelta(hours=1)) -> DataFrame:
+    """The last hour's job step runs as one JSON document per server."""
+    steps = J.job_step_log(read_table(spark, base_dir, "job_history"), read_table(spark, base_dir, "agent_jobs"),
+                           as_of, lookback)
+    return J.step_digest(steps, read_table(spark, base_dir, "servers"))
+
+
 def blackout_window_check(spark: SparkSession, base_dir: str, as_of=BLACKOUT_AS_OF,
                           job_name: str = J.ARCHIVE_JOB_NAME) -> DataFrame:
     """Running archival jobs to stop when the moment falls inside the daily blackout window."""

@@ -59,6 +59,11 @@ def availability_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.probe_status(probe_lines(spark, base_dir))
 
 
+def server_outages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every outage in the probe log, with its start, recovery and number of failed probes."""
+    return M.outages(availability_check(spark, base_dir))
+
+
 # Page-life samples: trimmed, case-insensitive names, one row per server and capture.
 PAGE_LIFE_COLLECTION_SQL = """
 SELECT server, captured_at AS logged_at, 'Page life expectancy' AS counter_name, max(value) AS ple
@@ -143,3 +148,16 @@ SELECT *, CASE WHEN NOT ping_ok THEN 'SERVER DOWN' WHEN port_ok = false THEN 'SQ
     NOT (ping_ok AND coalesce(port_ok, true)) AS alert
 FROM g
 """
+
+# Failing probes numbered by the good probes before them.
+SERVER_OUTAGES_SQL = (
+    "WITH probes AS (" + AVAILABILITY_CHECK_SQL + """), n AS (
+    SELECT *, count(*) FILTER (WHERE NOT alert) OVER (PARTITION BY server ORDER BY probed_at) AS good FROM probes
+)
+SELECT server, min(probed_at) AS started_at, max(probed_at) AS last_failed_at,
+    (SELECT min(p.probed_at) FROM probes p WHERE p.server = n.server AND p.probed_at > max(n.probed_at)) AS recovered_at,
+    count(*) AS failed_probes,
+    CASE WHEN bool_or(status = 'SERVER DOWN') THEN 'SERVER DOWN' ELSE 'SQL SERVER DOWN' END AS kind
+FROM n WHERE alert GROUP BY server, good
+"""
+)

@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.columns import as_timestamp
+from fleetlens.functions.columns import as_timestamp, ts_lit
 from fleetlens.operators import jobs as J
 from fleetlens.operators import logs as L
 from fleetlens.operators import waits as W
@@ -17,24 +17,40 @@ from fleetlens.plans import DEFAULT_AS_OF, backups, capacity, jobs, logs, metric
 from fleetlens.sources.tables import read_table
 
 
+#: A database file is nearly full above this share of its size.
+FULL_FILE_PCT = 80
+
+
+def _newest_volumes(spark: SparkSession, base_dir: str, as_of) -> DataFrame:
+    """The last known usage of every volume that the disk collector reported up to ``as_of``."""
+    usage = capacity.volume_usage(spark, base_dir).where(F.col("logged_at") <= ts_lit(as_of))
+    newest = usage.groupBy("server", "name").agg(F.max(F.struct(
+        "logged_at", "entry_id", "total_gb", "used_gb", "free_gb", "used_pct", "full")).alias("v"))
+    return newest.select("server", "name", "v.*")
+
+
 def daily_health_report(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Services, CPU, memory, disks, files, backups, jobs, waits, blocking, long queries and maintenance,
+    """Services, CPU, memory, volumes, files, backups, jobs, waits, blocking, long queries and maintenance,
     computed and graded for the day before ``as_of`` and rendered as one HTML document per server."""
     servers = read_table(spark, base_dir, "servers")
     sections = [
         Section("Services", metrics.service_uptime(spark, base_dir, as_of),
-                ["service", "status", "started_at", "uptime_days", "flagged"], ["service"], graded=["status"]),
+                ["service", "status", "started_at", "uptime_days", "flagged"], ["service"],
+                alarms={"status": F.col("flagged")}),
         Section("CPU (last 24 hours)", metrics.cpu_summary(spark, base_dir, as_of),
                 ["min_cpu", "max_cpu", "avg_cpu", "peak_count"]),
         Section("Page life expectancy (last 24 hours)", metrics.ple_summary(spark, base_dir, as_of),
                 ["min_ple", "max_ple", "avg_ple", "below_floor"]),
         Section("Low disk space", capacity.disk_space_alert(spark, base_dir, as_of),
                 ["mount_point", "total_gb", "used_gb", "free_gb", "free_pct"], ["mount_point"], "No volume is low on space."),
+        Section("Volumes", _newest_volumes(spark, base_dir, as_of), ["name", "total_gb", "used_gb", "free_gb", "used_pct"],
+                ["name"], alarms={"used_pct": F.col("full")}),
         Section("Database files", capacity.database_file_usage(spark, base_dir, as_of),
                 ["database_name", "logical_name", "kind", "mount_point", "size_gb", "free_gb", "used_pct", "autogrow",
-                 "growth_text", "max_size"], ["database_name", "file_id"]),
+                 "growth_text", "max_size"], ["database_name", "file_id"], alarms={"used_pct": F.col("used_pct") > FULL_FILE_PCT}),
         Section("Backups", backups.backup_freshness(spark, base_dir, as_of),
-                ["database_name", "full_at", "diff_at", "log_at", "full_stale", "diff_stale", "log_stale"], ["database_name"]),
+                ["database_name", "full_at", "diff_at", "log_at", "full_stale", "diff_stale", "log_stale"], ["database_name"],
+                alarms={f"{kind}_at": F.col(f"{kind}_stale") for kind in ("full", "diff", "log")}),
         Section("Job failures (last 24 hours)", jobs.job_failure_summary(spark, base_dir, as_of),
                 ["job_name", "failures", "first_failure_at", "last_failure_at", "last_failed_step", "job_status"],
                 ["last_failure_at", "job_name"], "No job failed."),

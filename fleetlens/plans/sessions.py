@@ -101,6 +101,11 @@ def snapshot_final_observations(spark: SparkSession, base_dir: str) -> DataFrame
     return S.final_observations(_snapshots(spark, base_dir))
 
 
+def statement_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each statement costs the fleet, with runs that differ only in literals, case or spacing together."""
+    return S.statement_load(_snapshots(spark, base_dir)).orderBy(F.desc("elapsed_ms"), "pattern")
+
+
 def approx_distinct_statements(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct batch texts per server and UTC day (HyperLogLog++, ``rsd`` relative error)."""
     s = _snapshots(spark, base_dir).where(F.col("sql_text").isNotNull())

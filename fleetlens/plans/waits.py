@@ -75,6 +75,12 @@ def fleet_wait_pressure(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
     return W.wait_pressure(wait_grades(spark, base_dir, as_of=as_of, lookback=lookback))
 
 
+def fleet_wait_pressure_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which servers had hours of wait pressure over everything that was recorded, with no time limit."""
+    profile = W.hourly_wait_profile(wait_stat_collection(spark, base_dir))
+    return W.wait_pressure(W.grade_waits(profile))
+
+
 _IDLE_SQL_LIST = ", ".join(f"'{t}'" for t in W.IDLE_WAIT_TYPES)
 
 # Interval deltas: distinct captures, previous capture per series by a lag window.
@@ -130,7 +136,7 @@ WHERE total > 0 AND CAST(before_ms AS HUGEINT) * 1000 < CAST(total AS HUGEINT) *
 )
 
 
-def _profile_sql(lower_bound: str) -> str:
+def _profile_sql(where: str) -> str:
     return (
         "WITH coll AS (" + WAIT_STAT_COLLECTION_SQL + """)
 SELECT server,
@@ -142,14 +148,15 @@ SELECT server,
     CAST(coalesce(sum(pct) FILTER (WHERE wait_type LIKE 'LCK\\_%' ESCAPE '\\'), 0) AS DECIMAL(10,2)) AS lock,
     CAST(coalesce(sum(pct) FILTER (WHERE wait_type = 'ASYNC_NETWORK_IO'), 0) AS DECIMAL(10,2)) AS network
 FROM coll
-WHERE captured_at <= TIMESTAMPTZ '2026-12-31 00:00:00+00' """ + lower_bound + """
+WHERE """ + where + """
 GROUP BY ALL
 """
     )
 
 
 # Hourly profile of the 24 hours before the report moment.
-HOURLY_WAIT_PROFILE_SQL = _profile_sql("AND captured_at >= TIMESTAMPTZ '2026-12-30 00:00:00+00'")
+HOURLY_WAIT_PROFILE_SQL = _profile_sql(
+    "captured_at BETWEEN TIMESTAMPTZ '2026-12-30 00:00:00+00' AND TIMESTAMPTZ '2026-12-31 00:00:00+00'")
 
 
 def _grades_sql(profile_sql: str) -> str:
@@ -176,9 +183,10 @@ FROM g
 # Grades of the 24-hour profile.
 WAIT_GRADES_SQL = _grades_sql(HOURLY_WAIT_PROFILE_SQL)
 
-# Graded hours per server over the 24 hours of the grades.
-FLEET_WAIT_PRESSURE_SQL = (
-    "WITH gr AS (" + WAIT_GRADES_SQL + """)
+
+def _pressure_sql(grades_sql: str) -> str:
+    return (
+        "WITH gr AS (" + grades_sql + """)
 SELECT server,
     count(*) FILTER (WHERE overall = 'ACTION') AS action_hours,
     count(*) FILTER (WHERE overall = 'WATCH') AS watch_hours,
@@ -187,4 +195,11 @@ SELECT server,
 FROM gr
 GROUP BY server
 """
-)
+    )
+
+
+# Graded hours per server over the 24 hours of the grades.
+FLEET_WAIT_PRESSURE_SQL = _pressure_sql(WAIT_GRADES_SQL)
+
+# The same over every recorded hour.
+FLEET_WAIT_PRESSURE_MONTH_SQL = _pressure_sql(_grades_sql(_profile_sql("true")))

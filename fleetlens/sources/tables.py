@@ -79,6 +79,27 @@ SCHEMA_DDL: dict[str, str] = {
 
 TELEMETRY_TABLES: tuple[str, ...] = tuple(SCHEMA_DDL)
 
+# Exports about copies of databases on other servers; ``export`` says which columns a row fills.
+SCHEMA_DDL |= {
+    "databases": (
+        "server string, export string, database_id bigint, database_name string, read_committed_snapshot boolean, "
+        "replica_id bigint, mirroring_id bigint, role string, state string, partner_name string, "
+        "partner_instance string, safety_level string"
+    ),
+    "availability_groups": (
+        "server string, export string, captured_at timestamp, group_id bigint, group_name string, "
+        "primary_replica string, replica_id bigint, replica_server string, availability_mode string, "
+        "failover_mode string, secondary_connections string, group_database_id bigint, database_name string, "
+        "is_primary boolean, synchronization_state string, synchronization_health string, suspend_reason string, "
+        "log_send_queue_kb bigint, log_send_rate bigint, redo_queue_kb bigint, redo_rate bigint, secondary_lag_s bigint"
+    ),
+    "log_shipping": (
+        "server string, export string, primary_database string, backup_directory string, backup_share string, "
+        "last_backup_file string, last_backup_at timestamp, backup_compression boolean, secondary_id bigint, "
+        "secondary_database string, primary_server string, last_copied_file string, last_copied_at timestamp, "
+        "last_restored_file string, last_restored_at timestamp, last_restored_latency bigint"
+    ),
+}
 
 
 def schema_of(name: str) -> StructType:

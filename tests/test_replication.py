@@ -1,60 +1,49 @@
 """Replication operators and the managed backup task listing on hand-made catalog exports (made up for
 the tests)."""
 
-from datetime import datetime, timezone
+from pyspark.sql.types import StructType
 
 from fleetlens.operators import backups as B
 from fleetlens.operators import replication as REP
+from tests.helpers import make, ts
+
+T = ts("2026-12-30")
 
 
 def test_only_secondary_replicas(spark):
-    groups = spark.createDataFrame([("s", "g1", "AG1")], "server string, group_id string, name string")
-    states = spark.createDataFrame([("s", "g1", "node1")], "server string, group_id string, primary_replica string")
-    replicas = spark.createDataFrame([("s", "r1", "g1", "node1", "SYNCHRONOUS_COMMIT", "AUTOMATIC"),
-                                      ("s", "r2", "g1", "node2", "ASYNCHRONOUS_COMMIT", "MANUAL")],
-                                     "server string, replica_id string, group_id string, replica_server string, "
-                                     "availability_mode string, failover_mode string")
-    rstates = spark.createDataFrame([("s", "r1", "d1", True, "SYNCHRONIZED", "HEALTHY", None, 0, 0, 0, 0, 0),
-                                     ("s", "r2", "d1", False, "SYNCHRONIZING", "PARTIALLY_HEALTHY", None, 12, 3, 40, 5, 9)],
-                                    "server string, replica_id string, group_database_id string, is_primary boolean, "
-                                    "sync_state string, sync_health string, suspend_reason string, send_queue_kb bigint, "
-                                    "send_rate bigint, redo_queue_kb bigint, redo_rate bigint, lag_s bigint")
-    dbs = spark.createDataFrame([("s", "d1", "Sales")], "server string, group_database_id string, database_name string")
-    got = REP.replica_status(groups, states, replicas, rstates, dbs).collect()
-    assert [(r.secondary_server, r.primary_server, r.lag_s) for r in got] == [("node2", "node1", 9)]
+    rows = lambda *r: make(spark, "availability_groups", [{"server": "s", "group_id": 1, **x} for x in r])
+    groups = rows({"captured_at": T, "group_name": "AG1", "primary_replica": "node1"})
+    replicas = rows({"replica_id": 1, "replica_server": "node1"}, {"replica_id": 2, "replica_server": "node2"})
+    databases = rows({"group_database_id": 5, "database_name": "Sales"})
+    state = {"captured_at": T, "replica_id": 2, "group_database_id": 5, "is_primary": False, "secondary_lag_s": 9}
+    states = rows({**state, "replica_id": 1, "is_primary": True}, state, state, {**state, "replica_id": 3})
+    got = REP.replica_status(groups, replicas, databases, states).collect()
+    assert [(r.secondary_server, r.primary_server, r.secondary_lag_s) for r in got] == [("node2", "node1", 9)]
 
 
 def test_log_shipping_health_labels(spark):
-    t = datetime(2026, 12, 30, tzinfo=timezone.utc)
-    prim = spark.createDataFrame([("s", "a", "/b", "//b", "f", t, True), ("s", "b", "/b", "//b", "f", t, True),
-                                  ("s", "c", "/b", "//b", "f", t, True), ("s", "gone", "/b", "//b", "f", t, True)],
-                                 "server string, database_name string, backup_directory string, backup_share string, "
-                                 "last_backup_file string, last_backup_at timestamp, compression boolean")
-    sec = spark.createDataFrame([("s", "1", "a"), ("s", "2", "b"), ("s", "3", "c"), ("s", "4", "gone")],
-                                "server string, secondary_id string, database_name string")
-    mon = spark.createDataFrame([("s", "1", "p", "q", "a", "f", t, None, None, None), ("s", "2", "p", "q", "b", "f", t, "r", t, 61),
-                                 ("s", "3", "p", "q", "c", "f", t, "r", t, 60), ("s", "4", "p", "q", "gone", "f", t, "r", t, 1)],
-                                "server string, secondary_id string, primary_server string, secondary_server string, "
-                                "database_name string, copied_file string, copied_at timestamp, restored_file string, "
-                                "restored_at timestamp, latency_min int")
-    dbs = spark.createDataFrame([("s", "a"), ("s", "b"), ("s", "c")], "server string, name string")
-    got = {r.database_name: r.health_status for r in REP.log_shipping_health(prim, sec, mon, dbs).collect()}
-    assert got == {"a": REP.RESTORE_NOT_HAPPENING, "b": REP.RESTORE_LAGGING, "c": REP.HEALTHY}
+    names = ["a", "b", "c", "d", "gone"]
+    rows = lambda of: make(spark, "log_shipping", [of(i, n) for i, n in enumerate(names)])
+    latency = {"b": 61, "c": 60, "gone": 1}
+    got = REP.log_shipping_health(
+        rows(lambda i, n: {"server": "p", "primary_database": n}),
+        rows(lambda i, n: {"server": "q", "secondary_id": i, "secondary_database": n}),
+        rows(lambda i, n: {"server": "q", "secondary_id": i, "secondary_database": n, "primary_server": "p",
+                           "last_restored_at": None if n == "a" else T, "last_restored_latency": latency.get(n)}),
+        make(spark, "databases", [{"server": "p", "database_name": n} for n in names[:-1]])).collect()
+    assert {r.primary_database: r.health_status for r in got} == {
+        "a": REP.RESTORE_NOT_HAPPENING, "b": REP.RESTORE_LAGGING, "c": REP.HEALTHY, "d": REP.HEALTHY}
 
 
 def test_mirroring_only_mirrored(spark):
-    m = spark.createDataFrame([("s", 5, "guid", "PRINCIPAL", "SYNCHRONIZED", "TCP://m:5022", "M", "FULL"),
-                               ("s", 6, None, None, None, None, None, None)],
-                              "server string, database_id int, mirroring_id string, role string, state string, "
-                              "partner string, partner_instance string, safety_level string")
-    dbs = spark.createDataFrame([("s", 5, "Sales"), ("s", 6, "Other")], "server string, database_id int, name string")
-    assert [(r.database_name, r.role) for r in REP.mirroring_status(m, dbs).collect()] == [("Sales", "PRINCIPAL")]
+    mirroring = make(spark, "databases", [{"server": "s", "database_id": 5, "mirroring_id": 1, "role": "PRINCIPAL"},
+                                          {"server": "s", "database_id": 6}, {"server": "s", "database_id": 7, "mirroring_id": 2}])
+    catalog = make(spark, "databases", [{"server": "s", "database_id": i, "database_name": n} for i, n in ((5, "Sales"), (6, "Other"))])
+    assert [(r.database_name, r.role) for r in REP.mirroring_status(mirroring, catalog).collect()] == [("Sales", "PRINCIPAL")]
 
 
 def test_backup_task_text_nulls_become_empty(spark):
-    t = datetime(2026, 12, 30, tzinfo=timezone.utc)
-    tasks = spark.createDataFrame([("s", 1, None, "db", 50, 3, None, t)],
-                                  "server string, task_id int, task_type string, database_name string, "
-                                  "percent_complete int, duration_mins int, lifecycle string, last_updated timestamp")
-    r = B.backup_task_status(tasks).first()
+    schema = StructType.fromDDL("server string, task_id int, task_type string, database_name string, "
+                                "percent_complete int, duration_mins int, lifecycle string, last_updated timestamp")
+    r = B.backup_task_status(spark.createDataFrame([("s", 1, None, "db", 50, 3, None, T)], schema)).first()
     assert (r.task_type, r.lifecycle, r.database_name) == ("", "", "db")
