@@ -199,16 +199,15 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         F.count("*").alias("n_rows"), F.max(F.octet_length("text")).cast("long").alias("size")).where(
         (F.col("n_rows") > 1) & (F.col("size") >= length))
     every = _runs(keyed, length)
-    kinds = every.groupBy("anchor", "whole").agg(F.count("*").alias("same"))
+    # ``settle``: one of the runs with the same bytes is compared with the others of its anchor. It is chosen here, so
+    # that the join below is the only step by these keys, and the runs of a very common passage can be split there.
+    mark = F.xxhash64("text_key", "start")
+    kinds = every.groupBy("anchor", "whole").agg(F.count("*").alias("same"), F.min(mark).alias("first"))
     anchors = kinds.groupBy("anchor").agg(F.sum("same").alias("all")).where(F.col("all") > 1)
-    state = staged(kinds.join(anchors, "anchor").withColumn("alone", F.col("same") == F.col("all")), "anchors")
-    shared = every.join(state.select("anchor", "whole", "same", "alone"), ["anchor", "whole"])
-    # ``settle``: one of the runs with these bytes is compared with the others of its anchor.
-    first = F.struct("text_key", "start")
-    asked = shared.where("not alone").groupBy("anchor", "whole").agg(F.min(first).alias("first"))
-    listed = shared.join(asked, ["anchor", "whole"], "left").select(
-        "doc_id", "text_key", "start", "n", "lead", "anchor", "whole", "same",
-        F.coalesce(F.col("first") == first, F.lit(False)).alias("settle"))
+    state = staged(kinds.join(anchors, "anchor").select(
+        "anchor", "whole", "same", F.when(F.col("same") < F.col("all"), F.col("first")).alias("first")), "anchors")
+    listed = every.join(state, ["anchor", "whole"]).select(
+        "doc_id", "text_key", "start", "n", "lead", "anchor", "whole", "same", mark.eqNullSafe(F.col("first")).alias("settle"))
     row = F.struct("start", "n", "lead", "anchor", "whole", "same", "settle")
     by_text = listed.groupBy("text_key").agg(F.min("doc_id").alias("id"), F.collect_set(row).alias("runs"))
     texts = staged(by_text.join(keyed, (by_text["text_key"] == keyed["text_key"]) & by_text["id"].eqNullSafe(keyed["doc_id"]))
