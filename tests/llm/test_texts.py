@@ -140,3 +140,12 @@ def test_main_text(spark):
     found = html_text.blocks("<div class='menu'><ul><li>News<li>Sport</ul></div><div class='post-content'><p>" + prose(5, 30)
                              + ".</p></div><div id='comments'><p>" + prose(6, 30) + ".</p></div>")
     assert [other.decode(html_text.features(found))][0] == [0, 0, 1, 0]
+
+
+def test_elements_without_text_end_where_they_end():
+    article = "<article><p>Long ago</p></article>"
+    texts = lambda page: [b.text for b in html_text.blocks(page)]
+    for before in ("<svg-icon name='x'></svg-icon>", "<svg-icon/>", "<button-group></button-group>", "<select-menu></select-menu>",
+                   "<svg/>", "<svg class='a>b' />", "<svg hidden/>", "<title/>", "<script src='a.js'/>", "<iframe src=/a/></iframe>",
+                   "<script/>let a = 1 < 2</script>", "<button value=/><b>Go</b></button>", "<svg\n><path/><text>x</text></svg>"):
+        assert texts(before + article + "<svg><text>y</text></svg><script>b()</script><p>End") == ["Long ago", "End"], before
