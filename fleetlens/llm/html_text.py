@@ -272,9 +272,11 @@ def _laid_out(texts: list[str], rng: random.Random) -> tuple[list[Block], list[i
 def learn(pages: DataFrame, html_column: str = "html", sample: int = 400, seed: int = 1) -> Field:
     """A field trained on at most ``sample`` pages, chosen by a hash of their contents, and on new layouts of
     their texts."""
-    text = F.col(html_column)
-    rows = pages.select(F.substring(text, 1, 50_000).alias("page")).where(F.length("page") > 0).orderBy(
-        F.xxhash64("page"), "page").limit(sample).collect()
+    page = F.col(html_column)
+    ranked = pages.select(page.alias("page"), F.xxhash64(page).alias("rank")).where(F.length("page") > 0)
+    # The last rank is found first, so that only whole pages of the sample travel.
+    last = ranked.select("rank").orderBy("rank").limit(sample).agg(F.max("rank")).first()[0]
+    rows = ranked.where(F.col("rank") <= F.lit(last)).orderBy("rank", "page").limit(sample).collect()
     rng, known = random.Random(seed), []
     for row in rows:
         found = blocks(row.page)

@@ -149,3 +149,10 @@ def test_elements_without_text_end_where_they_end():
                    "<svg/>", "<svg class='a>b' />", "<svg hidden/>", "<title/>", "<script src='a.js'/>", "<iframe src=/a/></iframe>",
                    "<script/>let a = 1 < 2</script>", "<button value=/><b>Go</b></button>", "<svg\n><path/><text>x</text></svg>"):
         assert texts(before + article + "<svg><text>y</text></svg><script>b()</script><p>End") == ["Long ago", "End"], before
+
+
+def test_training_reads_articles_after_long_styles(spark, monkeypatch):
+    monkeypatch.setattr(html_text, "train", lambda known, seed: known)
+    page = f"<style>{'p {margin: 0} ' * 5000}</style><nav><p>Home</nav><article><p>Long ago</article>"
+    known = html_text.learn(spark.createDataFrame([(page,)], "html string"))
+    assert known[0] == (html_text.blocks(page), [0, 1])
