@@ -50,7 +50,9 @@ def _shared(docs: DataFrame, buckets: int) -> tuple[DataFrame, DataFrame]:
     layout = "kind int, bucket int, block long, a binary, b binary, c binary"
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
+        # A block has the number of its first row: 40 bits count the rows of a partition.
+        task = TaskContext.get().partitionId()
+        block = task << 40
         for batch in batches:
             keys, ids = batch.column("text_key").to_pylist(), batch.column("doc_id")
             for at, sets in shingle_sets(batch.column("text")):
@@ -61,7 +63,7 @@ def _shared(docs: DataFrame, buckets: int) -> tuple[DataFrame, DataFrame]:
                 sink = pa.BufferOutputStream()
                 with pa.ipc.new_stream(sink, header.schema) as stream:
                     stream.write_batch(header)
-                rows = [(0, block % buckets, block, sink.getvalue().to_pybytes(), sizes.tobytes(), same)]
+                rows = [(0, task % buckets, block, sink.getvalue().to_pybytes(), sizes.tobytes(), same)]
                 every = np.concatenate([np.zeros(0, np.uint64), *sets])
                 place = ((every >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
                 owner = np.repeat(np.arange(len(sets)), sizes)
@@ -76,7 +78,7 @@ def _shared(docs: DataFrame, buckets: int) -> tuple[DataFrame, DataFrame]:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int32(), pa.int64(), *[pa.binary()] * 3))],
                     names=["kind", "bucket", "block", "a", "b", "c"])
-                block += 1
+                block, task = block + len(sets), task + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Replaces fingerprints by codes for how many documents have them. A task has whole buckets in a row."""
@@ -127,7 +129,7 @@ def _shared(docs: DataFrame, buckets: int) -> tuple[DataFrame, DataFrame]:
         own = [codes[e - n:e] for e, n in zip(ends.tolist(), sizes.tolist())]
         able = [c.tobytes() if n and np.count_nonzero(c) >= needed(int(n)) else None for c, n in zip(own, sizes)]
         return pa.table({"doc_id": found.column("doc_id"), "text_key": found.column("text_key"),
-                         "row": pa.array((block << 20) + np.arange(len(sizes))), "n_shingles": pa.array(sizes),
+                         "row": pa.array(block + np.arange(len(sizes))), "n_shingles": pa.array(sizes),
                          "same": pa.array([same[16 * i:16 * i + 16] for i in range(len(sizes))], pa.binary()),
                          "codes": pa.array(able, pa.binary())})
 

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -73,6 +74,22 @@ def test_parts_of_a_large_group_lose_no_link(spark, monkeypatch):
     assert {got[200 + i] for i in range(150)} == {200}
 
 
+def test_similar_documents_of_late_partitions(spark, monkeypatch):
+    class Late:
+        @staticmethod
+        def get():
+            return Late()
+
+        def partitionId(self):
+            return 5_000_000 + TaskContext.get().partitionId()
+
+    docs = documents(spark, near_copies())
+    groups = lambda: Counter((r.doc_id, r.n_shingles, r.component_id) for r in similar_documents.document_groups(docs).collect())
+    expected = groups()
+    monkeypatch.setattr(similar_documents, "TaskContext", Late)
+    assert groups() == expected
+
+
 def test_repeated_passages(spark, monkeypatch):
     passage = prose(80, 100)
     extra = [(300 + i, prose(300 + i, 50) + passage[i:] + prose(400 + i, 40 * (i % 2)), "en", "s", 1) for i in range(12)]
