@@ -33,6 +33,8 @@ from fleetlens.llm.frames import staged
 from fleetlens.llm.shingles import _BASE, _power, mixed, text_bytes
 
 LENGTH, ANCHOR, COLLECTION = 400, 100, 20_000
+#: Windows looked at together; their places have to fit into ``_PLACE_BITS``.
+PORTION = 4_000_000
 _PLACE_BITS = np.uint64(26)
 _BYTE = np.random.default_rng(7).integers(0, 2**64, 256, np.uint64)
 
@@ -62,9 +64,16 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
 
 def runs(data: np.ndarray, begins: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """For the texts in ``data``: text number, first window (from the text's start), number of windows, distance
-    to the anchor, hash of the anchor, hash of all bytes."""
+    to the anchor, hash of the anchor, hash of all bytes. A run ends where a portion of a very long text does."""
     if len(data) < length:
         return tuple(np.zeros(0, np.int64) for _ in range(6))
+    if len(data) >= PORTION + length:
+        parts = []
+        for at in range(0, len(data) - length + 1, PORTION):
+            part = data[at:at + PORTION + length - 1]
+            text, first, *rest = runs(part, np.clip(begins - at, 0, len(part)), length)
+            parts.append((text, first + np.maximum(at - begins[text], 0), *rest))
+        return tuple(np.concatenate(c) for c in zip(*parts))
     hashes = Hashes(data)
     at = np.arange(len(data) - ANCHOR + 1)
     pieces = hashes.of(at, at + ANCHOR)

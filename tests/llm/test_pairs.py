@@ -90,6 +90,16 @@ def test_similar_documents_of_late_partitions(spark, monkeypatch):
     assert groups() == expected
 
 
+def test_very_long_text_has_the_anchors_of_its_passages():
+    data = np.random.default_rng(9).integers(0, 256, (1 << 26) + 5000, np.uint8)
+    data[-1000:] = data[:1000]
+    _, start, n, lead, anchor, _ = repeated_passages.runs(data, np.array([0, len(data)]), 400)
+    assert n.sum() == len(data) - 399 and (start[1:] == (start + n)[:-1]).all()
+    assert set(anchor[start <= 600]) == set(anchor[start + n > len(data) - 1000])
+    place = (start + lead)[start + n > len(data) - 1000]
+    assert (place + repeated_passages.ANCHOR <= len(data)).all() and (place >= len(data) - 1400).all()
+
+
 def test_repeated_passages(spark, monkeypatch):
     passage = prose(80, 100)
     extra = [(300 + i, prose(300 + i, 50) + passage[i:] + prose(400 + i, 40 * (i % 2)), "en", "s", 1) for i in range(12)]
