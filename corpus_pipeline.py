@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlens.llm import packing, quality_rules, repeated_passages, similar_documents, toxicity
 from fleetlens.session import run_dir
 
-#: Passages of more than 50 words have at least this many bytes.
-PASSAGE_BYTES = 250
+#: A passage has this many bytes or words, whichever it reaches first: some texts have short words, some no spaces.
+PASSAGE_BYTES, PASSAGE_WORDS = 250, 51
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages that also occur elsewhere."""
-    return repeated_passages.cut_repeats(docs, PASSAGE_BYTES)
+    return repeated_passages.cut_repeats(docs, PASSAGE_BYTES, PASSAGE_WORDS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Removal of long passages that occur more than once, byte by byte over all documents.
 
-Every byte is removed that lies in a string of ``length`` bytes that also starts somewhere else.
+Every byte is removed that lies in a string of ``length`` bytes that also starts somewhere else. On request, so is
+every byte in a row of ``words`` whole words that also occurs somewhere else, however short the words are.
 
 1. Each window of ``length`` bytes contains an anchor: its piece of ``ANCHOR`` bytes with the smallest hash.
    Equal windows have equal anchors, so anchors deal the windows to tasks: consecutive windows with one anchor
@@ -11,13 +12,14 @@ Every byte is removed that lies in a string of ``length`` bytes that also starts
    anchor. Each round inserts the next symbol of every document and updates the order of all of them (the column
    of the collection's Burrows-Wheeler transform) and the lengths of the common parts of neighbours. A window is
    repeated if a neighbour shares its last ``length`` symbols.
-4. The spans found are removed from each distinct text.
+4. Rows of ``words`` words with ``length`` bytes or more are found by that. The few shorter ones are counted by hash.
+5. The spans found are removed from each distinct text.
 
 A collection is worked through in memory, since its columns are short. An anchor with more than ``COLLECTION``
 different runs is not gathered: its windows are counted one by one with a hash aggregate. Nothing is left out.
 
 Defined results: NULL and empty texts have no bytes. A text that occurs in several rows is removed from all of
-them if it has ``length`` bytes or more.
+them if it has ``length`` bytes or ``words`` words or more.
 """
 
 from __future__ import annotations
@@ -26,11 +28,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.frames import staged
-from fleetlens.llm.shingles import _BASE, _power, mixed, text_bytes
+from fleetlens.llm.shingles import _BASE, _power, mixed, text_bytes, word_places
 
 LENGTH, ANCHOR, COLLECTION = 400, 100, 20_000
 #: Windows looked at together; their places have to fit into ``_PLACE_BITS``.
@@ -129,19 +131,47 @@ def _spans(starts: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(starts[np.append(0, cut + 1)].tolist(), starts[np.append(cut, len(starts) - 1)].tolist())) if len(starts) else []
 
 
+def _new_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of a task without texts that it has seen."""
+    seen: set[bytes] = set()
+    for batch in batches:
+        new = []
+        for i, key in enumerate(batch.column("text_key").to_pylist()):
+            if key is not None and key not in seen:
+                seen.add(key)
+                new.append(i)
+        yield batch.take(pa.array(new, pa.int32()))
+
+
+def _short_rows(docs: DataFrame, length: int, words: int) -> DataFrame:
+    """Where texts have a row of ``words`` words in less than ``length`` bytes that also occurs elsewhere."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _new_texts(batches):
+            for at, data, begins in text_bytes(batch.column("text")):
+                first, last = word_places(data, begins)
+                first, last = first[:max(0, len(first) - words + 1)], last[words - 1:]
+                text = np.searchsorted(begins, first, "right") - 1
+                short = (last <= begins[text + 1]) & (last - first < length)
+                if short.any():
+                    first, last, text = first[short], last[short], text[short]
+                    rows = pa.array(text + at)
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("doc_id").take(rows), batch.column("text_key").take(rows),
+                         pa.array((first - begins[text]).astype(np.int32)), pa.array((last - first).astype(np.int32)),
+                         pa.array(Hashes(data).of(first, last).view(np.int64))],
+                        names=["doc_id", "text_key", "start", "size", "row"])
+
+    rows = staged(docs.select("doc_id", "text", "text_key").mapInArrow(
+        read, "doc_id long, text_key binary, start int, size int, row long"), "short-rows")
+    return rows.join(staged(rows.groupBy("row").count().where("count > 1").select("row"), "common-rows"), "row")
+
+
 def _runs(docs: DataFrame, length: int) -> DataFrame:
     """The runs of all texts; a task passes over texts that it has seen."""
     layout = "doc_id long, text_key binary, start int, n int, lead int, anchor long, whole long"
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[bytes] = set()
-        for batch in batches:
-            new = []
-            for i, key in enumerate(batch.column("text_key").to_pylist()):
-                if key is not None and key not in seen:
-                    seen.add(key)
-                    new.append(i)
-            batch = batch.take(pa.array(new, pa.int32()))
+        for batch in _new_texts(batches):
             for at, data, begins in text_bytes(batch.column("text")):
                 text, *rest = runs(data, begins, length)
                 rows = pa.array(text + at)
@@ -199,14 +229,20 @@ def _settled(collections: DataFrame, length: int) -> DataFrame:
     return by_column.unionByName(by_count)
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def _long_enough(length: int, words: int | None) -> Column:
+    """Whether a whole text is a passage."""
+    enough = F.octet_length("text") >= length
+    return enough | (F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")) >= words) if words else enough
+
+
+def without_repeats(docs: DataFrame, length: int = LENGTH, words: int | None = None) -> DataFrame:
     """For every distinct text of ``docs`` (doc_id, text) with repeated passages: ``text_key`` (its MD5),
     ``kept`` (the bytes that stay), ``n_removed`` and ``n_spans``."""
     keyed = docs.select("doc_id", "text", F.unhex(F.md5("text")).alias("text_key"))
     # A text found in several rows goes as a whole; it still tells what others repeat.
     copies = keyed.where("text_key is not null").groupBy("text_key").agg(
-        F.count("*").alias("n_rows"), F.max(F.octet_length("text")).cast("long").alias("size")).where(
-        (F.col("n_rows") > 1) & (F.col("size") >= length))
+        F.count("*").alias("n_rows"), F.max(F.octet_length("text")).cast("long").alias("size"),
+        F.max(_long_enough(length, words)).alias("long")).where("n_rows > 1 and long")
     every = _runs(keyed, length)
     # ``settle``: one of the runs with the same bytes is compared with the others of its anchor. It is chosen here, so
     # that the join below is the only step by these keys, and the runs of a very common passage can be split there.
@@ -217,6 +253,11 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         "anchor", "whole", "same", F.when(F.col("same") < F.col("all"), F.col("first")).alias("first")), "anchors")
     listed = every.join(state, ["anchor", "whole"]).select(
         "doc_id", "text_key", "start", "n", "lead", "anchor", "whole", "same", mark.eqNullSafe(F.col("first")).alias("settle"))
+    if words:  # as runs that are repeated as a whole; ``n`` is such that they end where the words do
+        listed = listed.unionByName(_short_rows(keyed, length, words).select(
+            "doc_id", "text_key", "start", (F.col("size") + 1 - length).alias("n"), F.lit(0).alias("lead"),
+            *[F.lit(0).cast("long").alias(c) for c in ("anchor", "whole")], F.lit(2).cast("long").alias("same"),
+            F.lit(False).alias("settle")))
     row = F.struct("start", "n", "lead", "anchor", "whole", "same", "settle")
     by_text = listed.groupBy("text_key").agg(F.min("doc_id").alias("id"), F.collect_set(row).alias("runs"))
     texts = staged(by_text.join(keyed, (by_text["text_key"] == keyed["text_key"]) & by_text["id"].eqNullSafe(keyed["doc_id"]))
@@ -253,10 +294,10 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                                           F.lit(1).cast("long").alias("n_spans")))
 
 
-def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def cut_repeats(docs: DataFrame, length: int = LENGTH, words: int | None = None) -> DataFrame:
     """``docs`` with their columns, repeated passages cut out of ``text``. Characters cut in half go as well;
     ``n_chars``, where there is one, is counted anew for changed texts."""
-    cut = without_repeats(docs, length).select(F.col("text_key").alias("_key"), F.col("kept").alias("_kept"))
+    cut = without_repeats(docs, length, words).select(F.col("text_key").alias("_key"), F.col("kept").alias("_kept"))
     changed = F.col("_kept").isNotNull()
     # Without its malformed bytes: what a removed neighbour has left of a character.
     text = F.when(changed, F.replace(F.make_valid_utf8(F.col("_kept").cast("string")), F.lit("\ufffd"), F.lit(""))).otherwise(

@@ -50,20 +50,25 @@ def text_bytes(texts: pa.Array, size: int = 2_000_000) -> Iterator[tuple[int, np
         at = to
 
 
+def word_places(data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of the texts in ``data`` starts and ends."""
+    word = ~_SPACE[data]
+    first, last = word.copy(), word.copy()
+    inner = begins[(begins > 0) & (begins < len(data))]
+    first[1:] &= ~word[:-1]
+    last[:-1] &= ~word[1:]
+    first[inner] = word[inner]
+    last[inner - 1] = word[inner - 1]
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
 def shingle_sets(texts: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
     """For portions of the texts: the number of the first one, and the sorted distinct shingles of each.
 
     A text with fewer words than a shingle has its whole sequence as the only one; without words it has none.
     """
     for at, data, begins in text_bytes(texts):
-        word = ~_SPACE[data]
-        first, last = word.copy(), word.copy()
-        inner = begins[(begins > 0) & (begins < len(data))]
-        first[1:] &= ~word[:-1]
-        last[:-1] &= ~word[1:]
-        first[inner] = word[inner]
-        last[inner - 1] = word[inner - 1]
-        a, b = np.flatnonzero(first), np.flatnonzero(last) + 1
+        a, b = word_places(data, begins)
         total = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_VALUE[data] * _power(_BASE, len(data)), out=total[1:])
         words = mixed((total[b] - total[a]) * _power(pow(_BASE, -1, 2**64), len(data) + 1)[a] + (b - a).astype(np.uint64))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fleetlens.llm import components, embedding_dedup, repeated_passages, similar_documents
-from tests.llm.rows import documents, prose
+from tests.llm.rows import SCHEMA, documents, prose
 
 
 def reach(n, linked):
@@ -126,6 +126,17 @@ def test_repeated_passages(spark, monkeypatch):
     assert repeated_passages.without_repeats(docs.limit(0)).count() == 0
 
 
+def test_repeated_passages_of_short_words(spark):
+    verse = ("A time to be born, and a time to die; a time to plant, and a time to pluck up that which is planted; a time to "
+             "kill, and a time to heal; a time to break down, and a time to build up; a time to weep, and a time to laugh; a time to mourn").split()
+    passage, less, copy = " ".join(verse[:58]), " ".join(f"b{i}" for i in range(50)), " ".join(f"c{i}" for i in range(51))
+    assert len(passage) < corpus_pipeline.PASSAGE_BYTES
+    rows = [(1, f"One {passage} two"), (2, f"Three\n{passage}\nfour"), (3, f"five {less} six"), (4, f"seven {less} eight"), (5, copy), (6, copy)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], SCHEMA)
+    got = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert got == {1: "One  two", 2: "Three\n\nfour", 3: rows[2][1], 4: rows[3][1], 5: "", 6: ""}
+
+
 def test_embeddings(spark):
     rng = np.random.default_rng(5)
     base = rng.standard_normal((60, 32))
