@@ -60,7 +60,7 @@ class WordEncoder:
         """For each text (None: empty) its ids and ``end_id``, as unsigned 32-bit integers."""
         end = np.uint32(end_id).tobytes()
         out = []
-        for some in _portions(texts):
+        for some in portions(texts):
             if len(self._known) > REMEMBERED:
                 self._known.clear()
             split = [_words(t or "") for t in some]
@@ -71,7 +71,7 @@ class WordEncoder:
         return out
 
 
-def _portions(texts: list[str | None], chars: int = 2_000_000) -> list[list[str | None]]:
+def portions(texts: list[str | None], chars: int = 2_000_000) -> list[list[str | None]]:
     """The texts in order, in groups of about ``chars`` characters, so that long texts don't add up in memory."""
     groups: list[list[str | None]] = [[]]
     size = 0
