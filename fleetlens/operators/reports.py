@@ -45,7 +45,7 @@ def escape_html(c: Column) -> Column:
     return c
 
 
-def _cell(c: str, graded: bool, alarm: Column | None = None) -> Column:
+def cell(c: str, graded: bool = False, alarm: Column | None = None) -> Column:
     text = F.coalesce(escape_html(F.col(c).cast("string")), F.lit(""))
     if alarm is not None:
         colour = F.when(alarm, F.lit(GRADE_COLOURS["ACTION"])).otherwise(F.lit(GRADE_COLOURS["OK"]))
@@ -65,7 +65,7 @@ def _section_rows(idx: int, section: Section) -> DataFrame:
     n = F.row_number().over(Window.partitionBy("server").orderBy(*order))
     rows = section.rows.withColumn("_n", n)
     stripe = F.when(F.col("_n") % 2 == 0, F.lit(' class="even"')).otherwise(F.lit(""))
-    html = F.concat(F.lit("<tr"), stripe, F.lit(">"), *[_cell(c, c in section.graded, section.alarms.get(c)) for c in section.columns], F.lit("</tr>"))
+    html = F.concat(F.lit("<tr"), stripe, F.lit(">"), *[cell(c, c in section.graded, section.alarms.get(c)) for c in section.columns], F.lit("</tr>"))
     return rows.select("server", F.lit(idx).alias("_s"), F.col("_n").cast("long").alias("_n"), html.alias("_html"))
 
 

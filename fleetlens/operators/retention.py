@@ -86,7 +86,7 @@ def archive_run_summary(runs: DataFrame, day) -> DataFrame:
     'No Filter'."""
     d = F.lit(str(day)).cast("date")
     r = runs.where((F.to_date("last_updated") == d) & (F.col("rows") > 0))
-    newest_first = Window.partitionBy(F.to_date("last_updated")).orderBy(F.desc("last_updated"), F.desc("run_id"))
+    newest_first = Window.partitionBy(F.to_date("last_updated")).orderBy(F.desc("last_updated"), F.desc("run_id"), "source")
     return r.select(
         F.row_number().over(newest_first).alias("run_no"),
         "run_id",

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import retention as R
+from fleetlens.operators import sweeps as S
+from fleetlens.session import run_dir
+from fleetlens.sources.layout import TIME_COLUMNS
 from fleetlens.sources.sinks import rewrite
 from fleetlens.sources.tables import TELEMETRY_TABLES, read_table
 
@@ -26,11 +29,37 @@ def archive_audit(spark: SparkSession, base_dir: str, as_of=ARCHIVE_AS_OF, month
     return R.archive_audit(row_archival(spark, base_dir, as_of, months), "logged_at", run_id)
 
 
-def archive_run_summary(spark: SparkSession, base_dir: str, as_of=ARCHIVE_AS_OF, run_id: str = DEFAULT_RUN_ID) -> DataFrame:
-    """The summary of the archival runs of the day of ``as_of`` (here the log line run)."""
-    audit = archive_audit(spark, base_dir, as_of, run_id=run_id)
-    run = R.archive_run_row(audit, "log_lines", "log_lines_archive", None, as_of)
-    return R.archive_run_summary(run, str(as_of)[:10])
+def retention_sweep(spark: SparkSession, base_dir: str, as_of=ARCHIVE_AS_OF, months: int = 3, run_id: str | None = None,
+                    root: str | None = None) -> DataFrame:
+    """Archive the old rows of every history table in one run; one row per table says what moved and what stayed.
+
+    ``root`` holds the archives and the ledger of runs (default: a new folder); a run that stopped goes on when it is
+    started again with the same ``run_id`` (default: named after ``as_of``)."""
+    root = root or run_dir(spark, "retention")
+    run_id = run_id or f"sweep-{str(as_of)[:10]}"
+    for table, ts_col in TIME_COLUMNS.items():
+        S.sweep_table(read_table(spark, base_dir, table), table, ts_col, root, run_id, as_of, months, finished_at=as_of)
+    return S.read_ledger(spark, root).where(F.col("run_id") == run_id).select(
+        "source_table", "time_column", "cutoff", "moved_rows", "kept_rows", "oldest_moved_at", "newest_moved_at")
+
+
+def live_table(spark: SparkSession, base_dir: str, table: str, root: str) -> DataFrame:
+    """A history table without the rows that the sweeps recorded in ``root`` have moved."""
+    return S.live_rows(read_table(spark, base_dir, table), TIME_COLUMNS[table], root, table)
+
+
+def archive_run_summary(spark: SparkSession, base_dir: str, as_of=ARCHIVE_AS_OF, root: str | None = None) -> DataFrame:
+    """The archival runs of the day of ``as_of`` that moved rows, newest first, from the ledger in ``root``. Without a
+    ledger, the tables of ``base_dir`` are swept into a new one first."""
+    if root is None:
+        root = run_dir(spark, "retention")
+        retention_sweep(spark, base_dir, as_of, root=root)
+    return R.archive_run_summary(S.ledger_runs(S.read_ledger(spark, root)), str(as_of)[:10])
+
+
+def archive_run_document(spark: SparkSession, base_dir: str, as_of=ARCHIVE_AS_OF, root: str | None = None) -> DataFrame:
+    """The summary of the day's archival runs as one HTML document; no row when no run moved any."""
+    return S.summary_document(archive_run_summary(spark, base_dir, as_of, root))
 
 
 def expire_snapshot_history(spark: SparkSession, base_dir: str, as_of=EXPIRY_AS_OF, days: int = 3,
@@ -77,3 +106,12 @@ EXPIRE_SNAPSHOT_HISTORY_SQL = """
 SELECT row_id, server, captured_at FROM session_snapshots
 WHERE captured_at >= TIMESTAMPTZ '2026-12-28 00:00:00+00'
 """
+
+# What a sweep at 2027-03-15 moves from and leaves in every history table.
+RETENTION_SWEEP_SQL = " UNION ALL ".join(f"""
+SELECT '{table}' AS source_table, '{ts}' AS time_column, TIMESTAMPTZ '2026-12-15 00:00:00+00' AS cutoff,
+    count(*) FILTER (WHERE {ts} < TIMESTAMPTZ '2026-12-15 00:00:00+00') AS moved_rows,
+    count(*) FILTER (WHERE {ts} IS NULL OR {ts} >= TIMESTAMPTZ '2026-12-15 00:00:00+00') AS kept_rows,
+    min({ts}) FILTER (WHERE {ts} < TIMESTAMPTZ '2026-12-15 00:00:00+00') AS oldest_moved_at,
+    max({ts}) FILTER (WHERE {ts} < TIMESTAMPTZ '2026-12-15 00:00:00+00') AS newest_moved_at
+FROM {table}""" for table, ts in TIME_COLUMNS.items())
