@@ -284,17 +284,22 @@ def transaction_state(snapshots: DataFrame, databases: DataFrame | None = None)
     )
 
 
-def memory_grants(snapshots: DataFrame) -> DataFrame:
-    """Per request with a memory grant request: requested, granted, used and ideal memory and whether the
-    grant was made in full."""
-    s = snapshots.where(F.col("requested_kb").isNotNull())
-    state = (
+def grant_state() -> Column:
+    """Whether a memory grant request was met in full."""
+    return (
         F.when(F.col("granted_kb").isNull(), F.lit("N/A"))
         .when(F.col("granted_kb") < F.col("requested_kb"), F.lit("Query Granted Less Than Query Requested"))
         .otherwise(F.lit("Memory Request Granted"))
     )
+
+
+def memory_grants(snapshots: DataFrame) -> DataFrame:
+    """Per request with a memory grant request: requested, granted, used and ideal memory and whether the
+    grant was made in full."""
+    s = snapshots.where(F.col("requested_kb").isNotNull())
     return s.select(
-        "row_id", *CAPTURE, "session_id", "requested_kb", "granted_kb", "used_kb", "ideal_kb", state.alias("grant_state")
+        "row_id", *CAPTURE, "session_id", "requested_kb", "granted_kb", "used_kb", "ideal_kb",
+        grant_state().alias("grant_state")
     )
 
 
@@ -314,11 +319,10 @@ def job_id_storage_hex(job_id: Column) -> Column:
     )
 
 
-def attribute_to_jobs(snapshots: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Replace the hex job id in agent job-step program names with the quoted job name."""
+def with_job_names(snapshots: DataFrame, jobs: DataFrame) -> DataFrame:
+    """The rows with the quoted job name in place of the hex job id in agent job-step program names."""
     j = jobs.select("server", job_id_storage_hex(F.col("job_id")).alias("_hex"), F.col("name").alias("_job_name"))
-    s = snapshots.select("row_id", *CAPTURE, "session_id", "program_name").withColumn(
-        "_hex", F.upper(F.substr(F.col("program_name"), F.lit(32), F.lit(32))))
+    s = snapshots.withColumn("_hex", F.upper(F.substr(F.col("program_name"), F.lit(32), F.lit(32))))
     # Only agent programs carry an id. The others would all meet under one key.
     agent = F.coalesce(F.col("_hex").rlike("^[0-9A-F]{32}$"), F.lit(False))
     joined = s.where(agent).join(j, ["server", "_hex"], "left").unionByName(
@@ -327,7 +331,12 @@ def attribute_to_jobs(snapshots: DataFrame, jobs: DataFrame) -> DataFrame:
         F.col("program_name"), F.concat(F.lit('"'), F.col("_job_name"), F.lit('"')), F.lit(30), F.lit(34)
     )
     name = F.when(F.col("_job_name").isNotNull(), renamed).otherwise(F.col("program_name"))
-    return joined.select("row_id", *CAPTURE, "session_id", name.alias("program_name"))
+    return joined.withColumn("program_name", name).select(*snapshots.columns)
+
+
+def attribute_to_jobs(snapshots: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Per captured session, its program name as :func:`with_job_names` gives it."""
+    return with_job_names(snapshots.select("row_id", *CAPTURE, "session_id", "program_name"), jobs)
 
 
 _COLUMN_REFERENCE = (
@@ -375,16 +384,21 @@ def _zero(c: Column) -> Column:
     return F.coalesce(c, F.lit(0))
 
 
-def filter_sessions(snapshots: DataFrame, elapsed_s=None, cpu_s=None, logical_reads=None, reads=None,
-                    writes=None, tempdb_mb_min=None, requested_kb=None, blocking_s=None,
-                    read_only_dbs: DataFrame | None = None) -> DataFrame:
-    """Captured sessions meeting any set minimum (``>=``, NULL counts as 0). The blocking minimum passes every
-    row of a capture whose blocked rows wait at least ``blocking_s`` whole seconds in total. With no
-    minimum set, every row passes. Sessions in ``read_only_dbs`` (server, database_name: databases whose
-    local replica is a read-intent secondary) are left out first.
+def filter_sessions(snapshots: DataFrame, read_only_dbs: DataFrame | None = None, **minimums) -> DataFrame:
+    """Ids and elapsed time of the sessions that are :func:`passing` the minimums. Sessions in ``read_only_dbs`` (server,
+    database_name: databases whose local replica is a read-intent secondary) are left out first.
     """
     if read_only_dbs is not None:
         snapshots = snapshots.join(read_only_dbs.select("server", "database_name"), ["server", "database_name"], "left_anti")
+    return passing(snapshots, **minimums).select("row_id", *CAPTURE, "session_id", "elapsed_ms")
+
+
+def passing(snapshots: DataFrame, elapsed_s=None, cpu_s=None, logical_reads=None, reads=None, writes=None,
+            tempdb_mb_min=None, requested_kb=None, blocking_s=None) -> DataFrame:
+    """Captured sessions meeting any set minimum (``>=``, NULL counts as 0). The blocking minimum passes every
+    row of a capture whose blocked rows wait at least ``blocking_s`` whole seconds in total. With no
+    minimum set, every row passes.
+    """
     z = _zero
     tests = []
     if elapsed_s is not None:
@@ -412,7 +426,7 @@ def filter_sessions(snapshots: DataFrame, elapsed_s=None, cpu_s=None, logical_re
         for t in tests[1:]:
             cond = cond | t
         passed = s.where(cond)
-    return passed.select("row_id", *CAPTURE, "session_id", "elapsed_ms")
+    return passed.drop("_capture_blocked_s")
 
 
 def final_observations(history: DataFrame) -> DataFrame:
@@ -515,12 +529,7 @@ def session_view(snapshots: DataFrame, jobs: DataFrame, sleeping: int = 0, live_
         s = s.where(database.isNotNull())
     elif sleeping == 1:
         s = s.where(database.isNotNull() | (F.coalesce(F.col("open_tran"), F.lit(0)) >= 1))
-    grant = (
-        F.when(F.col("requested_kb").isNull(), F.lit(None).cast("string"))
-        .when(F.col("granted_kb").isNull(), F.lit("N/A"))
-        .when(F.col("granted_kb") < F.col("requested_kb"), F.lit("Query Granted Less Than Query Requested"))
-        .otherwise(F.lit("Memory Request Granted"))
-    )
+    grant = F.when(F.col("requested_kb").isNotNull(), grant_state())
     return s.select(
         "row_id",
         *CAPTURE,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import as_timestamp, ts_lit
 from fleetlens.operators import sessions as S
+from fleetlens.operators.triage import triage
 from fleetlens.sources.sinks import append_by_day, write_version
 from fleetlens.sources.tables import read_table
 
@@ -96,6 +97,16 @@ def filtered_sessions(spark: SparkSession, base_dir: str, elapsed_s=60, logical_
     return ordered.drop("_sort") if sort != "elapsed_ms" else ordered
 
 
+def session_triage(spark: SparkSession, base_dir: str, elapsed_s=60, logical_reads=1_000_000, sort: str = "elapsed_ms",
+                   descending: bool = True, **minimums) -> DataFrame:
+    """The sessions worth a look in every capture: what runs, who blocks it, what it waits for and what it uses. Requests in
+    read-intent secondaries are left out."""
+    tables = (read_table(spark, base_dir, t) for t in ("agent_jobs", "databases", "availability_groups"))
+    found = triage(_snapshots(spark, base_dir), *tables, elapsed_s=elapsed_s, logical_reads=logical_reads, **minimums)
+    key = F.col(sort)
+    return found.orderBy(key.desc_nulls_last() if descending else key.asc_nulls_last(), "row_id")
+
+
 def snapshot_final_observations(spark: SparkSession, base_dir: str) -> DataFrame:
     """The last observation of each running statement in the snapshot history, with counters in MB."""
     return S.final_observations(_snapshots(spark, base_dir))
@@ -265,3 +276,26 @@ SELECT row_id, server, session_id, database_name, captured_at, start_time, subst
     CAST(CAST((CAST(writes AS HUGEINT) * 800 * 2 + 1024) // 2048 AS DECIMAL(38,0)) * 0.01 AS DECIMAL(38,2)) AS writes_mb
 FROM l
 """
+
+# The rows that a triage keeps, with an as-of join to the group captures.
+TRIAGED_SESSIONS_SQL = """
+WITH heavy AS (
+    SELECT * FROM session_snapshots
+    WHERE (coalesce(elapsed_ms, 0) // 1000 >= 60 OR coalesce(logical_reads, 0) >= 1000000) AND host_name IS NOT NULL
+), primaries AS (
+    SELECT server, captured_at, coalesce(bool_or(primary_replica = server), false) AS is_primary
+    FROM availability_groups WHERE export = 'group' GROUP BY ALL
+), hidden AS (
+    SELECT h.row_id FROM heavy h ASOF LEFT JOIN primaries p ON p.server = h.server AND p.captured_at <= h.captured_at
+    WHERE h.request_id IS NOT NULL AND NOT coalesce(p.is_primary, false) AND EXISTS (
+        SELECT 1 FROM databases d JOIN availability_groups r ON r.server = d.server AND r.replica_id = d.replica_id
+        WHERE d.server = h.server AND d.database_id = h.database_id AND r.export = 'replica' AND r.replica_server = r.server
+            AND r.secondary_connections = 'READ_ONLY')
+)
+SELECT row_id, server, captured_at, session_id, status, login_name, host_name, database_name, elapsed_ms,
+    nullif(blocking_session_id, 0) AS blocked_by, wait_resource, open_tran, cpu_ms, logical_reads, reads, writes, requested_kb
+FROM heavy h
+WHERE row_id NOT IN (SELECT row_id FROM hidden) AND (request_id IS NOT NULL OR EXISTS (
+    SELECT 1 FROM session_snapshots w WHERE w.server = h.server AND w.captured_at = h.captured_at
+        AND w.blocking_session_id = h.session_id AND w.blocking_session_id > 0 AND w.session_id <> h.session_id))
+"""
