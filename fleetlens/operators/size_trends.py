@@ -1,9 +1,9 @@
 """Size trends: the latest report dates per server, the largest databases and tables on the latest date
 with their size on each report date, the full table inventory, and a straight-line growth forecast.
 
-Daily sizes are one partial aggregate per (server, object, date) that keeps the day's last sample; the
-report dates are a handful of rows per server, so joining them back is cheap. Ranking happens only over
-one day's objects per server, never over a server's whole history.
+The report dates are a handful of rows per server. The sizes on all of them are one partial aggregate per object, which
+keeps each date's last sample, and ranking happens only over the objects of one server. Where the history is stored by
+day, the dates are found from narrow columns, and sizes are read from the days of the report only.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import as_timestamp, size_label, ts_lit
+from fleetlens.sources.layout import DAY, only_days
 
 # Databases left out of the size trend: system databases and the administration database.
 EXCLUDED_DATABASES: tuple[str, ...] = ("master", "DBADB", "model", "msdb", "tempdb", "ReportServerTempDB")
@@ -29,7 +30,8 @@ def database_totals(sizes: DataFrame) -> DataFrame:
 
 def report_dates(sizes: DataFrame, as_of=None, n: int = 5) -> DataFrame:
     """Per server, the ``n`` latest distinct UTC dates with a database-total sample; slot 1 is the latest."""
-    days = database_totals(_until(sizes, as_of)).select("server", F.to_date("captured_at").alias("report_date"))
+    totals = database_totals(_until(sizes, as_of))
+    days = totals.select("server", (F.col(DAY) if DAY in sizes.columns else F.to_date("captured_at")).alias("report_date"))
     days = days.distinct()
     slot = F.row_number().over(Window.partitionBy("server").orderBy(F.desc("report_date")))
     return days.withColumn("slot", slot).where(F.col("slot") <= n).select(
@@ -37,50 +39,48 @@ def report_dates(sizes: DataFrame, as_of=None, n: int = 5) -> DataFrame:
     )
 
 
-def daily_sizes(rows: DataFrame, key: tuple[str, ...], extra: tuple[str, ...] = (),
-                dates: DataFrame | None = None) -> DataFrame:
-    """Each object's size per UTC date: that of the day's latest sample (plus ``extra`` columns of it).
+def daily_sizes(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """Each object's size per UTC date: that of the day's latest sample.
 
-    With ``dates`` (server, report_date), only those dates are aggregated. Sizes are carried as integer
-    hundredths, so the aggregate keeps fixed-width buffers and runs as a partial hash aggregate.
+    Sizes are carried as integer hundredths, so the aggregate keeps fixed-width buffers and runs as a partial hash
+    aggregate.
     """
-    dated = rows.withColumn("report_date", F.to_date("captured_at"))
-    if dates is not None:
-        dated = dated.join(dates.select("server", "report_date"), ["server", "report_date"], "left_semi")
     hundredths = (F.col("size_mb") * 100).cast("long")
-    aggs = [F.max_by(hundredths, "captured_at").alias("_h")] + [F.max_by(c, "captured_at").alias(c) for c in extra]
-    out = dated.groupBy("server", *key, "report_date").agg(*aggs)
+    out = rows.groupBy("server", *key, F.to_date("captured_at").alias("report_date")).agg(
+        F.max_by(hundredths, "captured_at").alias("_h"))
     size = (F.col("_h").cast("decimal(38,0)") / 100).cast("decimal(38,2)")
-    return out.select("server", *key, "report_date", size.alias("size_mb"), *extra)
+    return out.select("server", *key, "report_date", size.alias("size_mb"))
 
 
 def _excluded(db: str, names) -> F.Column:
     return F.lower(F.col(db)).isin([x.lower() for x in names])
 
 
-def _trend(daily: DataFrame, dates: DataFrame, key: tuple[str, ...], k: int | None,
-           keep_cols: tuple[str, ...] = ()) -> DataFrame:
-    latest_day = dates.where(F.col("slot") == 1).select("server", "report_date")
-    on_latest = daily.join(latest_day, ["server", "report_date"], "left_semi")
-    order = [F.desc_nulls_last("size_mb")] + [F.asc(c) for c in key]
-    ranked = on_latest.withColumn("rank", F.row_number().over(Window.partitionBy("server").orderBy(*order)))
+def _trend(rows: DataFrame, dates: DataFrame, key: tuple[str, ...], n: int, k: int | None) -> DataFrame:
+    """The objects with a sample on their server's latest date, ranked by size there, with their size on each date."""
+    dated = only_days(rows, dates, "report_date").withColumn("report_date", F.to_date("captured_at")).join(
+        dates, ["server", "report_date"])
+    dated = dated.withColumn("_h", (F.col("size_mb") * 100).cast("long"))  # fixed width, for a hash aggregate
+    last = [F.expr(f"max_by(_h, captured_at) FILTER (WHERE slot = {i})").alias(f"_h{i}") for i in range(1, n + 1)]
+    newest = F.expr("max_by(row_count, captured_at) FILTER (WHERE slot = 1)").alias("row_count")
+    objects = dated.groupBy("server", *key).agg(*last, newest, F.count_if(F.col("slot") == 1).alias("_n")).where("_n > 0")
+    order = [F.desc_nulls_last("_h1")] + [F.asc(c) for c in key]
+    ranked = objects.withColumn("rank", F.row_number().over(Window.partitionBy("server").orderBy(*order)))
     if k is not None:
         ranked = ranked.where(F.col("rank") <= k)
-    kept = ranked.select("server", *key, F.col("rank").cast("int").alias("rank"), *keep_cols)
-    slots = kept.join(dates, "server")
-    per_day = daily.select("server", *key, "report_date", "size_mb")
-    joined = slots.join(per_day, ["server", *key, "report_date"], "left")
-    return joined.withColumn("size_label", size_label("size_mb"))
+    hundredths = F.get(F.array(*[f"_h{i}" for i in range(1, n + 1)]), F.col("slot") - 1)
+    size = (hundredths.cast("decimal(38,0)") / 100).cast("decimal(38,2)")
+    return ranked.join(dates, "server").select(
+        "server", F.col("rank").cast("int").alias("rank"), *key, "row_count", "slot", "report_date", size.alias("size_mb"),
+    ).withColumn("size_label", size_label("size_mb"))
 
 
 def database_size_trend(sizes: DataFrame, as_of=None, n: int = 5, k: int = 10,
                         exclude=EXCLUDED_DATABASES) -> DataFrame:
     """Per server, the ``k`` largest databases on the latest report date, with size and label per report date."""
     s = _until(sizes, as_of)
-    dates = report_dates(s, None, n)
-    daily = daily_sizes(database_totals(s).where(~_excluded("database_name", exclude)), ("database_name",), dates=dates)
-    out = _trend(daily, dates, ("database_name",), k)
-    return out.select("server", "rank", "database_name", "slot", "report_date", "size_mb", "size_label")
+    totals = database_totals(s).where(~_excluded("database_name", exclude))
+    return _trend(totals, report_dates(s, None, n), ("database_name",), n, k).drop("row_count")
 
 
 def table_size_trend(sizes: DataFrame, as_of=None, n: int = 5, k: int | None = 10,
@@ -89,29 +89,14 @@ def table_size_trend(sizes: DataFrame, as_of=None, n: int = 5, k: int | None = 1
     with size and label per report date.
     """
     s = _until(sizes, as_of)
-    dates = report_dates(s, None, n)
-    tables = s.where(F.col("table_name").isNotNull())
-    if exclude:
-        tables = tables.where(~_excluded("database_name", exclude))
-    daily = daily_sizes(tables, TABLE_KEY, dates=dates)
-    out = _trend(daily, dates, TABLE_KEY, k)
-    return out.select("server", "rank", *TABLE_KEY, "slot", "report_date", "size_mb", "size_label")
+    tables = s.where(F.col("table_name").isNotNull() & ~_excluded("database_name", exclude))
+    return _trend(tables, report_dates(s, None, n), TABLE_KEY, n, k).drop("row_count")
 
 
 def table_size_inventory(sizes: DataFrame, as_of=None, n: int = 5) -> DataFrame:
     """Every table present on the latest report date, with its latest row count and size per report date."""
     s = _until(sizes, as_of)
-    dates = report_dates(s, None, n)
-    tables = s.where(F.col("table_name").isNotNull())
-    daily = daily_sizes(tables, TABLE_KEY, extra=("row_count",), dates=dates)
-    latest_day = dates.where(F.col("slot") == 1).select("server", "report_date")
-    counts = daily.join(latest_day, ["server", "report_date"], "left_semi").select(
-        "server", *TABLE_KEY, "row_count"
-    )
-    out = _trend(daily.drop("row_count"), dates, TABLE_KEY, None).join(counts, ["server", *TABLE_KEY], "left")
-    return out.select(
-        "server", "rank", *TABLE_KEY, "row_count", "slot", "report_date", "size_mb", "size_label"
-    )
+    return _trend(s.where(F.col("table_name").isNotNull()), report_dates(s, None, n), TABLE_KEY, n, None)
 
 
 def growth_forecast(sizes: DataFrame, as_of, horizon_days: int = 30, min_dates: int = 3) -> DataFrame:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions.columns import ts_lit
+
 DAY = "day"
 
 # The time column that decides each table's day partition.
@@ -28,6 +30,27 @@ TIME_COLUMNS: dict[str, str] = {
 }
 
 
+def only_days(df: DataFrame, needed: DataFrame, column: str = DAY) -> DataFrame:
+    """``df`` without the day partitions that ``needed`` doesn't name in ``column``; a table without them stays as it is.
+
+    The days are fetched first (at most one row per calendar day), so that the scan lists and reads no others."""
+    if DAY not in df.columns:
+        return df
+    return df.where(F.col(DAY).isin([r[0] for r in needed.select(column).distinct().collect()]))
+
+
+def newest_days(df: DataFrame, ts_col: str, as_of=None) -> DataFrame:
+    """Per server, the latest day partition with rows at or before ``as_of``. Of all days but that of ``as_of`` itself, only
+    the server names are read."""
+    if as_of is None:
+        found = df.select("server", DAY)
+    else:
+        last = F.to_date(ts_lit(as_of))
+        found = df.where(F.col(DAY) < last).select("server", DAY).unionByName(
+            df.where((F.col(DAY) == last) & (F.col(ts_col) <= ts_lit(as_of))).select("server", DAY))
+    return found.groupBy("server").agg(F.max(DAY).alias(DAY))
+
+
 def write_by_day(df: DataFrame, path: str, ts_col: str, writers_per_day: int = 8) -> None:
     """Write ``df`` to a new dataset at ``path`` partitioned by the UTC day of ``ts_col``."""
     salt = F.pmod(F.xxhash64(*df.columns), F.lit(writers_per_day))

@@ -1,12 +1,18 @@
 """The day-partitioned layout gives the same answers as single files, and time windows prune days."""
 
+import re
 import tempfile
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 
+from fleetlens.operators.capacity import latest_capture
 from fleetlens.plans import backups, capacity, jobs, logs, metrics, queries, size_trends, waits
 from fleetlens.plans.layout import partition_tables_by_day
+from fleetlens.sources.layout import write_by_day
+from fleetlens.sources.tables import read_table
+from tests.helpers import make, ts
 from tests.oracle import rows_of_spark
 
 
@@ -18,7 +24,8 @@ def by_day(spark, sf001):
 
 
 JOBS = [metrics.cpu_summary, metrics.ple_summary, capacity.disk_space_alert, capacity.reclaimable_space,
-        size_trends.table_size_trend, backups.backup_freshness, queries.long_query_histogram,
+        size_trends.size_report_dates, size_trends.database_size_trend, size_trends.table_size_trend,
+        size_trends.table_size_inventory, capacity.database_file_usage, backups.backup_freshness, queries.long_query_histogram,
         queries.head_blocker_status, logs.recent_error_lines, logs.error_message_summary, jobs.maintenance_coverage,
         waits.hourly_wait_profile]
 
@@ -36,9 +43,41 @@ def test_recent_jobs_prune_day_partitions(spark, by_day):
     assert scans and all("PartitionFilters: [isnotnull(day" in line for line in scans)
 
 
-def test_windowed_deltas_look_back_past_the_prior_day(spark):
-    from tests.helpers import make, ts
+def days_of(spark, job, column):
+    """What a job returns, and the days to which its scans of ``column`` are limited."""
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    found = job()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    scans = [line for line in plan.split("\n") if "FileScan parquet" in line and column in line.split("ReadSchema")[1]]
+    filters = [re.search(r"PartitionFilters: \[(.*?)\], PushedFilters", line)[1] for line in scans]
+    return found, [{d[-2:] for d in re.findall(r"\d{4}-\d\d-\d\d", re.search(r"IN(?:SET)? \(?(.*)", f)[1])} for f in filters]
+
+
+def test_latest_captures_read_the_days_that_hold_them(spark):
+    # Made-up captures: one server is seen every day, one was seen last three weeks ago, one only after the moment asked for.
+    rows = [{"server": s, "captured_at": ts(f"2026-12-{d:02d} 06:00:00"), "database_id": 2, "file_id": 1, "size_pages": d, "used_pages": 1}
+            for s, days in (("a", range(1, 31)), ("b", range(1, 9)), ("c", [30])) for d in days]
+    rows.append({**rows[0], "captured_at": ts("2026-12-29 00:00:00"), "size_pages": 99})
+    base = tempfile.mkdtemp(prefix="captures-")
+    write_by_day(make(spark, "db_files", rows), f"{base}/db_files.parquet", "captured_at")
+    found, days = days_of(spark, lambda: latest_capture(read_table(spark, base, "db_files"), "2026-12-29 00:00:00"), "size_pages")
+    assert {(r.server, r.size_pages) for r in found.collect()} == {("a", 99), ("b", 8)}
+    assert days == [{"08", "29"}]
+
 
+def test_size_trends_read_the_days_of_the_report(spark):
+    days = {"a": range(1, 29), "b": [1, 2, 3, 20]}
+    rows = [{"server": s, "captured_at": ts(f"2026-12-{d:02d} 11:00:00"), "database_name": "x", "size_mb": Decimal(d)} for s in days for d in days[s]]
+    base = tempfile.mkdtemp(prefix="sizes-")
+    write_by_day(make(spark, "size_history", rows), f"{base}/size_history.parquet", "captured_at")
+    found, read = days_of(spark, lambda: size_trends.database_size_trend(spark, base), "size_mb")
+    assert {(r.server, r.slot, int(r.size_mb)) for r in found.collect()} == {
+        (s, i, d) for s in days for i, d in enumerate(sorted(days[s])[:-6:-1], 1)}
+    assert read == [{"24", "25", "26", "27", "28", "01", "02", "03", "20"}]
+
+
+def test_windowed_deltas_look_back_past_the_prior_day(spark):
     # Made-up captures: series A last seen three days before the window, series B new in the window.
     rows = [
         {"server": "s", "captured_at": ts(at), "wait_type": t, "wait_ms": v, "signal_ms": 0, "task_count": n,
