@@ -31,14 +31,14 @@ RANKED, SIDE = 1 << 18, 512
 #: Bits of the map of frequent items without a rank, and of each of its parts, which Spark's functions fix.
 MAP_BITS, PART_BITS = 1 << 26, 1 << 15
 #: Ids that a task counts at once, and distinct words that it adds up before it passes them on.
-AT_ONCE, WORDS_AT_ONCE = 3_000_000, 400_000
+AT_ONCE, WORDS_AT_ONCE = 1_000_000, 400_000
 #: A mark that UTF-8 never contains stands for the end of a piece; [.,;:!?\x0A-\x0D] end one.
 END = b"\xff"
 FOLDED = bytes.maketrans(b".,;:!?\x0b\x0c\rABCDEFGHIJKLMNOPQRSTUVWXYZ", b"\n" * 9 + b"abcdefghijklmnopqrstuvwxyz")
 LOW, TOP = np.uint64((1 << 62) - 1), np.uint64(1 << 62)
 
 
-def _grouped_words(batch: pa.RecordBatch, chars: int = 8_000_000) -> Iterator[tuple[str, list[bytes]]]:
+def _grouped_words(batch: pa.RecordBatch, chars: int = 3_000_000) -> Iterator[tuple[str, list[bytes]]]:
     """The words of the texts of each group, with END between pieces, in portions of about ``chars`` characters."""
     waiting: dict[str, list[str]] = {}
     size = 0

@@ -24,6 +24,7 @@ from sentencepiece import SentencePieceProcessor
 
 from fleetlens.llm.frames import with_fields
 from fleetlens.llm.tokens import portions, tokenizer_file
+from fleetlens.llm.workers import kept
 
 #: Characters of the words that a worker remembers. The memory is emptied when full, so it stays bounded.
 REMEMBERED = 8_000_000
@@ -35,8 +36,6 @@ CHUNK = re.compile(r" +[^ \n]*|\n[^ \n]*")
 class PieceEncoder:
     """Encodes and decodes as the sentencepiece library does, begin and end ids included."""
 
-    _kept: dict[bytes, PieceEncoder] = {}
-
     def __init__(self, model: bytes):
         self.library = SentencePieceProcessor(model_proto=model)
         pieces = [self.library.id_to_piece(i) for i in range(self.library.get_piece_size())]
@@ -50,9 +49,7 @@ class PieceEncoder:
     @classmethod
     def of(cls, model: bytes) -> PieceEncoder:
         """The encoder of this worker process; later tasks profit from the words of earlier ones."""
-        if model not in cls._kept:
-            cls._kept = {model: cls(model)}
-        return cls._kept[model]
+        return kept((cls, model), lambda: cls(model))
 
     def chunks(self, text: str) -> list[str]:
         """The text's marked words, each without its last marker; one that starts with a line feed has none."""

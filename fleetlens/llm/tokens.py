@@ -8,11 +8,16 @@ import re
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words that a worker remembers. The memory is emptied when full, so it stays bounded on any corpus.
-REMEMBERED = 1_500_000
+from fleetlens.llm.workers import kept
+
+#: Words after which a worker starts a new memory. It keeps the last one beside it, from which words in use move over, so
+#: frequent words stay and memory is bounded on any corpus.
+REMEMBERED = 350_000
+#: Words that the tokenizer gets at once; its own records of a token are many times larger than the token.
+AT_ONCE = 8_000
 #: A full stop or comma between a letter and a space is a token of its own; apart from it, the word is one that
-#: is often known already.
-WORD_END = re.compile(r"(?<=[^\W_])([.,]) ")
+#: is often known already. In lower case, İ ends in a combining dot, which the tokenizer does not part from a mark.
+WORD_END = re.compile(r"(?<=[^\W_İ])([.,]) ")
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
@@ -33,18 +38,15 @@ class WordEncoder:
     White space separates tokens for such a tokenizer, so a text's ids are those of its words in a row.
     """
 
-    _kept: dict[str, WordEncoder] = {}
-
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._known: dict[str, bytes] = {}
+        self._before: dict[str, bytes] = {}
 
     @classmethod
     def of(cls, definition: str) -> WordEncoder:
         """The encoder of this worker process; later tasks profit from the words of earlier ones."""
-        if definition not in cls._kept:
-            cls._kept = {definition: cls(definition)}
-        return cls._kept[definition]
+        return kept((cls, definition), lambda: cls(definition))
 
     def _learn(self, words: list[str]) -> None:
         text = "\n".join(words)
@@ -62,10 +64,13 @@ class WordEncoder:
         out = []
         for some in portions(texts):
             if len(self._known) > REMEMBERED:
-                self._known.clear()
+                self._known, self._before = {}, self._known
             split = [_words(t or "") for t in some]
-            if new := sorted(set().union(*split).difference(self._known)):
-                self._learn(new)
+            missing = set().union(*split).difference(self._known)
+            self._known.update((w, self._before[w]) for w in missing.intersection(self._before))
+            new = sorted(missing.difference(self._known))
+            for i in range(0, len(new), AT_ONCE):
+                self._learn(new[i:i + AT_ONCE])
             known = self._known.__getitem__
             out += [np.frombuffer(b"".join([*map(known, words), end]), np.uint32) for words in split]
         return out

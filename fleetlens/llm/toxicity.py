@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.frames import free_name, with_fields
+from fleetlens.llm.workers import release
 
 TOKEN = re.compile(r"\w+|[\"“”„«»‹›‘’]")
 QUOTES = frozenset("\"“”„«»‹›‘’")
@@ -117,7 +118,7 @@ class Scorer:
     def features(self, text: str | None) -> np.ndarray:
         """1, exact weight, inexact weight, mentions, crowded matches, log of all matches."""
         tokens = TOKEN.findall((text or "").lower())
-        if len(self.harmless) > 500_000:  # bounds the memory of a long-lived worker; words are matched anew
+        if len(self.harmless) > 200_000:  # bounds the memory of a long-lived worker; words are matched anew
             self.harmless.clear()
         for w in set(tokens) - self.harmless:
             if w not in self.hits:
@@ -223,6 +224,7 @@ def learn(docs: DataFrame, labels: DataFrame, per_class: int = 3000, max_terms:
 def score_toxicity(df: DataFrame, model: ToxicityModel, text: str = "text", score: str = "score") -> DataFrame:
     """Adds a score between 0 and 1 to every row; higher means likelier toxic."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         scorer = model.scorer()
         for batch in batches:
             scores = [scorer.score(t) for t in batch.column(text).to_pylist()]

@@ -1,6 +1,7 @@
 """Operators on single texts, against plain Python or the libraries they must agree with."""
 
 import base64
+import random
 import re
 import zlib
 from collections import Counter
@@ -11,7 +12,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fleetlens.llm import byte_bpe, html_text, language_id, packing, quality_rules, token_files, toxicity
+from fleetlens.llm import byte_bpe, html_text, language_id, packing, quality_rules, token_files, tokens, toxicity
 from fleetlens.llm.tokens import tokenizer_file
 from tests.llm.rows import SCHEMA, documents, prose
 
@@ -156,3 +157,16 @@ def test_training_reads_articles_after_long_styles(spark, monkeypatch):
     page = f"<style>{'p {margin: 0} ' * 5000}</style><nav><p>Home</nav><article><p>Long ago</article>"
     known = html_text.learn(spark.createDataFrame([(page,)], "html string"))
     assert known[0] == (html_text.blocks(page), [0, 1])
+
+
+def test_word_ids_equal_the_tokenizer(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 900)  # words leave the memory and come back
+    with open(tokenizer_file(), encoding="utf-8") as f:
+        definition = f.read()
+    encoder, library, rng = tokens.WordEncoder(definition), Tokenizer.from_str(definition), random.Random(4)
+    parts = [" ", " ", ".", ". ", ", ", "İ", "i̇", "Kaya", "é", "é", "ß", "ǅ", "\x1c", "\x00", "‍", "_", "7", "日本", "'s", "🎉", "\n", "ab"]
+    texts = ["M. İ. Kaya", *("".join(rng.choices(parts, k=rng.randint(1, 14))) for _ in range(20_000))]
+    for i in range(0, len(texts), 500):
+        some = texts[i:i + 500]
+        for text, ids in zip(some, encoder.encode(some, 1)):
+            assert ids.tolist() == [*library.encode(text, add_special_tokens=False).ids, 1], repr(text)
