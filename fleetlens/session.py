@@ -70,7 +70,8 @@ def run_dir(spark: SparkSession, label: str) -> str:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its filesystem (local, HDFS or object store)."""
+    """Whether ``path`` exists on its filesystem (local, HDFS or object store); it may hold ``*`` for any name."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.globStatus(p)) if "*" in path else fs.exists(p)

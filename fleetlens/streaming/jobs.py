@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import timedelta
+from math import gcd
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ from fleetlens.streaming.store import (
 )
 
 CAPTURE = ("server", "captured_at")
+#: Later than every batch of a stream.
+LAST_EPOCH = 1 << 40
 
 
 @dataclass
@@ -171,7 +174,7 @@ def stream_wait_profile(spark: SparkSession, source_dir: str, root: str, files_p
 
     stream = stream_table(spark, source_dir, "wait_stats", files_per_trigger)
     run_until_done(stream, folders.checkpoint, process)
-    last, _ = advance_newest(spark, folders.progress, 1 << 40, None)
+    last, _ = advance_newest(spark, folders.progress, LAST_EPOCH, None)
     still_open = _profile_of_hours(spark, folders, None, None if last is None else last - delay)
     done = read_store(spark, folders.emitted)
     return still_open if done is None else done.drop("epoch").unionByName(still_open)
@@ -205,21 +208,24 @@ def stream_counter_samples(spark: SparkSession, source_dir: str, root: str, file
 # ---------------------------------------------------------------- trailing metric windows
 
 
-def _window_summary(samples_cpu: DataFrame, samples_ple: DataFrame, window: str, slide: str, floor: int) -> DataFrame:
-    cpu = samples_cpu.select("server", F.window("captured_at", window, slide).alias("w"),
-                             F.col("total_cpu").alias("cpu"), F.lit(None).cast("long").alias("ple"))
-    ple = samples_ple.select("server", F.window("logged_at", window, slide).alias("w"),
-                             F.lit(None).cast("long").alias("cpu"), F.col("ple"))
-    both = cpu.unionByName(ple)
-    return both.groupBy("server", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end")).agg(
-        F.min("cpu").alias("min_cpu"),
-        F.max("cpu").alias("max_cpu"),
-        idiv(F.sum("cpu"), F.count("cpu")).alias("avg_cpu"),
-        F.min("ple").alias("min_ple"),
-        F.max("ple").alias("max_ple"),
-        idiv(F.sum("ple"), F.count("ple")).alias("avg_ple"),
-        F.count_if(F.col("ple") < floor).alias("below_floor"),
-    )
+def _window_summary(samples_cpu: DataFrame, samples_ple: DataFrame, span: timedelta, slide: timedelta, floor: int) -> DataFrame:
+    """The windows of the samples. Each sample is summed up once, in the longest stretch that windows share as a whole, and
+    the windows are put together from these stretches."""
+    lengths = [int(x.total_seconds()) for x in (span, slide)]
+    window, step, shared = (f"{n} seconds" for n in (*lengths, gcd(*lengths)))
+    cpu = samples_cpu.select("server", F.col("captured_at").alias("at"), F.col("total_cpu").alias("cpu"),
+                             F.lit(None).cast("long").alias("ple"))
+    ple = samples_ple.select("server", F.col("logged_at").alias("at"), F.lit(None).cast("long").alias("cpu"), "ple")
+    parts = cpu.unionByName(ple).groupBy("server", F.window("at", shared).alias("part")).agg(
+        *[f(kind).alias(f"{name}_{kind}") for kind in ("cpu", "ple")
+          for name, f in (("min", F.min), ("max", F.max), ("sum", F.sum), ("n", F.count))],
+        F.count_if(F.col("ple") < floor).alias("below_floor"))
+    windows = parts.withColumn("w", F.window(F.col("part.start"), window, step))
+    return windows.groupBy("server", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end")).agg(
+        *[c for kind in ("cpu", "ple") for c in (
+            F.min(f"min_{kind}").alias(f"min_{kind}"), F.max(f"max_{kind}").alias(f"max_{kind}"),
+            F.when(F.sum(f"n_{kind}") > 0, idiv(F.sum(f"sum_{kind}"), F.sum(f"n_{kind}"))).alias(f"avg_{kind}"))],
+        F.sum("below_floor").alias("below_floor"))
 
 
 def stream_metric_summary(spark: SparkSession, source_dir: str, root: str, files_per_trigger: int | None = None,
@@ -233,7 +239,6 @@ def stream_metric_summary(spark: SparkSession, source_dir: str, root: str, files
     """
     folders = StreamFolders(root)
     span = timedelta(hours=24)
-    window, step = f"{int(span.total_seconds())} seconds", f"{int(slide.total_seconds())} seconds"
 
     def process(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
@@ -247,16 +252,13 @@ def stream_metric_summary(spark: SparkSession, source_dir: str, root: str, files
                 (F.col("capture_day") >= F.to_date(F.lit(lo))) & (F.col("capture_day") <= F.to_date(F.lit(hi)))
             ).drop("epoch", "capture_day").join(batch.select("server").distinct(), "server", "left_semi")
             nearby = raw.where((F.col("captured_at") > F.lit(lo)) & (F.col("captured_at") < F.lit(hi)))
-            summary = _window_summary(M.cpu_samples(nearby), M.page_life_samples(nearby), window, step, floor)
+            summary = _window_summary(M.cpu_samples(nearby), M.page_life_samples(nearby), span, slide, floor)
             summary = summary.where((F.col("window_end") > F.lit(bounds["lo"])) & (F.col("window_start") <= F.lit(bounds["hi"])))
             upsert_groups(summary, summary.select("server", "window_start"), folders.out, epoch, ("server", "window_start"))
         finally:
             batch.unpersist()
 
-    stream = stream_table(spark, source_dir, "perf_counters", files_per_trigger).withWatermark(
-        "captured_at", f"{int(delay.total_seconds())} seconds"
-    )
-    run_until_done(stream, folders.checkpoint, process)
+    run_until_done(stream_table(spark, source_dir, "perf_counters", files_per_trigger), folders.checkpoint, process)
     out = current_rows(read_store(spark, folders.out), ("server", "window_start"))
     longs = ("min_cpu", "max_cpu", "avg_cpu", "min_ple", "max_ple", "avg_ple", "below_floor")
     return out.select("server", "window_start", "window_end", *[F.col(c).cast("long").alias(c) for c in longs])
@@ -329,12 +331,13 @@ def stream_log_digests(spark: SparkSession, source_dir: str, root: str, servers:
     """Per server and hour: the error log lines as an XML digest, the SQL-related OS events and, when the job
     definitions ``jobs`` are given, the job steps of the arriving ``job_history`` rows as text digests.
 
-    An hour has a row when it has a line, an event or a step. It is written once, when the newest log line is
-    ``delay`` past its end (72 hours by default, above the lateness of the collectors). Hours still open are
+    An hour has a row when it has a line, an event or a step. It is written once, when the newest log line and, with
+    ``jobs``, the newest job run are both ``delay`` past its end (72 hours by default, above the lateness of the
+    collectors): the input that lags behind decides. Hours still open are
     computed from the stored rows when the result is read. Each batch reads only the days that can hold rows of
     the hours it closes, and the few lines without a collection time."""
     folders, job_folders = StreamFolders(root), StreamFolders(f"{root}/job_history")
-    server_names = servers.select("server")
+    server_names, closed = servers.select("server"), f"{root}/closed"
 
     def digests(watermark, previous) -> DataFrame | None:
         since = None if previous is None else previous - timedelta(hours=1)
@@ -383,20 +386,26 @@ def stream_log_digests(spark: SparkSession, source_dir: str, root: str, servers:
         return out.drop("server").withColumnRenamed("of", "server")
 
     def store_runs(batch: DataFrame, epoch: int) -> None:
-        day = F.to_date(F.col("run_date").cast("string"), "yyyyMMdd")
-        # A run of any length starts on its date; packed times may reach into the next day.
-        write_epoch(batch.withColumn("run_day", day), job_folders.raw, epoch, ("run_day",))
+        # A run of any length starts on its date; packed times may reach into the next day. An invalid date is NULL.
+        runs = J.with_run_at(batch)
+        write_epoch(runs.withColumn("run_day", F.to_date("run_at")).drop("run_at"), job_folders.raw, epoch, ("run_day",))
+        advance_newest(spark, job_folders.progress, epoch, runs.agg(F.max("run_at")).first()[0])
 
     def process(batch: DataFrame, epoch: int) -> None:
         write_epoch(batch.withColumn("log_day", F.to_date("logged_at")), folders.raw, epoch, ("log_day",))
-        before, newest = advance_newest(spark, folders.progress, epoch, batch.agg(F.max("logged_at")).first()[0])
+        _, newest = advance_newest(spark, folders.progress, epoch, batch.agg(F.max("logged_at")).first()[0])
+        if jobs is not None:
+            _, newest_run = advance_newest(spark, job_folders.progress, LAST_EPOCH, None)
+            newest = None if newest is None or newest_run is None else min(newest, newest_run)
+        # What both inputs have passed is recorded per batch, so that the hours of successive batches are disjoint.
+        before, reached = advance_newest(spark, closed, epoch, newest)
         if newest is not None:
-            write_epoch(digests(newest - delay, None if before is None else before - delay), folders.emitted, epoch)
+            write_epoch(digests(reached - delay, None if before is None else before - delay), folders.emitted, epoch)
 
     if jobs is not None:
         run_until_done(stream_table(spark, source_dir, "job_history", files_per_trigger), job_folders.checkpoint, store_runs)
     run_until_done(stream_table(spark, source_dir, "log_lines", files_per_trigger), folders.checkpoint, process)
-    last, _ = advance_newest(spark, folders.progress, 1 << 40, None)
+    last, _ = advance_newest(spark, closed, LAST_EPOCH, None)
     still_open, done = digests(None, None if last is None else last - delay), read_store(spark, folders.emitted)
     if still_open is None:
         return spark.createDataFrame([], "server string, hour timestamp, error_log_xml string, os_events_text string")

@@ -31,8 +31,8 @@ def write_epoch(df: DataFrame, path: str, epoch: int, partition_by: tuple[str, .
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame | None:
-    """The store at ``path`` (every epoch), or None before its first batch."""
-    if not path_exists(spark, path):
+    """The store at ``path`` (every epoch), or None before the first batch that wrote a row."""
+    if not path_exists(spark, f"{path}/epoch=*"):
         return None
     return spark.read.parquet(path)
 

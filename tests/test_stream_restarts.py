@@ -18,6 +18,8 @@ from fleetlens.operators import metrics as M
 from fleetlens.plans import metrics, waits
 from fleetlens.sources.tables import read_table, stream_table
 from fleetlens.streaming import jobs as S
+from fleetlens.streaming.store import read_store
+from tests.helpers import make, ts
 from tests.oracle import rows_of_spark
 
 
@@ -114,3 +116,28 @@ def test_closed_hours_stay_when_input_follows_a_complete_run(spark, sf001):
         assert not before - Counter(rows_of_spark(spark.read.parquet(written), cols))
     expected = waits.W.with_overall_grade(waits.hourly_wait_profile(spark, sf001, lookback=None))
     assert Counter(rows_of_spark(out, expected.columns)) == Counter(rows_of_spark(expected))
+
+
+def test_hours_close_when_lines_and_job_runs_have_passed_them(spark):
+    # Made-up rows: the log is five days ahead of the job runs, one of which has no valid date.
+    root, src = tempfile.mkdtemp(prefix="lagging-"), tempfile.mkdtemp(prefix="lagging-src-")
+    line = lambda i, at: {"entry_id": i, "server": "a", "source": "errorlog", "logged_at": ts(at), "process_info": "Backup", "text": "x"}
+    run = lambda i, day, hour: {"instance_id": i, "server": "a", "job_id": "j", "step_id": 1, "step_name": "s", "run_status": 1,
+                                "run_date": day, "run_time": hour * 10000, "run_duration": 0, "message": "m"}
+    servers, jobs = make(spark, "servers", [{"server": "a"}]), make(spark, "agent_jobs", [{"server": "a", "job_id": "j", "name": "n"}])
+
+    def arrive(name, table, rows):
+        pq.write_table(make(spark, table, rows).toArrow(), f"{src}/{table}-{name}.parquet")
+        return {r.hour.isoformat()[5:13]: r.job_steps_text for r in S.stream_log_digests(spark, src, root, servers, jobs).collect()}
+
+    def written():
+        store = read_store(spark, S.StreamFolders(root).emitted)
+        return set() if store is None else {r.hour.isoformat()[5:13] for r in store.select("hour").collect()}
+
+    pq.write_table(make(spark, "job_history", [run(1, 20261201, 8), run(2, 0, 9)]).toArrow(), f"{src}/job_history-0.parquet")
+    first = arrive("0", "log_lines", [line(1, "2026-12-01 08:10:00"), line(2, "2026-12-06 10:00:00")])
+    assert set(first) == {"12-01T08", "12-06T10"} and written() == set()
+    pq.write_table(make(spark, "job_history", [run(3, 20261201, 12), run(4, 20261205, 7)]).toArrow(), f"{src}/job_history-1.parquet")
+    second = arrive("1", "log_lines", [line(3, "2026-12-06 11:00:00")])
+    assert written() == {"12-01T08", "12-01T12"} and " | n | s | " in second["12-01T12"]
+    assert set(second) == {"12-01T08", "12-01T12", "12-05T07", "12-06T10", "12-06T11"}
