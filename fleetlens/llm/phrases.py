@@ -218,19 +218,17 @@ def _longer(sequences: DataFrame, ranks: Ranks, longer: Ranks) -> DataFrame:
     return staged(sequences.mapInArrow(join, "ids binary"), "phrase-ids")
 
 
-def _count(sequences: DataFrame, ranks: Ranks) -> DataFrame:
-    """How often each pair of neighbours occurs: the codes of both (``a``, ``b``), of the pair, and ``n``."""
+def _count(sequences: DataFrame, ranks: Ranks, least: int) -> DataFrame:
+    """The pairs of neighbours that occur ``least`` times or more: the codes of both (``a``, ``b``), of the pair, and ``n``."""
     sent = sequences.sparkSession.sparkContext.broadcast(ranks)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[np.ndarray] = []
 
         def flush() -> Iterator[pa.RecordBatch]:
-            left, right, n = count_pairs(np.concatenate([np.zeros(0, np.int64), *waiting]))
-            left, right = sent.value.codes_of(left), sent.value.codes_of(right)
-            columns = [left.view(np.int64), right.view(np.int64), _pair_codes(left, right).view(np.int64), n]
-            for at in range(0, len(n), 100_000):
-                yield pa.RecordBatch.from_arrays([pa.array(c[at:at + 100_000]) for c in columns], names=["a", "b", "code", "n"])
+            columns = count_pairs(np.concatenate([np.zeros(0, np.int64), *waiting]))
+            for at in range(0, len(columns[0]), 100_000):
+                yield pa.RecordBatch.from_arrays([pa.array(c[at:at + 100_000]) for c in columns], names=["a", "b", "n"])
             waiting.clear()
 
         for batch in batches:
@@ -240,8 +238,15 @@ def _count(sequences: DataFrame, ranks: Ranks) -> DataFrame:
                     yield from flush()
         yield from flush()
 
-    found = sequences.mapInArrow(count, "a long, b long, code long, n long")
-    return found.groupBy("a", "b", "code").agg(F.sum("n").alias("n"))
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = (sent.value.codes_of(batch.column(c).to_numpy(zero_copy_only=False)) for c in ("a", "b"))
+            codes = [x.view(np.int64) for x in (left, right, _pair_codes(left, right))]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, codes), batch.column("n")], names=["a", "b", "code", "n"])
+
+    # Ranks are small numbers, which take far less room in a shuffle than codes.
+    found = sequences.mapInArrow(count, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
+    return found.where(F.col("n") >= least).mapInArrow(code, "a long, b long, code long, n long")
 
 
 def frequent_phrases(docs: DataFrame, group: str = "lang", text: str = "text", longest: int = 5, least: int = 100,
@@ -260,7 +265,7 @@ def frequent_phrases(docs: DataFrame, group: str = "lang", text: str = "text", l
     sequences = _sequences(docs, ranks)
     found = []
     for size in range(2, longest + 1):
-        pairs = _count(sequences, ranks).where(F.col("n") >= least)
+        pairs = _count(sequences, ranks, least)
         left = items.select("group", F.col("code").alias("a"), F.col("phrase").alias("first"), "firsts")
         right = items.select(F.col("code").alias("b"), F.substring_index("phrase", " ", -1).alias("last"), "lasts")
         longer = staged(pairs.join(left, "a").join(right, "b").select(
