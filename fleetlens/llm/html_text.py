@@ -8,7 +8,8 @@ It is trained on a bounded sample of the pages themselves. Pages that mark their
 the blocks of a page are also set into other common page layouts, so that the model learns layouts the sample
 lacks. Extraction is one narrow stage over whole pages.
 
-Defined results: NULL, empty and text-free pages have the text "". A corpus without a page that marks its
+Defined results: NULL, empty and text-free pages have the text "". Repeated rows are read one by one. The time of a page
+grows with its length, however badly formed it is; what follows the last ``>`` is text. A corpus without a page that marks its
 article trains on the other layouts alone.
 """
 
@@ -19,7 +20,7 @@ import math
 import random
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -28,14 +29,21 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.frames import with_fields
 
-TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|iframe|title|textarea|select|button)(?=[\s/>])"
-    r"(?:=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>\"'][^\s>]*)|[^>/]|/(?!>))*+"
-    # A self-closed element is empty, unless its own end tag follows before another one begins.
-    r"(?:/>(?:(?:(?!<\1[\s/>]).)*?</\1\s*>)?|>.*?(?:</\1\s*>|\Z))"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[/!?a-zA-Z][^>]*>", re.S | re.I)
+def _tokens(value: str, attributes: str) -> re.Pattern:
+    """Comments, elements without text, tags and other markup; ``value``: what may follow an equals sign."""
+    return re.compile(
+        r"<!--.*?(?:-->|\Z)"
+        r"|<(script|style|noscript|template|svg|iframe|title|textarea|select|button)(?=[\s/>])"
+        rf"(?:=\s*(?:{value})|[^>/]|/(?!>))*+"
+        # A self-closed element is empty, unless its own end tag follows before another one begins.
+        r"(?:/>(?:(?:(?!<\1[\s/>]).)*?</\1\s*>)?|>.*?(?:</\1\s*>|\Z))"
+        rf"|<(/?)([a-zA-Z][a-zA-Z0-9-]*+)({attributes})>"
+        r"|(<[/!?a-zA-Z][^>]*+(?:>|\Z))", re.S | re.I)
+
+
+TOKEN = _tokens(r"\"[^\"]*\"|'[^']*'|[^\s>\"'][^\s>]*", r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*+")
+#: For the rest of a page after a tag whose quotes never end.
+UNQUOTED = _tokens(r"[^\s>]+", "[^>]*+")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span "
@@ -45,26 +53,67 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 
+#: An open element of this kind shields those around it from being ended.
+SHIELDS = ("ul", "ol", "dl", "table", "div", "article", "section")
+YEAR = re.compile(r"\b\d{4}\b")
+
+
+class Ancestors:
+    """The features of the elements around a block, as a chain: blocks share what lies around them both."""
+
+    __slots__ = ("above", "own", "size")
+
+    def __init__(self, above: Ancestors | None, own: tuple[str, ...]) -> None:
+        self.above, self.own, self.size = above, own, len(own) + (above.size if above else 0)
+
+    def names(self) -> list[str]:
+        chain, node = [], self
+        while node:
+            chain.append(node.own)
+            node = node.above
+        return [f for own in reversed(chain) for f in own]
+
+
 @dataclass(frozen=True)
 class Block:
     text: str
     tag: str
-    around: tuple[str, ...]  # features of all ancestors
+    around: Ancestors
     linked: int  # characters inside links
 
 
+def markup(page: str) -> Iterator[re.Match]:
+    """The markup of a page in order. A tag whose quotes never end closes at its first ``>``, and quotes mean nothing
+    after it. So no part of a page is searched again for every tag before it."""
+    at, tokens = 0, TOKEN
+    while at < len(page):
+        for m in tokens.finditer(page, at):
+            at = m.end()
+            if m[5] and not m[5].endswith(">"):
+                return
+            if tokens is TOKEN and m[5] and re.match("</?[a-zA-Z]", m[5]):
+                at, tokens = m.start(), UNQUOTED
+                break
+            yield m
+        else:
+            return
+
+
 def blocks(page: str | None) -> list[Block]:
-    """The leaf blocks of a page with any text, in page order."""
+    """The leaf blocks of a page with any text, in page order, in time proportional to its length."""
     found: list[Block] = []
-    stack: list[tuple[str, tuple[str, ...]]] = []
+    top = Ancestors(None, ())
+    stack: list[tuple[str, str, Ancestors]] = []  # tag, nearest block tag, features down to here
+    places: dict[str, list[int]] = defaultdict(list)  # of the open elements, by tag
+    known: set[str] = set()  # features of all open elements
     parts: list[str] = []
     linked = 0
 
     def close() -> None:
         nonlocal linked
         if text := " ".join(html.unescape("".join(parts)).split()):
-            tag = next((t for t, _ in reversed(stack) if t not in INLINE), "")
-            found.append(Block(text, tag, tuple(dict.fromkeys(f for _, fs in stack for f in fs)), linked))
+            _, tag, around = stack[-1] if stack else ("", "", top)
+            found.append(Block(text, tag, around, linked))
         parts.clear()
         linked = 0
 
@@ -72,11 +121,21 @@ def blocks(page: str | None) -> list[Block]:
         nonlocal linked
         if run:
             parts.append(run)
-            if any(t == "a" for t, _ in stack):
+            if places["a"]:
                 linked += len(run)
 
+    def end_from(place: int) -> None:
+        while len(stack) > place:
+            tag, _, around = stack.pop()
+            places[tag].pop()
+            if around is not (stack[-1][2] if stack else top):
+                known.difference_update(around.own)
+
+    def last(tags: Iterable[str]) -> int:
+        return max((places[t][-1] for t in tags if places[t]), default=-1)
+
     at, page = 0, page or ""
-    for m in TOKEN.finditer(page):
+    for m in markup(page):
         text_run(page[at:m.start()])
         at = m.end()
         if not m[3]:
@@ -88,36 +147,40 @@ def blocks(page: str | None) -> list[Block]:
         else:
             close()
         if m[2]:
-            if any(t == tag for t, _ in stack):
-                while stack.pop()[0] != tag:
-                    pass
+            if places[tag]:
+                end_from(places[tag][-1])
             continue
         if tag in VOID:
             continue
         if tag not in INLINE:  # a new block ends an open paragraph, and its forgotten inline elements
-            open_ = [t for t, _ in stack]
-            over = ENDS.get(tag, set()) | {"p"}
-            k = max((i for i, t in enumerate(open_) if t in over), default=-1)
-            if k >= 0 and not any(t in ("ul", "ol", "dl", "table", "div", "article", "section") for t in open_[k + 1:]):
-                del stack[k:]
+            over = last(("p", *ENDS.get(tag, ())))
+            if over > last(SHIELDS):
+                end_from(over)
         names = " ".join(a or b or c for a, b, c in NAMES.findall(m[4])) if m[4] else ""
-        stack.append((tag, (f"<{tag}>", *(f".{w}" for w in re.findall(r"[a-z]+", names.lower())))))
+        around = stack[-1][2] if stack else top
+        new = dict.fromkeys((f"<{tag}>", *(f".{w}" for w in re.findall(r"[a-z]+", names.lower()))))
+        if own := tuple(f for f in new if f not in known):
+            known.update(own)
+            around = Ancestors(around, own)
+        places[tag].append(len(stack))
+        stack.append((tag, (stack[-1][1] if stack else "") if tag in INLINE else tag, around))
     text_run(page[at:])
     close()
     return found
 
 
 def features(page: list[Block]) -> list[list[str]]:
-    """The names of the features that hold for each block."""
+    """The names of the features that hold for each block, but for those of its ancestors."""
     out = []
     for i, b in enumerate(page):
         n = len(b.text)
+        year = YEAR.search(b.text)
         out.append([
-            "always", *b.around, f"tag {b.tag}", f"length {min(8, n.bit_length())}",
+            "always", f"tag {b.tag}", f"length {min(8, n.bit_length())}",
             f"links {min(3, 4 * b.linked // max(1, n))}",
             "sentence" if b.text[-1] in ".!?…\"”»" and n > 40 else "no sentence",
             f"commas {min(3, b.text.count(','))}",
-            *(["sign"] if re.search(r"[©®|·»]|\b\d{4}\b.*rights", b.text) else []),
+            *(["sign"] if re.search(r"[©®|·»]", b.text) or year and "rights" in b.text[year.end():] else []),
             *(["first"] if i == 0 else []), *(["last"] if i == len(page) - 1 else [])])
     return out
 
@@ -133,17 +196,33 @@ class Field:
         known = self.weights
         return [sum(known.get(f, 0.0) for f in fs) for fs in names]
 
-    def decode(self, names: list[list[str]]) -> list[int]:
+    def label(self, page: list[Block]) -> list[int]:
+        """The best labels of the blocks of a page. What lies around several blocks is scored once."""
+        around: dict[Ancestors, float] = {}
+        scores = self.scores(features(page))
+        for i, b in enumerate(page):
+            node, new = b.around, []
+            while node and node not in around:
+                new.append(node)
+                node = node.above
+            total = around[node] if node else 0.0
+            for node in reversed(new):
+                total += sum(self.weights.get(f, 0.0) for f in node.own)
+                around[node] = total
+            scores[i] += total
+        return self.decode(scores)
+
+    def decode(self, scores: list[float]) -> list[int]:
         """The best labels of all blocks together (Viterbi)."""
         best, back = (0.0, 0.0), []
-        for i, s in enumerate(self.scores(names)):
+        for i, s in enumerate(scores):
             if i == 0:
                 best = (0.0, s)
                 continue
             to = [max((best[a] + self.change[a][b], a) for a in (0, 1)) for b in (0, 1)]
             back.append((to[0][1], to[1][1]))
             best = (to[0][0], to[1][0] + s)
-        if not names:
+        if not scores:
             return []
         labels = [int(best[1] > best[0])]
         for step in reversed(back):
@@ -180,7 +259,7 @@ def train(pages: list[tuple[list[Block], list[int]]], epochs: int = 6, seed: int
     """Maximum likelihood by stochastic gradient steps with per-weight rates (AdaGrad) and a small penalty."""
     field, rng = Field(defaultdict(float), [[0.0, 0.0], [0.0, 0.0]]), random.Random(seed)
     seen: dict[object, float] = defaultdict(lambda: 1e-2)
-    ready = [(features(b), y) for b, y in pages if b]
+    ready = [([b.around.names() + own for b, own in zip(page, features(page))], y) for page, y in pages if page]
     for _ in range(epochs):
         rng.shuffle(ready)
         for names, labels in ready:
@@ -226,7 +305,7 @@ def _marked(page: list[Block]) -> list[int]:
     """Labels of a page that marks its article: what is in it, but for parts marked as something else."""
     other = {f".{w}" for _, names in SURROUNDINGS for w in re.findall("[a-z]+", names)} - {".more", ".body", ".side", ".site"}
     other |= {"<nav>", "<footer>", "<aside>", "<form>"}
-    return [int("<article>" in b.around and not other & set(b.around)) for b in page]
+    return [int("<article>" in names and not other & names) for names in (set(b.around.names()) for b in page)]
 
 
 def _laid_out(texts: list[str], rng: random.Random) -> tuple[list[Block], list[int]]:
@@ -264,24 +343,26 @@ def _laid_out(texts: list[str], rng: random.Random) -> tuple[list[Block], list[i
     for i, (markup, label) in enumerate(found):
         for b in blocks(markup):
             inside = around if before <= i < after else ()
-            page.append(Block(b.text, b.tag, ("<html>", "<body>", *inside, *b.around), b.linked))
+            page.append(Block(b.text, b.tag, Ancestors(None, ("<html>", "<body>", *inside, *b.around.names())), b.linked))
             labels.append(label)
     return page, labels
 
 
-def learn(pages: DataFrame, html_column: str = "html", sample: int = 400, seed: int = 1) -> Field:
+def learn(pages: DataFrame, html_column: str = "html", sample: int = 400, seed: int = 1, longest: int = 500_000,
+          deepest: int = 200) -> Field:
     """A field trained on at most ``sample`` pages, chosen by a hash of their contents, and on new layouts of
-    their texts."""
+    their texts. Pages of more than ``longest`` characters are not chosen, and those with more than ``deepest`` different
+    names around a block give texts only. Both bounds concern training alone."""
     page = F.col(html_column)
-    ranked = pages.select(page.alias("page"), F.xxhash64(page).alias("rank")).where(F.length("page") > 0)
+    ranked = pages.select(page.alias("page"), F.xxhash64(page).alias("rank")).where(
+        F.length("page").between(1, longest))
     # The last rank is found first, so that only whole pages of the sample travel.
     last = ranked.select("rank").orderBy("rank").limit(sample).agg(F.max("rank")).first()[0]
     rows = ranked.where(F.col("rank") <= F.lit(last)).orderBy("rank", "page").limit(sample).collect()
     rng, known = random.Random(seed), []
     for row in rows:
         found = blocks(row.page)
-        labels = _marked(found)
-        if any(labels):
+        if all(b.around.size <= deepest for b in found) and any(labels := _marked(found)):
             known.append((found, labels))
         if texts := [b.text for b in found]:
             known += [_laid_out(texts, rng) for _ in range(max(3, LAYOUTS // len(rows)))]
@@ -295,7 +376,7 @@ def extract(df: DataFrame, field: Field, html_column: str = "html", text: str =
             texts = []
             for page in batch.column(html_column).to_pylist():
                 found = blocks(page)
-                texts.append("\n\n".join(b.text for b, y in zip(found, field.decode(features(found))) if y))
+                texts.append("\n\n".join(b.text for b, y in zip(found, field.label(found)) if y))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                              names=[*batch.schema.names, text])
 

@@ -9,7 +9,8 @@ The dictionaries are learned from a bounded sample (``texts_per_language`` texts
 bytes of each language), so they are small at any corpus size and travel with the task. Prediction is one
 narrow stage over whole texts.
 
-Defined results: NULL texts and texts without a letter are ``und`` with score 0. Equal sizes go to the
+Defined results: NULL texts and texts without a letter are ``und`` with score 0. Repeated rows get equal results, very long
+texts are compressed whole, and an empty table gives an empty one. Equal sizes go to the
 language first in alphabetical order. With no labelled text at all every text is ``und``.
 """
 
@@ -32,16 +33,16 @@ def learn_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lan
     """Raw-content dictionaries by language, from a sample that is the same for the same rows in any order."""
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    # Of very long texts a passage is enough to learn from; the bound keeps the collected sample small.
-    rows = rows.select("lang", F.xxhash64("text").alias("h"), F.lower(F.substring("text", 1, 2000)).alias("text"))
+    rows = rows.select("lang", F.xxhash64("text").alias("h"), F.lower(F.substring("text", 1, dictionary_bytes)).alias("text"))
     first = Window.partitionBy("lang").orderBy("h", "text")
     sample = rows.withColumn("n", F.row_number().over(first)).where(F.col("n") <= texts_per_language)
+    # The texts of a language share its dictionary: few texts give longer parts.
+    share = F.greatest(F.lit(200), F.floor(F.lit(dictionary_bytes) / F.count("*").over(Window.partitionBy("lang"))).cast("int"))
+    sample = sample.select("lang", "n", F.substring("text", 1, share).alias("text"))
     parts: dict[str, list[str]] = {}
     for r in sample.orderBy("lang", "n").collect():
         parts.setdefault(r.lang, []).append(r.text)
-    share = {k: max(200, dictionary_bytes // len(v)) for k, v in parts.items()}
-    return {k: "\n".join(t[:share[k]] for t in dict.fromkeys(v)).encode()[-dictionary_bytes:]
-            for k, v in parts.items()}
+    return {k: "\n".join(dict.fromkeys(v)).encode()[-dictionary_bytes:] for k, v in parts.items()}
 
 
 def identify(df: DataFrame, dictionaries: dict[str, bytes], text: str = "text", prediction: str = "lang_pred",

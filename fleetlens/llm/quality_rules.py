@@ -4,7 +4,7 @@ Every statistic is a built-in Spark expression over the text column, so the whol
 stage: no shuffle, no Python workers, and a row's cost depends on that row alone.
 
 Defined results: a NULL or empty text has no words, all its counts are 0 and it fails the base rules.
-Repeated rows are judged one by one. Columns of the input keep their names and values; the added ones are
+Repeated rows are judged one by one, very long texts as a whole, and an empty table gives an empty one. Columns of the input keep their names and values; the added ones are
 named by the caller's ``prefix`` and must not clash with them (a clash raises ``ValueError``).
 """
 
@@ -19,6 +19,7 @@ SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "[#*$%&|<>]"
 
 #: Frequent function words of English, German, French and Spanish; running prose always holds some.
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 STOP_WORDS = (
     "the of and to in is that for it was on with as be by at this from are or an "
     "der die das und ist nicht von mit den dem ein eine zu auf als auch sich für im "
@@ -29,20 +30,22 @@ STOP_WORDS = (
 
 @dataclass(frozen=True)
 class Rule:
-    """``part`` of ``whole`` must lie within ``least`` and ``most``; a whole of zero passes."""
+    """``part`` of ``whole`` must lie within ``least`` and ``most``; a whole of zero passes. With ``langs``, texts that are
+    known to be in another language pass too."""
 
     name: str
     part: str
     whole: str
     least: float | None = None
     most: float | None = None
+    langs: tuple[str, ...] | None = None
 
 
 #: Thresholds of the ratios. A text is kept when every rule holds.
 RULES = (
     Rule("mean_word_length", "word_chars", "n_words", 2.0, 15.0),
     Rule("symbols_per_word", "n_symbols", "n_words", None, 0.25),
-    Rule("stop_word_share", "n_stop_words", "n_words", 0.02, None),
+    Rule("stop_word_share", "n_stop_words", "n_words", 0.02, None, STOP_WORD_LANGUAGES),
     Rule("duplicate_line_share", "n_dup_lines", "n_lines", None, 0.5),
 )
 
@@ -103,34 +106,38 @@ def base_failed(prefix: str = "") -> Column:
     return (n < 50) | (100 * F.col(prefix + "n_repeat_words") > 50 * n)
 
 
-def passes(rules: tuple[Rule, ...] = RULES, prefix: str = "") -> Column:
-    """The threshold table as one boolean expression over the columns of ``text_statistics``."""
+def passes(rules: tuple[Rule, ...] = RULES, prefix: str = "", lang: Column | None = None) -> Column:
+    """The threshold table as one boolean expression over the columns of ``text_statistics``. ``lang``: the language of
+    the text; where it is missing or NULL, the rules of all languages hold."""
     verdict = F.lit(True)
     for r in rules:
         part, whole = F.col(prefix + r.part), F.col(prefix + r.whole)
+        other = F.lit(False) if r.langs is None or lang is None else F.coalesce(~F.lower(lang).isin(*r.langs), F.lit(False))
         if r.least is not None:
-            verdict &= part >= r.least * whole
+            verdict &= other | (part >= r.least * whole)
         if r.most is not None:
-            verdict &= part <= r.most * whole
+            verdict &= other | (part <= r.most * whole)
     return verdict
 
 
-def keep_good(df: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """The rows whose text passes the base rules and the table, with the columns of the input."""
+def keep_good(df: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES, lang: str = "lang") -> DataFrame:
+    """The rows whose text passes the base rules and the table, with the columns of the input. Column ``lang`` is used
+    where the input has it."""
+    known = F.col(f"`{lang}`") if lang in df.columns else None
     prefix = "_q"
     while any(c.startswith(prefix) for c in df.columns):
         prefix += "_"
     # The row number keeps the optimizer from pushing the verdict below the steps that it is computed from,
     # which would repeat every one of them wherever it is used.
     judged = text_statistics(df, text, prefix).select(
-        *[F.col(f"`{c}`") for c in df.columns], (~base_failed(prefix) & passes(rules, prefix)).alias(prefix + "kept"),
+        *[F.col(f"`{c}`") for c in df.columns], (~base_failed(prefix) & passes(rules, prefix, known)).alias(prefix + "kept"),
         F.monotonically_increasing_id().alias(prefix + "row"))
     return judged.where(F.col(prefix + "kept") & (F.col(prefix + "row") >= 0)).drop(prefix + "kept", prefix + "row")
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", "lang")
     return text_statistics(docs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        base_failed().alias("base_failed"), (~base_failed() & passes()).alias("kept"), "n_stop_words", "n_lines")
+        base_failed().alias("base_failed"), (~base_failed() & passes(lang=F.col("lang"))).alias("kept"), "n_stop_words", "n_lines")

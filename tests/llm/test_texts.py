@@ -3,6 +3,7 @@
 import base64
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -40,6 +41,9 @@ def test_quality_filter_keeps_prose_and_columns(spark):
     good = " ".join(["the", *(f"word{i} of" for i in range(60))])
     docs = spark.createDataFrame([(1, good, "en", "s", 1), (2, good.replace(" ", "### "), "en", "s", 1), (3, None, None, None, None),
                                   (4, "spam " * 100, "en", "s", 1)], SCHEMA).withColumn("_q", F.lit(1))
+    other = spark.createDataFrame([(" ".join(f"talo{i} vesi{i}" for i in range(40)), k) for k in ("fi", "en", None)], "text string, lang string")
+    assert [r.lang for r in quality_rules.keep_good(other).collect()] == ["fi"]
+    assert quality_rules.keep_good(other.drop("lang")).count() == 0
     kept = quality_rules.keep_good(docs)
     assert kept.columns == docs.columns and [r.doc_id for r in kept.collect()] == [1]
     assert quality_rules.keep_good(docs.limit(0)).count() == 0
@@ -98,6 +102,10 @@ def test_languages(spark):
             for i, (k, w) in enumerate(x for _ in range(20) for x in words.items())]
     docs = spark.createDataFrame([*rows, (100, None, "en", "s", 0), (101, "12 !", "en", "s", 4)], SCHEMA)
     known = language_id.learn_dictionaries(docs)
+    long = spark.createDataFrame([("ab " * 9000, "x")], "text string, lang string")
+    assert len(language_id.learn_dictionaries(long, dictionary_bytes=20_000)["x"]) == 20_000
+    clash = language_id.identify(docs.limit(0).withColumn("n", F.lit(1)), known)
+    assert clash.count() == 0 and clash.columns == [*docs.columns, "n", "lang_pred", "score"]
     got = language_id.identify(docs, known).collect()
     assert all(r.lang_pred == (r.lang if r.doc_id < 100 else "und") and 0 <= r.score <= 1 for r in got)
     assert {r.lang_pred for r in language_id.identify(docs, {}).collect()} == {"und"}
@@ -140,7 +148,24 @@ def test_main_text(spark):
     other = html_text.learn(pages)
     found = html_text.blocks("<div class='menu'><ul><li>News<li>Sport</ul></div><div class='post-content'><p>" + prose(5, 30)
                              + ".</p></div><div id='comments'><p>" + prose(6, 30) + ".</p></div>")
-    assert [other.decode(html_text.features(found))][0] == [0, 0, 1, 0]
+    assert other.label(found) == [0, 0, 1, 0]
+    none = pages.limit(0).withColumn("text_", F.lit(1))
+    assert html_text.extract(none, html_text.learn(none)).columns == ["id", "html", "text_", "text"]
+    assert html_text.extract(none, other).count() == 0
+
+
+def test_badly_formed_pages_take_linear_time():
+    # Made-up pages, each of one mistake repeated; a search that starts again for every tag would take minutes.
+    n, field = 60_000, html_text.Field({"<div>": 0.1}, [[0.0, 0.0], [0.0, 0.0]])
+    start = time.process_time()
+    for page in ("<div>x" * n, '<a "' * n, '<a ">"' * n, '<svg =">"' * n, "<p" * n, "<div></b>" * n, "<span>" * n + "<p>x" * n,
+                 "<p>" + "1999 " * n, "<" + "a" * n, "".join(f"<div class={chr(97 + i % 26) * (i // 26 % 99)}>x" for i in range(n))):
+        found = html_text.blocks(page)
+        assert len(field.label(found)) == len(found)
+    assert time.process_time() - start < 60
+    texts = lambda page: [b.text for b in html_text.blocks(page)]
+    assert texts("<p>a<b class=\"x>b</b><p>c<p title='d>e'>f") == ["ab", "c", "e'>f"]
+    assert texts("<p>a<p>b <i") == ["a", "b <i"]
 
 
 def test_elements_without_text_end_where_they_end():
@@ -156,7 +181,8 @@ def test_training_reads_articles_after_long_styles(spark, monkeypatch):
     monkeypatch.setattr(html_text, "train", lambda known, seed: known)
     page = f"<style>{'p {margin: 0} ' * 5000}</style><nav><p>Home</nav><article><p>Long ago</article>"
     known = html_text.learn(spark.createDataFrame([(page,)], "html string"))
-    assert known[0] == (html_text.blocks(page), [0, 1])
+    assert ([(b.text, b.around.names()) for b in known[0][0]], known[0][1]) == (
+        [("Home", ["<nav>", "<p>"]), ("Long ago", ["<article>", "<p>"])], [0, 1])
 
 
 def test_word_ids_equal_the_tokenizer(monkeypatch):
