@@ -97,8 +97,9 @@ def last_captures(rows: DataFrame) -> DataFrame:
     return last_captures_by(rows, ("server", "wait_type"))
 
 
-def deltas_from(rows: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
+def deltas_from(rows: DataFrame, seeds: DataFrame | None = None, previous_at: str | None = None) -> DataFrame:
     """Interval values of ``rows``; ``seeds`` (earlier last captures) only provide the first previous values.
+    ``previous_at`` names a column for the time of the capture that an interval begins with.
 
     Each series is processed in chunks of one capture day, so no window partition holds more than a day
     of one series however long the history or busy the server. A chunk's first previous values come from
@@ -137,6 +138,7 @@ def deltas_from(rows: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
             for c in COUNTERS
         ],
         "restarted",
+        *([] if previous_at is None else [F.col("_prev.captured_at").alias(previous_at)]),
     )
 
 

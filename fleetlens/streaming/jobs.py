@@ -64,8 +64,8 @@ class StreamFolders:
 
 
 def _wait_collection_batch(spark: SparkSession, folders: StreamFolders, ignore, cutoff):
-    """Micro-batch step: store the raw rows by capture day, then recompute the touched servers' captures
-    from the batch's earliest capture on.
+    """Micro-batch step: store the raw rows by capture day, then compute the captures that the batch changes: its own,
+    and the next one of every series with a late row. All others keep what was written for them.
 
     The previous capture of each series normally lies within a day of that point, so seeds are read from
     that day's partitions only; series still without a seed (new series, long gaps) are looked up in the
@@ -79,7 +79,8 @@ def _wait_collection_batch(spark: SparkSession, folders: StreamFolders, ignore,
             return
         start = first["m"]
         write_epoch(rows.withColumn("capture_day", F.to_date("captured_at")), folders.raw, epoch, ("capture_day",))
-        stored = read_store(spark, folders.raw).drop("epoch")
+        everything = read_store(spark, folders.raw)
+        stored = everything.drop("epoch")
         touched = rows.select("server").distinct()
         day = F.to_date(F.lit(start))
         recent = W.series_rows(stored.where(F.col("capture_day") >= day).join(touched, "server", "left_semi"))
@@ -95,11 +96,17 @@ def _wait_collection_batch(spark: SparkSession, folders: StreamFolders, ignore,
             older = W.series_rows(stored.where(F.col("capture_day") < F.date_sub(day, 1))).join(
                 unseeded, ["server", "wait_type"], "left_semi")
             seeds = seeds.unionByName(W.last_captures(older))
-        deltas = W.deltas_from(current, seeds)
-        kept = W.top_waits(deltas, ignore=ignore, cutoff=cutoff)
+        deltas, changed = W.deltas_from(current, seeds, "previous_at"), current.select(*CAPTURE)
+        earlier = everything.where((F.col("epoch") < epoch) & (F.col("capture_day") >= day) & (F.col("captured_at") >= F.lit(start)))
+        if not earlier.isEmpty():  # some rows are late: the stored captures after them need not all change
+            arrived = W.series_rows(rows).select("server", "wait_type", "captured_at").distinct()
+            following = deltas.join(arrived.withColumnRenamed("captured_at", "previous_at"),
+                                    ["server", "wait_type", "previous_at"], "left_semi")
+            changed = arrived.select(*CAPTURE).unionByName(following.select(*CAPTURE)).distinct()
+            deltas = deltas.join(changed, list(CAPTURE), "left_semi")
+        kept = W.top_waits(deltas.drop("previous_at"), ignore=ignore, cutoff=cutoff)
         day = F.to_date("captured_at").alias("capture_day")
-        upsert_groups(kept.select("*", day), current.select(*CAPTURE, day), folders.out, epoch, CAPTURE,
-                      ("capture_day",))
+        upsert_groups(kept.select("*", day), changed.select("*", day), folders.out, epoch, CAPTURE, ("capture_day",))
 
     return process
 
@@ -120,8 +127,8 @@ def stream_wait_collection(spark: SparkSession, source_dir: str, root: str, file
                            delay: timedelta = timedelta(hours=72), ignore=W.IDLE_WAIT_TYPES, cutoff: float = 99.9) -> DataFrame:
     """Continuously turn arriving cumulative captures into kept interval waits.
 
-    Each micro-batch stores its raw rows, then recomputes the captures of its servers from its earliest
-    capture on (seeded by each series' previous capture), so a late capture also corrects its successor.
+    Each micro-batch stores its raw rows, then writes the captures it brings and those that follow a late one in any of
+    its series, so a late capture corrects itself and its successor, and nothing else is written again.
     Rows older than ``delay`` behind the newest capture are treated as on time as well: the watermark only
     bounds how long copies are remembered.
     """

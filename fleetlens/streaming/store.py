@@ -1,7 +1,8 @@
 """Exactly-once stores for ``foreachBatch`` sinks, and a runner for streams over telemetry tables.
 
-A micro-batch writes its rows into the partition ``epoch=<batch id>`` with dynamic partition overwrite,
-so a batch that is replayed after a restart rewrites the same partition instead of adding rows twice.
+A micro-batch writes its rows into partitions ``epoch=<batch id>`` with dynamic partition overwrite,
+so a batch that is replayed after a restart rewrites the same partitions instead of adding rows twice.
+Stores with days have the day first, so that a reader lists the days it needs and not every batch.
 Groups (a capture, a window, an hour) can be rewritten by later batches; each rewrite carries one marker
 row per group, and readers take every group's rows from its latest epoch, so a group whose rows vanish
 on recomputation vanishes too.
@@ -25,14 +26,14 @@ def write_epoch(df: DataFrame, path: str, epoch: int, partition_by: tuple[str, .
         df.withColumn("epoch", F.lit(int(epoch)).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("epoch", *partition_by)
+        .partitionBy(*partition_by, "epoch")
         .parquet(path)
     )
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame | None:
     """The store at ``path`` (every epoch), or None before the first batch that wrote a row."""
-    if not path_exists(spark, f"{path}/epoch=*"):
+    if not path_exists(spark, f"{path}/*=*"):
         return None
     return spark.read.parquet(path)
 

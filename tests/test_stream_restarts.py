@@ -75,6 +75,22 @@ def test_wait_profile_restart_emits_each_hour_once(spark, sf001):
     assert max(got.values()) == 1 and got == Counter(rows_of_spark(expected))
 
 
+def test_late_capture_changes_itself_and_the_next_one(spark):
+    # Made-up counters of two wait types; the capture of 10:00 arrives last.
+    root, src = tempfile.mkdtemp(prefix="late-"), tempfile.mkdtemp(prefix="late-src-")
+    row = lambda server, hour, kind, ms: {"server": server, "captured_at": ts(f"2026-12-01 {hour:02d}:00:00"), "wait_type": kind,
+                                          "wait_ms": ms, "signal_ms": 0, "task_count": ms}
+    capture = lambda server, hour: [row(server, hour, "LCK_M_S", 10 * hour * hour), row(server, hour, "WRITELOG", 1000 * hour)]
+    on_time = [r for s in "ab" for h in (8, 9, 11, 12, 13) for r in capture(s, h)]
+    for name, rows in (("0", on_time), ("1", capture("a", 10) + capture("b", 14))):
+        pq.write_table(make(spark, "wait_stats", rows).toArrow(), f"{src}/wait_stats-{name}.parquet")
+        out = S.stream_wait_collection(spark, src, root)
+    expected = waits.W.top_waits(waits.W.wait_counter_deltas(make(spark, "wait_stats", on_time + capture("a", 10) + capture("b", 14))))
+    assert Counter(rows_of_spark(out, expected.columns)) == Counter(rows_of_spark(expected))
+    again = read_store(spark, S.StreamFolders(root).out).where("epoch = 1").select("server", "captured_at").distinct().collect()
+    assert {(r.server, r.captured_at.hour) for r in again} == {("a", 10), ("a", 11), ("b", 14)}
+
+
 def test_alerts_restart(spark, sf001):
     src = _split(sf001, ["db_files", "log_lines"], 2)
     root = tempfile.mkdtemp(prefix="restart-alerts-")
