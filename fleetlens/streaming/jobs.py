@@ -209,7 +209,7 @@ def stream_counter_samples(spark: SparkSession, source_dir: str, root: str, file
         )
     )
     run_until_done(samples, folders.checkpoint, sink_path=folders.out, partition_by=("day",))
-    return spark.read.parquet(folders.out).drop("day")
+    return spark.read.schema("server string, logged_at timestamp, counter_name string, ple bigint").parquet(folders.out).drop("day")
 
 
 # ---------------------------------------------------------------- trailing metric windows

@@ -157,3 +157,26 @@ def test_hours_close_when_lines_and_job_runs_have_passed_them(spark):
     second = arrive("1", "log_lines", [line(3, "2026-12-06 11:00:00")])
     assert written() == {"12-01T08", "12-01T12"} and " | n | s | " in second["12-01T12"]
     assert set(second) == {"12-01T08", "12-01T12", "12-05T07", "12-06T10", "12-06T11"}
+
+
+def _counters(spark, n: int):
+    return make(spark, "perf_counters", [
+        {"server": server, "captured_at": ts(f"2024-03-01T{hour:02d}:00:00"), "object_name": "SQLServer:Buffer Manager",
+         "counter_name": "Page life expectancy", "instance_name": "", "value": 200 + hour}
+        for server in ("s1", "s2") for hour in range(n)])
+
+
+def test_counter_samples_of_a_table_in_part_files(spark):
+    src = tempfile.mkdtemp(prefix="parts-ple-")
+    _counters(spark, 6).repartition(4).write.parquet(f"{src}/perf_counters.parquet")
+    out = S.stream_counter_samples(spark, src, tempfile.mkdtemp(prefix="parts-ple-run-"))
+    assert Counter((r.server, r.ple) for r in out.collect()) == Counter((s, 200 + h) for s in ("s1", "s2") for h in range(6))
+
+
+def test_counter_samples_of_an_empty_table(spark):
+    src = tempfile.mkdtemp(prefix="empty-ple-")
+    _counters(spark, 0).write.parquet(f"{src}/perf_counters.parquet")
+    out = S.stream_counter_samples(spark, src, tempfile.mkdtemp(prefix="empty-ple-run-"))
+    assert out.columns == ["server", "logged_at", "counter_name", "ple"] and out.count() == 0
+    nothing = S.stream_counter_samples(spark, tempfile.mkdtemp(), tempfile.mkdtemp(prefix="no-ple-run-"))
+    assert nothing.count() == 0
