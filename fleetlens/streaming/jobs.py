@@ -266,8 +266,12 @@ def stream_metric_summary(spark: SparkSession, source_dir: str, root: str, files
             batch.unpersist()
 
     run_until_done(stream_table(spark, source_dir, "perf_counters", files_per_trigger), folders.checkpoint, process)
-    out = current_rows(read_store(spark, folders.out), ("server", "window_start"))
     longs = ("min_cpu", "max_cpu", "avg_cpu", "min_ple", "max_ple", "avg_ple", "below_floor")
+    store = read_store(spark, folders.out)
+    if store is None:
+        return spark.createDataFrame([], "server string, window_start timestamp, window_end timestamp, " + ", ".join(
+            f"{c} bigint" for c in longs))
+    out = current_rows(store, ("server", "window_start"))
     return out.select("server", "window_start", "window_end", *[F.col(c).cast("long").alias(c) for c in longs])
 
 

@@ -180,3 +180,16 @@ def test_counter_samples_of_an_empty_table(spark):
     assert out.columns == ["server", "logged_at", "counter_name", "ple"] and out.count() == 0
     nothing = S.stream_counter_samples(spark, tempfile.mkdtemp(), tempfile.mkdtemp(prefix="no-ple-run-"))
     assert nothing.count() == 0
+
+
+def test_metric_windows_of_part_files_and_of_an_empty_table(spark):
+    src, empty = tempfile.mkdtemp(prefix="parts-windows-"), tempfile.mkdtemp(prefix="empty-windows-")
+    _counters(spark, 6).repartition(4).write.parquet(f"{src}/perf_counters.parquet")
+    _counters(spark, 0).write.parquet(f"{empty}/perf_counters.parquet")
+    out = S.stream_metric_summary(spark, src, tempfile.mkdtemp(prefix="parts-windows-run-"))
+    whole = out.where(F.col("window_start") == F.lit("2024-03-01 00:00:00").cast("timestamp")).collect()
+    assert sorted((r.server, r.min_ple, r.max_ple, r.avg_ple, r.below_floor, r.min_cpu) for r in whole) == [
+        ("s1", 200, 205, 202, 6, None), ("s2", 200, 205, 202, 6, None)]
+    assert out.count() == 2 * 29
+    none = S.stream_metric_summary(spark, empty, tempfile.mkdtemp(prefix="empty-windows-run-"))
+    assert none.dtypes == out.dtypes and none.count() == 0
