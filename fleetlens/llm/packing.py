@@ -37,7 +37,7 @@ def token_pieces(docs: DataFrame, definition: str, end_id: int, length: int = LE
         for batch in batches:
             rows = []
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(),
-                                   encoder.encode(batch.column("text").to_pylist(), end_id)):
+                                   encoder.encode(batch.column("text"), end_id)):
                 for piece, start in enumerate(range(0, len(ids), length)):
                     part = ids[start:start + length]
                     rows.append((doc_id, piece, start, len(part), zlib.crc32(part.astype("<u4").tobytes()), item))

@@ -6,6 +6,8 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from fleetlens.llm.workers import kept
@@ -15,9 +17,11 @@ from fleetlens.llm.workers import kept
 REMEMBERED = 350_000
 #: Words that the tokenizer gets at once; its own records of a token are many times larger than the token.
 AT_ONCE = 8_000
-#: A full stop or comma between a letter and a space is a token of its own; apart from it, the word is one that
-#: is often known already. In lower case, İ ends in a combining dot, which the tokenizer does not part from a mark.
-WORD_END = re.compile(r"(?<=[^\W_İ])([.,]) ")
+#: Bytes of text that are encoded together, unless a single text is longer.
+PORTION = 8_000_000
+#: Letters that stay single letters in any normal form and case, and ASCII marks after them. The tokenizer parts the two.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+LETTERS_AND_MARKS = re.compile(rf"([{LETTERS}]+)([!-/:-@\[-`{{-~]*)")
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
@@ -25,13 +29,6 @@ def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def _words(text: str) -> list[str]:
-    text = WORD_END.sub(r" \1 ", text)
-    if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # white space to Python, but not to the tokenizer
-        return [w for w in re.split(r"[ \t\n\r]+", text) if w]
-    return text.split()
-
-
 class WordEncoder:
     """Encodes texts as the tokenizer does, but each distinct word once.
 
@@ -42,6 +39,10 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._known: dict[str, bytes] = {}
         self._before: dict[str, bytes] = {}
+        normal, parts = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letters = [c for c in map(chr, range(256)) if re.match(f"[{LETTERS}]", c)]
+        #: What the tokenizer's model gets for each letter.
+        self._letters = {ord(c): parts.pre_tokenize_str(normal.normalize_str(c))[0][0] for c in letters}
 
     @classmethod
     def of(cls, definition: str) -> WordEncoder:
@@ -49,6 +50,7 @@ class WordEncoder:
         return kept((cls, definition), lambda: cls(definition))
 
     def _learn(self, words: list[str]) -> None:
+        """By the whole tokenizer."""
         text = "\n".join(words)
         found = self._tokenizer.encode(text, add_special_tokens=False)
         ids = np.array(found.ids, np.uint32)
@@ -56,23 +58,58 @@ class WordEncoder:
         begins = np.cumsum([0, *(len(w) + 1 for w in words)])
         cuts = np.searchsorted(starts, begins) * 4
         data = ids.tobytes()
-        self._known.update((w, data[a:b]) for w, a, b in zip(words, cuts, cuts[1:]))
-
-    def encode(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
+        self._known.update((w, data[a:b]) for w, a, b in zip(words, cuts.tolist(), cuts[1:].tolist()))
+
+    def _learn_letters(self, found: list[re.Match[str]]) -> None:
+        """Letters need the tokenizer's model only; the marks after them are known."""
+        tokenize, letters, known = self._tokenizer.model.tokenize, self._letters, self._known
+        ids: list[int] = []
+        cuts = [0]
+        for m in found:
+            ids += [t.id for t in tokenize(m[1].translate(letters))]
+            cuts.append(len(ids) * 4)
+        data = np.array(ids, np.uint32).tobytes()
+        known.update((m[0], data[a:b] + known[m[2]]) for m, a, b in zip(found, cuts, cuts[1:]))
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        """The ids of distinct words."""
+        if len(self._known) > REMEMBERED:
+            self._known, self._before = {}, self._known
+        known, before = self._known, self._before
+        known[""] = b""
+        simple, others = [], set()
+        for w in words:
+            if w in known:
+                continue
+            if w in before:
+                known[w] = before[w]
+            elif m := LETTERS_AND_MARKS.fullmatch(w):
+                simple.append(m)
+                others.add(m[2])
+            else:
+                others.add(w)
+        new = sorted(others.difference(known))
+        for i in range(0, len(new), AT_ONCE):
+            self._learn(new[i:i + AT_ONCE])
+        for i in range(0, len(simple), AT_ONCE):
+            self._learn_letters(simple[i:i + AT_ONCE])
+        return [known[w] for w in words]
+
+    def encode(self, texts: pa.Array | list[str | None], end_id: int) -> list[np.ndarray]:
         """For each text (None: empty) its ids and ``end_id``, as unsigned 32-bit integers."""
-        end = np.uint32(end_id).tobytes()
+        texts = pc.fill_null(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string()), "")
+        ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
+        # In portions, so that long texts don't add up in memory.
+        cuts = [0, *(np.flatnonzero(np.diff(ends // PORTION)) + 1).tolist(), len(texts)]
         out = []
-        for some in portions(texts):
-            if len(self._known) > REMEMBERED:
-                self._known, self._before = {}, self._known
-            split = [_words(t or "") for t in some]
-            missing = set().union(*split).difference(self._known)
-            self._known.update((w, self._before[w]) for w in missing.intersection(self._before))
-            new = sorted(missing.difference(self._known))
-            for i in range(0, len(new), AT_ONCE):
-                self._learn(new[i:i + AT_ONCE])
-            known = self._known.__getitem__
-            out += [np.frombuffer(b"".join([*map(known, words), end]), np.uint32) for words in split]
+        for a, b in zip(cuts, cuts[1:]):
+            split = pc.ascii_split_whitespace(texts.slice(a, b - a))
+            words = split.flatten().dictionary_encode()
+            ids = pa.array(self._ids(words.dictionary.to_pylist()), pa.large_binary()).take(words.indices)
+            _, places, data = ids.buffers()
+            at = np.frombuffer(places, np.int64)[split.offsets.to_numpy()] // 4
+            all_ids = np.frombuffer(data or b"", np.uint32, at[-1])
+            out += [np.append(all_ids[i:j], np.uint32(end_id)) for i, j in zip(at.tolist(), at[1:].tolist())]
         return out
 
 

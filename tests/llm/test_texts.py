@@ -196,3 +196,16 @@ def test_word_ids_equal_the_tokenizer(monkeypatch):
         some = texts[i:i + 500]
         for text, ids in zip(some, encoder.encode(some, 1)):
             assert ids.tolist() == [*library.encode(text, add_special_tokens=False).ids, 1], repr(text)
+
+
+def test_marks_after_letters_are_encoded_once(monkeypatch):
+    """Words that only differ in the marks after them share the work of the tokenizer."""
+    with open(tokenizer_file(), encoding="utf-8") as f:
+        definition = f.read()
+    encoder, library, learned = tokens.WordEncoder(definition), Tokenizer.from_str(definition), []
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda words: (learned.extend(words), learn(words)))
+    texts = ["Größe, größe. GRÖSSE!! größe###", "क़. <|endoftext|>. İ. it's (so)\x0bx", None, "", " \n"]
+    for text, ids in zip(texts, encoder.encode(texts, 1), strict=True):
+        assert ids.tolist() == [*library.encode(text or "", add_special_tokens=False).ids, 1]
+    assert sorted(learned) == sorted(["!!", "###", ",", ".", "(so)", "<|endoftext|>.", "it's", "क़.", "İ."])
