@@ -54,7 +54,7 @@ def _encoded(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
         encoder, squeeze = WordEncoder.of(definition), zstandard.ZstdCompressor(level=1)
         at = TaskContext.get().partitionId() << 40
         for batch in batches:
-            ids = encoder.encode(batch.column("text").to_pylist(), end_id)
+            ids = encoder.encode(batch.column("text"), end_id)
             # Most vocabularies fit 16 bits; their high bytes would be zeros.
             packed = [squeeze.compress((x.astype("<u2") if x.max() < 65_536 else x).tobytes()) for x in ids]
             yield pa.RecordBatch.from_arrays(
