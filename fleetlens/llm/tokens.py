@@ -18,7 +18,7 @@ REMEMBERED = 350_000
 #: Words that the tokenizer gets at once; its own records of a token are many times larger than the token.
 AT_ONCE = 8_000
 #: Bytes of text that are encoded together, unless a single text is longer.
-PORTION = 8_000_000
+PORTION = 2_000_000
 #: Letters that stay single letters in any normal form and case, and ASCII marks after them. The tokenizer parts the two.
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 LETTERS_AND_MARKS = re.compile(rf"([{LETTERS}]+)([!-/:-@\[-`{{-~]*)")
